@@ -62,3 +62,62 @@ def files_for_next_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 def transfer_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Destinations that more than one transfer request would write."""
     return destination_clashes(given_table(spark, tables_dir, "file_transfers"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job above returns.
+
+_PRESENCE = """
+WITH listed AS (SELECT DISTINCT path FROM file_listing),
+pairs AS (SELECT DISTINCT feed, path FROM feed_expectations),
+seen AS (SELECT p.feed, p.path, l.path IS NOT NULL AS present FROM pairs p LEFT JOIN listed l ON l.path = p.path)
+"""
+
+FEED_CHECK_SQL = _PRESENCE + """
+SELECT feed, count(path) AS n_expected, count(path) FILTER (WHERE present) AS n_present,
+  coalesce(list(DISTINCT regexp_extract(path, '[^/]*$') ORDER BY regexp_extract(path, '[^/]*$'))
+           FILTER (WHERE present), CAST([] AS VARCHAR[])) AS files,
+  count(path) FILTER (WHERE present) = 0 AS no_data
+FROM seen GROUP BY feed
+"""
+
+FEED_MISSING_FILES_SQL = _PRESENCE + "SELECT feed, path FROM seen WHERE path IS NOT NULL AND NOT present"
+
+FEED_NOTICE_SQL = _PRESENCE + """
+SELECT feed, CASE WHEN count(path) FILTER (WHERE present) = 0
+  THEN 'Note: No data is available for todays feed, if you feel this is in error please contact us...... ' END AS notice
+FROM seen GROUP BY feed
+"""
+
+FEED_ATTACHMENT_CLASHES_SQL = _PRESENCE + """
+SELECT feed, regexp_extract(path, '[^/]*$') AS file_name, list(path ORDER BY path) AS paths
+FROM seen WHERE present GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+FOLDER_INVENTORY_SQL = """
+SELECT folder, count(*) AS n_files, sum(size) AS total_bytes, count(*) FILTER (WHERE size = 0) AS n_empty,
+  max(modified) AS last_modified
+FROM (SELECT DISTINCT ON (path) * FROM file_listing) GROUP BY folder
+"""
+
+SKIPPED_BY_READERS_SQL = """
+SELECT path, size, (name LIKE '\\_%' ESCAPE '\\' OR name LIKE '.%') AS hidden, size = 0 AS empty
+FROM (SELECT DISTINCT ON (path) * FROM file_listing)
+WHERE size = 0 OR name LIKE '\\_%' ESCAPE '\\' OR name LIKE '.%'
+"""
+
+FILES_FOR_NEXT_DELIVERY_SQL = """
+SELECT folder, name, path, size, modified FROM (SELECT DISTINCT ON (path) * FROM file_listing)
+WHERE modified >= TIMESTAMP '2024-03-25 00:00:00'
+"""
+
+TRANSFER_CLASHES_SQL = """
+WITH latest AS (
+  SELECT * FROM file_transfers
+  QUALIFY row_number() OVER (PARTITION BY transfer_id
+    ORDER BY requested_at DESC, source DESC, share DESC, folder DESC, name DESC NULLS LAST) = 1
+),
+d AS (SELECT transfer_id, share || '/' || folder || '/' || coalesce(name, regexp_extract(source, '[^/]*$')) AS destination
+      FROM latest)
+SELECT destination, count(*) AS n_transfers, list(transfer_id ORDER BY transfer_id) AS transfer_ids
+FROM d GROUP BY destination HAVING count(*) >= 2
+"""

@@ -136,3 +136,80 @@ def daily_backfill_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     pos = given_table(spark, tables_dir, "pos_lines")
     runs = daily_runs("2024-01-02", "2024-04-01", 1)
     return replay_upserts(pos, "updated_at", POS_KEY, runs)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job above returns.
+
+POS_COLUMNS = (
+    "txn_id, line_no, store_code, sku, qty, unit_price, amount, currency, line_status, created_at, updated_at, note"
+)
+
+STOCK_TABLE_SQL = "SELECT * FROM stock_levels"
+
+CHANGED_SINCE_QUERY_SQL = "SELECT * FROM pos_lines WHERE updated_at >= TIMESTAMP '2024-03-10 00:00:00'"
+
+LOOKBACK_EXTRACT_SQL = "SELECT * FROM pos_lines WHERE updated_at >= TIMESTAMP '2024-03-17 00:00:00'"
+
+SINCE_EXTRACT_SQL = "SELECT * FROM pos_lines WHERE updated_at >= TIMESTAMP '2024-03-14 06:30:15'"
+
+STAMPED_STOCK_SQL = "SELECT *, TIMESTAMP '2024-03-20 02:15:00' AS _LOAD_TIMESTAMP FROM stock_levels"
+
+EXTRACT_ROW_COUNTS_SQL = """
+SELECT 'pos_lines_full' AS extract, count(*) AS row_count FROM pos_lines
+UNION ALL SELECT 'pos_lines_since', count(*) FROM pos_lines WHERE updated_at >= TIMESTAMP '2024-03-14 06:30:15'
+UNION ALL SELECT 'pos_lines_lookback', count(*) FROM pos_lines WHERE updated_at >= TIMESTAMP '2024-03-18 00:00:00'
+UNION ALL SELECT 'stock_levels_full', count(*) FROM stock_levels
+UNION ALL SELECT 'product_master_lookback', count(*) FROM product_master WHERE modified_on >= DATE '2024-03-17'
+"""
+
+STAGE_MINUS_BATCH_KEYS_SQL = """
+SELECT * FROM pos_lines_stage t
+WHERE NOT EXISTS (
+  SELECT 1 FROM pos_lines b
+  WHERE b.updated_at >= TIMESTAMP '2024-03-14 06:30:15' AND b.txn_id = t.txn_id AND b.line_no = t.line_no
+)
+"""
+
+STAGE_PLUS_BATCH_SQL = """
+SELECT * FROM pos_lines_stage
+UNION ALL
+SELECT *, TIMESTAMP '2024-03-20 02:15:00' AS _LOAD_TIMESTAMP FROM pos_lines
+WHERE updated_at >= TIMESTAMP '2024-03-14 06:30:15'
+"""
+
+STOCK_FULL_RELOAD_SQL = STAMPED_STOCK_SQL
+
+PRODUCT_FIRST_LOAD_SQL = """
+SELECT *, TIMESTAMP '2024-03-20 02:15:00' AS _LOAD_TIMESTAMP FROM product_master
+WHERE modified_on >= DATE '2024-03-17'
+"""
+
+RANGED_EXTRACT_SQL = SINCE_EXTRACT_SQL
+
+KEYLESS_APPENDS_THREE_DAYS_SQL = """
+SELECT *, TIMESTAMP '2024-03-16 02:15:00' AS _LOAD_TIMESTAMP FROM pos_lines WHERE updated_at >= TIMESTAMP '2024-03-14 00:00:00'
+UNION ALL
+SELECT *, TIMESTAMP '2024-03-17 02:15:00' FROM pos_lines WHERE updated_at >= TIMESTAMP '2024-03-15 00:00:00'
+UNION ALL
+SELECT *, TIMESTAMP '2024-03-18 02:15:00' FROM pos_lines WHERE updated_at >= TIMESTAMP '2024-03-16 00:00:00'
+"""
+
+DAILY_BACKFILL_STATE_SQL = f"""
+WITH held AS (
+  SELECT *, least(CAST(updated_at AS DATE) + 1, DATE '2024-04-01') AS last_day
+  FROM pos_lines WHERE updated_at IS NOT NULL
+),
+held_any AS (SELECT * FROM held WHERE last_day >= DATE '2024-01-02'),
+keyed AS (
+  SELECT *, max(last_day) OVER (PARTITION BY txn_id, line_no) AS final_day
+  FROM held_any WHERE txn_id IS NOT NULL AND line_no IS NOT NULL
+)
+SELECT {POS_COLUMNS}, CAST(final_day AS TIMESTAMP) + INTERVAL '2 hours 15 minutes' AS _LOAD_TIMESTAMP
+FROM keyed WHERE last_day = final_day
+UNION ALL
+SELECT {POS_COLUMNS}, d + INTERVAL '2 hours 15 minutes'
+FROM (
+  SELECT *, unnest(generate_series(TIMESTAMP '2024-01-02', CAST(last_day AS TIMESTAMP), INTERVAL 1 DAY)) AS d
+  FROM held_any WHERE txn_id IS NULL OR line_no IS NULL
+)
+"""

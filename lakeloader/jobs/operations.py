@@ -58,3 +58,57 @@ def load_volume_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_failure_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failure probability of the most recent runs from a model trained on the earlier ones."""
     return failure_risk(given_table(spark, tables_dir, "job_runs"), given_table(spark, tables_dir, "load_history"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each exact job above returns.
+
+JOB_SUMMARY_SQL = """
+WITH runs AS (SELECT DISTINCT ON (run_id) * FROM job_runs ORDER BY run_id)
+SELECT job_name,
+  count(*) AS n_runs,
+  count(*) FILTER (WHERE state = 'SUCCEEDED') AS n_succeeded,
+  count(*) FILTER (WHERE state IN ('FAILED', 'ERROR', 'TIMEOUT')) AS n_failed,
+  count(*) FILTER (WHERE state = 'STOPPED') AS n_stopped,
+  max(started_on) FILTER (WHERE state = 'SUCCEEDED') AS last_success,
+  max(started_on) FILTER (WHERE state IN ('FAILED', 'ERROR', 'TIMEOUT')) AS last_failure
+FROM runs GROUP BY job_name
+"""
+
+JOB_DURATIONS_SQL = """
+WITH runs AS (SELECT DISTINCT ON (run_id) * FROM job_runs ORDER BY run_id),
+d AS (
+  SELECT job_name, epoch_us(completed_on - started_on) / 1e6 AS s
+  FROM runs WHERE state = 'SUCCEEDED' AND completed_on IS NOT NULL
+),
+ranked AS (
+  SELECT job_name, s, row_number() OVER (PARTITION BY job_name ORDER BY s) AS rn,
+    count(*) OVER (PARTITION BY job_name) AS n
+  FROM d
+)
+SELECT job_name, max(n) AS n_runs, avg(s) AS mean_s,
+  min(s) FILTER (WHERE rn >= ceil(0.5 * n)) AS p50_s,
+  min(s) FILTER (WHERE rn >= ceil(0.95 * n)) AS p95_s
+FROM ranked GROUP BY job_name
+"""
+
+STALE_TARGETS_SQL = """
+SELECT target, max(finished_at) FILTER (WHERE status = 'ok') AS last_ok,
+  coalesce(max(finished_at) FILTER (WHERE status = 'ok') < TIMESTAMP '2024-03-30 00:00:00', true) AS stale
+FROM load_history GROUP BY target
+"""
+
+LOAD_VOLUME_SQL = """
+SELECT target, CAST(started_at AS DATE) AS day, count(*) AS n_loads,
+  count(*) FILTER (WHERE status = 'failed') AS n_failed,
+  coalesce(sum(row_count) FILTER (WHERE status = 'ok'), 0) AS rows_loaded
+FROM load_history WHERE mode <> 'skipped' GROUP BY 1, 2
+"""
+
+FAILED_LOAD_LIST_SQL = """
+WITH runs AS (SELECT DISTINCT run_id, job_name FROM job_runs)
+SELECT f.load_id, f.run_id, r.job_name, f.spec_id, f.target,
+  (SELECT count(*) FROM load_history o
+   WHERE o.run_id = f.run_id AND o.status = 'ok' AND o.started_at < f.started_at) AS n_ok_before
+FROM load_history f LEFT JOIN runs r USING (run_id)
+WHERE f.status = 'failed'
+"""

@@ -124,3 +124,99 @@ def change_lag_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store: quantiles of hours from a row's change to the load that wrote it."""
     _, stage = _pos(spark, tables_dir)
     return change_lag_quantiles(stage, "store_code")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each exact job above returns.
+
+POS_COLUMNS = (
+    "txn_id, line_no, store_code, sku, qty, unit_price, amount, currency, line_status, created_at, updated_at, note"
+)
+
+DUPLICATE_SOURCE_KEYS_SQL = """
+SELECT txn_id, line_no, sum(c) AS n_rows, count(*) AS n_distinct_rows
+FROM (SELECT *, count(*) AS c FROM pos_lines WHERE txn_id IS NOT NULL AND line_no IS NOT NULL GROUP BY ALL)
+GROUP BY txn_id, line_no HAVING sum(c) >= 2
+"""
+
+NULL_KEY_COUNTS_SQL = """
+SELECT 'pos_lines' AS table_name, count(*) AS n_rows FROM pos_lines WHERE txn_id IS NULL OR line_no IS NULL
+UNION ALL
+SELECT 'pos_lines_stage', count(*) FROM pos_lines_stage WHERE txn_id IS NULL OR line_no IS NULL
+"""
+
+KEY_RECONCILIATION_SQL = """
+WITH s AS (SELECT txn_id, line_no, max(updated_at) AS s FROM pos_lines
+           WHERE txn_id IS NOT NULL AND line_no IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT txn_id, line_no, max(updated_at) AS t FROM pos_lines_stage
+      WHERE txn_id IS NOT NULL AND line_no IS NOT NULL GROUP BY 1, 2),
+c AS (
+  SELECT CASE
+    WHEN t.txn_id IS NULL THEN 'source_only'
+    WHEN s.txn_id IS NULL THEN 'target_only'
+    WHEN s.s IS NULL OR t.t IS NULL THEN 'unknown'
+    WHEN s.s = t.t THEN 'same'
+    WHEN t.t < s.s THEN 'target_older'
+    ELSE 'target_newer' END AS category
+  FROM s FULL OUTER JOIN t ON s.txn_id = t.txn_id AND s.line_no = t.line_no
+)
+SELECT k.category, count(c.category) AS n_keys
+FROM (VALUES ('source_only'), ('target_only'), ('same'), ('target_older'), ('target_newer'), ('unknown')) k(category)
+LEFT JOIN c USING (category) GROUP BY k.category
+"""
+
+DELETED_AT_SOURCE_SQL = """
+SELECT txn_id, line_no, count(*) AS n_target_rows FROM pos_lines_stage t
+WHERE txn_id IS NOT NULL AND line_no IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM pos_lines s WHERE s.txn_id = t.txn_id AND s.line_no = t.line_no)
+GROUP BY txn_id, line_no
+"""
+
+LATE_ROWS_MISSED_SQL = """
+SELECT DISTINCT * FROM pos_lines s
+WHERE updated_at IS NOT NULL AND updated_at < TIMESTAMP '2024-03-15 00:00:00'
+  AND txn_id IS NOT NULL AND line_no IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM pos_lines_stage t WHERE t.txn_id = s.txn_id AND t.line_no = s.line_no)
+"""
+
+TARGET_BEHIND_SOURCE_SQL = """
+WITH s AS (SELECT txn_id, line_no, max(updated_at) AS s FROM pos_lines
+           WHERE txn_id IS NOT NULL AND line_no IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT txn_id, line_no, max(updated_at) AS t FROM pos_lines_stage
+      WHERE txn_id IS NOT NULL AND line_no IS NOT NULL GROUP BY 1, 2)
+SELECT txn_id, line_no, s.s AS source_updated_at, t.t AS target_updated_at
+FROM s JOIN t USING (txn_id, line_no)
+WHERE s.s IS NOT NULL AND t.t IS NOT NULL AND s.s < TIMESTAMP '2024-03-15 00:00:00' AND t.t < s.s
+"""
+
+FUTURE_DATED_COUNTS_SQL = """
+SELECT 'pos_lines' AS table_name, count(*) AS n_rows FROM pos_lines WHERE updated_at > TIMESTAMP '2024-04-01 00:00:00'
+UNION ALL
+SELECT 'product_master', count(*) FROM product_master WHERE modified_on > DATE '2024-04-01'
+"""
+
+NULL_CHANGE_COUNTS_SQL = """
+SELECT 'pos_lines' AS table_name, count(*) AS n_rows FROM pos_lines WHERE updated_at IS NULL
+UNION ALL SELECT 'product_master', count(*) FROM product_master WHERE modified_on IS NULL
+UNION ALL SELECT 'stock_levels', count(*) FROM stock_levels WHERE counted_on IS NULL
+"""
+
+OVERLAPPING_LOAD_COPIES_SQL = f"""
+SELECT {POS_COLUMNS}, count(*) AS n_copies, count(DISTINCT _LOAD_TIMESTAMP) AS n_loads
+FROM pos_lines_stage GROUP BY {POS_COLUMNS} HAVING count(*) >= 2
+"""
+
+CURRENT_TARGET_ROWS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY txn_id, line_no
+    ORDER BY updated_at DESC NULLS LAST, _LOAD_TIMESTAMP DESC NULLS LAST,
+      store_code DESC NULLS LAST, sku DESC NULLS LAST, qty DESC NULLS LAST, unit_price DESC NULLS LAST,
+      amount DESC NULLS LAST, currency DESC NULLS LAST, line_status DESC NULLS LAST,
+      created_at DESC NULLS LAST, note DESC NULLS LAST) AS rn
+  FROM pos_lines_stage WHERE txn_id IS NOT NULL AND line_no IS NOT NULL
+) WHERE rn = 1
+"""
+
+FREQUENT_SKUS_SQL = """
+SELECT sku, count(*) AS approx_rows FROM pos_lines GROUP BY sku ORDER BY approx_rows DESC, sku ASC LIMIT 20
+"""
