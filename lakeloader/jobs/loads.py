@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloader.operators.extract import add_load_timestamp, filter_lookback, filter_since
-from lakeloader.operators.merge import delete_by_key, insert_all
+from lakeloader.operators.merge import delete_by_key, insert_all, upsert_frames
 from lakeloader.operators.replay import daily_runs, replay_upserts
 from lakeloader.plans.sync import full_load as run_full_load
 from lakeloader.plans.sync import incremental_batch, incremental_load
@@ -213,3 +213,9 @@ FROM (
   FROM held_any WHERE txn_id IS NULL OR line_no IS NULL
 )
 """
+
+
+def stage_after_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged POS target after upserting the changed batch, as one lazy plan (nothing is written)."""
+    stage = given_table(spark, tables_dir, "pos_lines_stage")
+    return upsert_frames(stage, changed_batch(spark, tables_dir), POS_KEY)

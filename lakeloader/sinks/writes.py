@@ -188,7 +188,7 @@ def partitioned_upsert(
         count = write_counted(aligned, staged)
         staged_batch = spark.read.parquet(staged)
         if not existed:
-            write_counted(staged_batch, fresh, partition_by=[partition_column])
+            write_counted(staged_batch.hint("rebalance", partition_column), fresh, partition_by=[partition_column])
             rename(spark, fresh, target_path)
             return WriteResult(target_path, count, "upsert", True)
         target = spark.read.schema(aligned.schema).parquet(target_path)
@@ -202,7 +202,8 @@ def partitioned_upsert(
             in_affected = in_affected | F.col(partition_column).isNull()
         old_rows = target.where(in_affected)
         content = delete_by_key(old_rows, staged_batch, keys).unionByName(staged_batch)
-        write_counted(content.select(*aligned.columns), fresh, partition_by=[partition_column])
+        rebalanced = content.select(*aligned.columns).hint("rebalance", partition_column)
+        write_counted(rebalanced, fresh, partition_by=[partition_column])
         before = _partition_dirs(spark, target_path, partition_column)
         after = _partition_dirs(spark, fresh, partition_column)
         backup = replaced_path(target_path, run_id)

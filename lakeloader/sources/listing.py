@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 LISTING_SCHEMA = "folder string, name string, path string, size bigint, modified timestamp_ntz"
 
 
-def _join(root: str, folder: str) -> str:
-    return f"{root.rstrip('/')}/{folder.lstrip('/')}" if root else folder
+def _list_batches(root: str):
+    """The per-task listing function; it refers to no module of this package, so tasks need only pyarrow."""
 
-
-def _list_batches(root: str) -> "callable":
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
@@ -31,7 +29,8 @@ def _list_batches(root: str) -> "callable":
             for folder in batch["folder"]:
                 if folder is None:
                     continue
-                selector = pafs.FileSelector(_join(base, folder), allow_not_found=True, recursive=False)
+                where = f"{base.rstrip('/')}/{folder.lstrip('/')}" if base else folder
+                selector = pafs.FileSelector(where, allow_not_found=True, recursive=False)
                 for info in filesystem.get_file_info(selector):
                     if info.type != pafs.FileType.File:
                         continue
