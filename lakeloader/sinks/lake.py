@@ -56,6 +56,26 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"rename failed: {source} -> {destination}")
 
 
+def rename_many(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
+    """Rename many paths on one filesystem; each destination must not exist yet.
+
+    The filesystem is looked up once and each destination folder is created
+    once, so moving many partition folders costs one call per folder.
+    """
+    if not moves:
+        return
+    fs = hadoop_fs(spark, moves[0][0])
+    parents = set()
+    for source, destination in moves:
+        dst = hadoop_path(spark, destination)
+        parent = dst.getParent().toString()
+        if parent not in parents:
+            fs.mkdirs(dst.getParent())
+            parents.add(parent)
+        if not fs.rename(hadoop_path(spark, source), dst):
+            raise OSError(f"rename failed: {source} -> {destination}")
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a directory that this run created (staging output)."""
     fs = hadoop_fs(spark, path)

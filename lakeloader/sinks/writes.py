@@ -25,6 +25,7 @@ from lakeloader.sinks.lake import (
     path_exists,
     read_target,
     rename,
+    rename_many,
     replaced_path,
     staging_path,
     swap_in,
@@ -207,12 +208,9 @@ def partitioned_upsert(
         before = _partition_dirs(spark, target_path, partition_column)
         after = _partition_dirs(spark, fresh, partition_column)
         backup = replaced_path(target_path, run_id)
-        for value in affected:
-            key = None if value is None else str(value)
-            if key in before:
-                rename(spark, f"{target_path}/{before[key]}", f"{backup}/{before[key]}")
-            if key in after:
-                rename(spark, f"{fresh}/{after[key]}", f"{target_path}/{after[key]}")
+        keys_affected = [None if value is None else str(value) for value in affected]
+        rename_many(spark, [(f"{target_path}/{before[k]}", f"{backup}/{before[k]}") for k in keys_affected if k in before])
+        rename_many(spark, [(f"{fresh}/{after[k]}", f"{target_path}/{after[k]}") for k in keys_affected if k in after])
     finally:
         delete_own(spark, staged)
         delete_own(spark, fresh)
