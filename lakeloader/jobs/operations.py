@@ -57,7 +57,7 @@ def load_volume_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_failure_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failure probability of the most recent runs from a model trained on the earlier ones."""
-    return failure_risk(given_table(spark, tables_dir, "job_runs"), given_table(spark, tables_dir, "load_history"))
+    return failure_risk(given_table(spark, tables_dir, "job_runs"))
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what each exact job above returns.

@@ -2,20 +2,23 @@
 
 Finished runs are labelled (FAILED, ERROR or TIMEOUT is a failure, SUCCEEDED is
 not; runs in other states are left out) and split by start time: the earliest
-runs train a logistic regression (Spark ML, distributed) and the latest
-``holdout_fraction`` are scored as the upcoming ones. Features use only what is
-known before a run starts: its job, environment, force-full flag, hour and
-weekday, and its job's failure rates over the training period, both of runs
-and of table loads. A run's own loads are never used, since they reveal its
-outcome.
+runs train the model and the latest ``holdout_fraction`` are scored as the
+upcoming ones. Features are what is known before a run starts: its job,
+environment, force-full flag, hour of day and weekday. A run's own loads are
+never used, since they reveal its outcome.
+
+The model is naive Bayes with Laplace smoothing, learned with aggregations:
+runs are unpivoted to (run, feature, value) rows, counted per value and class,
+and turned into one log-likelihood ratio per feature value. That table has one
+row per distinct feature value, so it stays small however many runs there are;
+scoring joins it back and sums per run. Everything runs as Spark aggregates and
+joins, with no per-row Python.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ from lakeloader.functions.time import micros_since_epoch
 from lakeloader.plans.watermarks import SUCCEEDED
 from lakeloader.reports.runs import FAILED_STATES, distinct_runs
 
+FEATURES = ["job_name", "environment", "forced", "hour", "weekday"]
+
 
 def labelled_runs(ledger: DataFrame) -> DataFrame:
     runs = distinct_runs(ledger).where(F.col("state").isin([SUCCEEDED, *FAILED_STATES]))
@@ -31,48 +36,59 @@ def labelled_runs(ledger: DataFrame) -> DataFrame:
         "job_name",
         "state",
         "started_on",
-        "environment",
-        (F.upper(F.trim(F.col("full_load_flag"))) == "Y").cast("double").alias("forced"),
-        F.hour("started_on").cast("double").alias("hour"),
-        F.dayofweek("started_on").cast("double").alias("weekday"),
-        F.col("state").isin(FAILED_STATES).cast("double").alias("failed"),
+        F.coalesce(F.col("environment"), F.lit("")).alias("environment"),
+        (F.upper(F.trim(F.coalesce(F.col("full_load_flag"), F.lit("")))) == "Y").cast("string").alias("forced"),
+        F.hour("started_on").cast("string").alias("hour"),
+        F.dayofweek("started_on").cast("string").alias("weekday"),
+        F.col("state").isin(FAILED_STATES).cast("int").alias("failed"),
         micros_since_epoch("started_on").alias("_us"),
     )
 
 
-def failure_risk(ledger: DataFrame, loads: DataFrame, holdout_fraction: float = 0.2) -> DataFrame:
+def _unpivot(runs: DataFrame) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value")) for f in FEATURES])
+    return runs.select("run_id", "failed", F.explode(pairs).alias("_fv")).select(
+        "run_id", "failed", "_fv.feature", "_fv.value"
+    )
+
+
+def train_failure_model(train: DataFrame, smoothing: float = 1.0) -> tuple[DataFrame, float]:
+    """(value table, prior): log-likelihood ratio per (feature, value) and the prior log-odds.
+
+    The class totals are two numbers, read to the driver and used as literals.
+    """
+    totals = train.agg(F.sum("failed").alias("n_fail"), F.count(F.lit(1)).alias("n_all")).first()
+    n_fail = float(totals["n_fail"] or 0)
+    n_ok = float(totals["n_all"] or 0) - n_fail
+    counts = _unpivot(train).groupBy("feature", "value").agg(
+        F.sum("failed").cast("double").alias("fail"), F.count(F.lit(1)).cast("double").alias("all")
+    )
+    arity = counts.groupBy("feature").agg(F.count(F.lit(1)).cast("double").alias("k"))
+    a = F.lit(smoothing)
+    fail_given = (F.col("fail") + a) / (F.lit(n_fail) + a * F.col("k"))
+    ok_given = (F.col("all") - F.col("fail") + a) / (F.lit(n_ok) + a * F.col("k"))
+    table = counts.join(arity, "feature").select("feature", "value", (F.log(fail_given) - F.log(ok_given)).alias("llr"))
+    prior = math.log((n_fail + smoothing) / (n_ok + smoothing))
+    return table, prior
+
+
+def score_runs(runs: DataFrame, table: DataFrame, prior: float) -> DataFrame:
+    """Each run with p_fail; a feature value never seen in training adds nothing."""
+    evidence = (
+        _unpivot(runs)
+        .join(table, ["feature", "value"], "left")
+        .groupBy("run_id")
+        .agg(F.sum(F.coalesce(F.col("llr"), F.lit(0.0))).alias("_llr"))
+    )
+    logit = F.col("_llr") + F.lit(prior)
+    return runs.join(evidence, "run_id").withColumn("p_fail", F.lit(1.0) / (F.lit(1.0) + F.exp(-logit)))
+
+
+def failure_risk(ledger: DataFrame, holdout_fraction: float = 0.2) -> DataFrame:
     """Held-out (latest) runs with their label ``failed`` and predicted ``p_fail``."""
     runs = labelled_runs(ledger)
     split_at = runs.approxQuantile("_us", [1.0 - holdout_fraction], 0.001)[0]
     train = runs.where(F.col("_us") < F.lit(split_at))
     upcoming = runs.where(F.col("_us") >= F.lit(split_at))
-
-    job_rate = train.groupBy("job_name").agg(F.avg("failed").alias("job_fail_rate"))
-    train_loads = loads.join(train.select("run_id", "job_name"), "run_id")
-    load_rate = train_loads.groupBy("job_name").agg(
-        F.avg((F.col("status") == "failed").cast("double")).alias("job_load_fail_rate")
-    )
-
-    def with_rates(frame: DataFrame) -> DataFrame:
-        joined = frame.join(job_rate, "job_name", "left").join(load_rate, "job_name", "left")
-        return joined.fillna({"job_fail_rate": 0.0, "job_load_fail_rate": 0.0})
-
-    stages = [
-        StringIndexer(inputCols=["job_name", "environment"], outputCols=["_job_i", "_env_i"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["_job_i", "_env_i", "hour", "weekday"], outputCols=["_job_v", "_env_v", "_hour_v", "_day_v"], handleInvalid="keep"),
-        VectorAssembler(
-            inputCols=["_job_v", "_env_v", "_hour_v", "_day_v", "forced", "job_fail_rate", "job_load_fail_rate"],
-            outputCol="features",
-        ),
-        LogisticRegression(featuresCol="features", labelCol="failed", regParam=0.01, maxIter=50),
-    ]
-    model = Pipeline(stages=stages).fit(with_rates(train))
-    scored = model.transform(with_rates(upcoming))
-    return scored.select(
-        "run_id",
-        "job_name",
-        "started_on",
-        "state",
-        F.col("failed").cast("int").alias("failed"),
-        vector_to_array("probability")[1].alias("p_fail"),
-    )
+    table, prior = train_failure_model(train)
+    return score_runs(upcoming, table, prior).select("run_id", "job_name", "started_on", "state", "failed", "p_fail")

@@ -125,8 +125,7 @@ def test_failure_prediction_beats_chance_on_held_out_runs(spark):
     ledger = spark.createDataFrame(
         runs, "run_id long, job_name string, state string, started_on timestamp_ntz, full_load_flag string, environment string"
     )
-    loads = spark.createDataFrame([(i, "ok") for i in range(1500)], "run_id long, status string")
-    scored = failure_risk(ledger, loads).collect()
+    scored = failure_risk(ledger).collect()
     assert 200 <= len(scored) <= 400
     pos = [r["p_fail"] for r in scored if r["failed"] == 1]
     neg = [r["p_fail"] for r in scored if r["failed"] == 0]
