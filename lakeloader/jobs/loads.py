@@ -17,7 +17,14 @@ from lakeloader.plans.sync import full_load as run_full_load
 from lakeloader.plans.sync import incremental_batch, incremental_load
 from lakeloader.sinks.lake import Lake, read_target, scratch_dir
 from lakeloader.sinks.writes import append_load, write_counted
-from lakeloader.sources.tables import RangeSplit, Source, extract_in_ranges, given_table, scan_query
+from lakeloader.sources.tables import (
+    RangeSplit,
+    Source,
+    extract_in_ranges,
+    given_table,
+    range_split_for,
+    scan_query,
+)
 from lakeloader.sources.tables import scan_table as read_source_table
 from lakeloader.functions.time import lookback_cutoff, to_datetime
 
@@ -38,9 +45,11 @@ def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_changed_since_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows a source query returns for 'changed since 2024-03-10', evaluated by the source."""
+    """The rows a source query returns for 'changed since 2024-03-10', read as parallel txn_id ranges."""
     sql = "SELECT * FROM pos_lines WHERE updated_at >= TIMESTAMP_NTZ'2024-03-10 00:00:00'"
-    return scan_query(spark, _source(tables_dir, "pos_lines"), sql, view_name="pos_lines")
+    source = _source(tables_dir, "pos_lines")
+    split = range_split_for(read_source_table(spark, source), "txn_id", spark.sparkContext.defaultParallelism)
+    return scan_query(spark, source, sql, view_name="pos_lines", split=split)
 
 
 def lookback_extract(spark: SparkSession, tables_dir: str) -> DataFrame:

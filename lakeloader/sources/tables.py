@@ -105,7 +105,8 @@ def scan_query(
     For JDBC the query runs in the database as a derived table, split into
     parallel ranges when ``split`` is given. For files and catalog tables the
     source is exposed as a view named ``view_name`` and Spark evaluates the
-    query, with its filter pushed into the scan.
+    query, with its filter pushed into the scan; a ``split`` then reads the
+    result as one scan per range (see :func:`extract_in_ranges`).
     """
     if source.kind == "jdbc":
         reader = spark.read.format("jdbc").options(**source.options).option("dbtable", f"({sql}) extract_q")
@@ -114,7 +115,8 @@ def scan_query(
         return reader.load()
     name = view_name or source.location.rstrip("/").rsplit("/", 1)[-1].split(".")[0]
     scan_table(spark, source).createOrReplaceTempView(name)
-    return spark.sql(sql)
+    result = spark.sql(sql)
+    return result if split is None else extract_in_ranges(result, split)
 
 
 def extract_in_ranges(frame: DataFrame, split: RangeSplit) -> DataFrame:
@@ -130,6 +132,14 @@ def extract_in_ranges(frame: DataFrame, split: RangeSplit) -> DataFrame:
     return result
 
 
+def range_split_for(frame: DataFrame, column: str, num_partitions: int) -> RangeSplit:
+    """A split of ``column`` into ranges between its current minimum and maximum (one small aggregate)."""
+    row = frame.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    lo = int(row["lo"]) if row["lo"] is not None else 0
+    hi = int(row["hi"]) + 1 if row["hi"] is not None else 1
+    return RangeSplit(column, lo, hi, num_partitions)
+
+
 def table_reader(spark: SparkSession, sources: Mapping[str, Source]) -> Callable[[str], DataFrame]:
     """A lookup of source tables by name; an unknown name raises KeyError."""
 

@@ -51,14 +51,28 @@ def sf_dir() -> str:
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf_dir: str):
+def duck_views(folder: str):
     con = duckdb.connect()
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_dir}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf_dir: str):
+    return duck_views(sf_dir)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request):
+    """A folder of tables and DuckDB views over it: the sf0.01 tables, and a small copy with
+    NULLs, repeated rows and repeated keys."""
+    folder = data_dir(request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no tables at {folder}")
+    return folder, duck_views(folder)
+
+
 def normalise(value):
     if value is None:
         return None
