@@ -61,6 +61,18 @@ def _aligned_to_existing(spark: SparkSession, frame: DataFrame, target_path: str
     return frame, False
 
 
+def partition_columns(spark: SparkSession, target_path: str) -> list[str]:
+    """The partition columns of a target stored in ``column=value`` folders, outermost first."""
+    columns: list[str] = []
+    current = target_path.rstrip("/")
+    while True:
+        folders = [n for n in list_dir_names(spark, current) if "=" in n and not n.startswith(("_", "."))]
+        if not folders:
+            return columns
+        columns.append(folders[0].split("=", 1)[0])
+        current = f"{current}/{folders[0]}"
+
+
 def create_target(frame: DataFrame, target_path: str, run_id: str | None = None) -> WriteResult:
     """Create an absent target from a frame, with the frame's names and types."""
     spark = frame.sparkSession
@@ -89,9 +101,10 @@ def truncate_load(frame: DataFrame, target_path: str, run_id: str | None = None)
     if not existed:
         result = create_target(aligned, target_path, run_id)
         return WriteResult(target_path, result.row_count, "truncate", True)
+    layout = partition_columns(spark, target_path)
     staged = staging_path(target_path, run_id, "new")
     try:
-        count = write_counted(aligned, staged)
+        count = write_counted(aligned, staged, partition_by=layout)
         swap_in(spark, staged, target_path, run_id)
     finally:
         delete_own(spark, staged)
@@ -109,7 +122,7 @@ def append_load(batch: DataFrame, target_path: str, run_id: str | None = None) -
     if not existed:
         result = create_target(aligned, target_path, run_id)
         return WriteResult(target_path, result.row_count, "append", True)
-    count = write_counted(aligned, target_path, mode="append")
+    count = write_counted(aligned, target_path, mode="append", partition_by=partition_columns(spark, target_path))
     return WriteResult(target_path, count, "append", False)
 
 
@@ -124,11 +137,16 @@ def upsert_load(
     Steps: stage the batch under a run-unique name (the observed count is the
     extracted row count); write target-minus-matched-keys plus the staged batch
     to a new directory; swap it in; drop the staging copies. An absent target is
-    created from the staged batch.
+    created from the staged batch. A target stored in partitions by one column
+    is upserted with :func:`partitioned_upsert`, which rewrites only the
+    partitions the batch touches.
     """
     spark = batch.sparkSession
     run_id = run_id or new_run_id()
     keys = normalise_keys(primary_key)
+    layout = partition_columns(spark, target_path) if path_exists(spark, target_path) else []
+    if len(layout) == 1:
+        return partitioned_upsert(batch, target_path, keys, layout[0], run_id)
     aligned, existed = _aligned_to_existing(spark, batch, target_path)
     staged = staging_path(target_path, run_id, "batch")
     fresh = staging_path(target_path, run_id, "new")
@@ -140,7 +158,7 @@ def upsert_load(
         staged_batch = spark.read.parquet(staged)
         target = read_target(spark, target_path)
         content = delete_by_key(target, staged_batch, keys).unionByName(staged_batch)
-        write_counted(content, fresh)
+        write_counted(content, fresh, partition_by=layout)
         swap_in(spark, fresh, target_path, run_id)
     finally:
         delete_own(spark, staged)

@@ -113,3 +113,20 @@ def test_upsert_creates_an_absent_target(spark, tmp_path):
     result = upsert_load(batch, path, "k")
     assert result.created and result.row_count == 2
     assert spark.read.parquet(path).schema.simpleString() == batch.schema.simpleString()
+
+
+def test_writers_keep_a_partitioned_layout(spark, tmp_path):
+    path = str(tmp_path / "db" / "s" / "parts")
+    old = spark.createDataFrame([(1, "A", "a", 1), (2, "B", "b", 1)], SCHEMA)
+    old.write.partitionBy("store").parquet(path)
+    append_load(spark.createDataFrame([(3, "C", "c", 1)], SCHEMA), path)
+    assert sorted(n for n in os.listdir(path) if n.startswith("store=")) == ["store=A", "store=B", "store=C"]
+    assert not [n for n in os.listdir(path) if n.endswith(".parquet")]
+    before = _files(path)
+    upsert_load(spark.createDataFrame([(1, "A", "a2", 2)], SCHEMA), path, "k")
+    after = _files(path)
+    assert all(after.get(f) == t for f, t in before.items() if not f.startswith("store=A"))
+    got = sorted((r["k"], r["v"]) for r in spark.read.parquet(path).collect())
+    assert got == [(1, "a2"), (2, "b"), (3, "c")]
+    truncate_load(spark.createDataFrame([(9, "Z", "z", 1)], SCHEMA), path)
+    assert sorted(n for n in os.listdir(path) if n.startswith("store=")) == ["store=Z"]
