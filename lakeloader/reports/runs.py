@@ -44,20 +44,52 @@ def succeeded_durations(ledger: DataFrame) -> DataFrame:
     return runs.select("job_name", seconds_between("started_on", "completed_on").alias("duration_s"))
 
 
-def nearest_rank(col: str, p: float) -> F.Column:
-    """Smallest value v with at least a fraction p of values <= v (exact, per group)."""
-    return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {col})")
+def exact_quantiles(
+    frame: DataFrame, group: str, value: str, quantiles: dict[str, float], accuracy: int = 1_000
+) -> DataFrame:
+    """Exact nearest-rank quantiles per group: the smallest v with at least a fraction p of values <= v.
+
+    No group's values are gathered in one place. A mergeable sketch brackets
+    each quantile between two values whose ranks lie below and above the target
+    rank (its rank error is at most n/accuracy); rows below the bracket are only
+    counted, and the distinct values inside it, with their counts, are ranked
+    exactly. The bracket holds about 4n/accuracy of a group's rows, however
+    large the group is.
+    """
+    eps = 1.0 / accuracy
+    probes = []
+    for p in quantiles.values():
+        probes += [max(0.0, p - 2 * eps), min(1.0, p + 2 * eps)]
+    rows = frame.where(F.col(value).isNotNull()).select(group, value)
+    sketch = rows.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, probes, accuracy).alias("_b")
+    )
+    result = sketch.select(group, "_n")
+    for i, (name, p) in enumerate(quantiles.items()):
+        lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
+        bounds = sketch.select(group, "_n", lo.alias("_lo"), hi.alias("_hi"), F.ceil(F.col("_n") * F.lit(p)).alias("_r"))
+        joined = rows.join(bounds, group)
+        below = joined.groupBy(group).agg(F.count(F.when(F.col(value) < F.col("_lo"), True)).alias("_below"))
+        candidates = (
+            joined.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
+            .groupBy(group, value, "_r")
+            .agg(F.count(F.lit(1)).alias("_c"))
+        )
+        order = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+        ranked = candidates.join(below, group).withColumn("_cum", F.col("_below") + F.sum("_c").over(order))
+        picked = ranked.where(F.col("_cum") >= F.greatest(F.col("_r"), F.lit(1))).groupBy(group).agg(
+            F.min(value).alias(name)
+        )
+        result = result.join(picked, group, "left")
+    return result.drop("_n")
 
 
 def duration_profile(ledger: DataFrame) -> DataFrame:
     """Per job with succeeded runs: n_runs, mean_s and nearest-rank p50_s and p95_s."""
     durations = succeeded_durations(ledger)
-    return durations.groupBy("job_name").agg(
-        F.count(F.lit(1)).alias("n_runs"),
-        F.avg("duration_s").alias("mean_s"),
-        nearest_rank("duration_s", 0.5).cast("double").alias("p50_s"),
-        nearest_rank("duration_s", 0.95).cast("double").alias("p95_s"),
-    )
+    counts = durations.groupBy("job_name").agg(F.count(F.lit(1)).alias("n_runs"), F.avg("duration_s").alias("mean_s"))
+    quantiles = exact_quantiles(durations, "job_name", "duration_s", {"p50_s": 0.5, "p95_s": 0.95})
+    return counts.join(quantiles, "job_name").select("job_name", "n_runs", "mean_s", "p50_s", "p95_s")
 
 
 def approx_duration_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:

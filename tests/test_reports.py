@@ -132,3 +132,18 @@ def test_failure_prediction_beats_chance_on_held_out_runs(spark):
     wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
     auc = wins / (len(pos) * len(neg))
     assert auc > 0.8
+
+
+def test_exact_quantiles_with_a_hot_group_and_ties(spark):
+    from lakeloader.reports.runs import exact_quantiles
+
+    rnd = random.Random(9)
+    rows = [("hot", float(rnd.randrange(0, 300))) for _ in range(20000)]
+    rows += [("hot", 7.0)] * 5000 + [("small", 3.0), ("small", 1.0), ("one", 5.0)]
+    frame = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r for r in exact_quantiles(frame, "g", "v", {"p50": 0.5, "p95": 0.95, "p1": 0.01}).collect()}
+    for group in ("hot", "small", "one"):
+        values = [v for g, v in rows if g == group]
+        assert got[group]["p50"] == nearest_rank(values, 0.5)
+        assert got[group]["p95"] == nearest_rank(values, 0.95)
+        assert got[group]["p1"] == nearest_rank(values, 0.01)
