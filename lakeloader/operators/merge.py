@@ -72,17 +72,23 @@ def align_batch_schema(batch: DataFrame, target_schema: T.StructType) -> DataFra
     return batch.select(*columns)
 
 
-def delete_by_key(target: DataFrame, batch: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+def delete_by_key(
+    target: DataFrame, batch: DataFrame, keys: str | Sequence[str], broadcast_keys: bool = False
+) -> DataFrame:
     """Target rows for which no batch row has every key part equal.
 
     A NULL part, on either side, never matches and a partial match is no match.
     The batch side is reduced to its distinct non-NULL keys first, which a
     map-side aggregate does cheaply even when one key is hot; the anti-join then
     reuses that partitioning, or becomes a broadcast when adaptive execution sees
-    a small key set at run time.
+    a small key set at run time. Pass ``broadcast_keys`` only when the batch's
+    size is known to be small (for instance from its observed row count): the
+    target is then filtered where it is read and never shuffled.
     """
     key_list = normalise_keys(keys)
     batch_keys = batch.select(*key_list).where(all_present(key_list)).dropDuplicates(key_list)
+    if broadcast_keys:
+        batch_keys = F.broadcast(batch_keys)
     kept = target.join(batch_keys, on=key_list, how="left_anti")
     return kept.select(*target.columns)
 

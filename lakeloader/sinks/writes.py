@@ -17,6 +17,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloader.functions.keys import all_present
 from lakeloader.operators.merge import align_batch_schema, delete_by_key, normalise_keys
 from lakeloader.sinks.lake import (
     delete_own,
@@ -33,6 +34,11 @@ from lakeloader.sinks.lake import (
 
 HIVE_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Largest staged batch, in rows, whose distinct keys are broadcast to the anti-join. The count is
+# observed on the staging write, so the broadcast side's size is known before the join is planned;
+# beyond it the join stays a shuffle join that adaptive execution may still convert.
+BROADCAST_KEY_ROWS = 2_000_000
+
 
 @dataclass(frozen=True)
 class WriteResult:
@@ -157,7 +163,10 @@ def upsert_load(
             return WriteResult(target_path, count, "upsert", True)
         staged_batch = spark.read.parquet(staged)
         target = read_target(spark, target_path)
-        content = delete_by_key(target, staged_batch, keys).unionByName(staged_batch)
+        small = count <= BROADCAST_KEY_ROWS
+        if not layout and _rewrite_touched_files(spark, target, staged_batch, keys, small, target_path, fresh, run_id):
+            return WriteResult(target_path, count, "upsert", False)
+        content = delete_by_key(target, staged_batch, keys, broadcast_keys=small).unionByName(staged_batch)
         write_counted(content, fresh, partition_by=layout)
         swap_in(spark, fresh, target_path, run_id)
     finally:
@@ -166,6 +175,57 @@ def upsert_load(
     return WriteResult(target_path, count, "upsert", False)
 
 
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    return [f"{folder}/{n}" for n in list_dir_names(spark, folder) if n.endswith(".parquet") and not n.startswith(("_", "."))]
+
+
+def _rewrite_touched_files(
+    spark: SparkSession,
+    target: DataFrame,
+    staged_batch: DataFrame,
+    keys: list[str],
+    small: bool,
+    target_path: str,
+    fresh: str,
+    run_id: str,
+) -> bool:
+    """Copy-on-write by file: rewrite only the target files that hold a key of the batch.
+
+    Only the key columns of the target are scanned to find those files (their
+    names are collected: one per data file, not per row). The touched files are
+    read in full, their matched rows dropped, and written together with the
+    batch; then the touched files are moved aside and the new files moved in.
+    Returns False, doing nothing, when most files are touched, so the caller
+    rewrites the whole target and swaps it in one rename instead.
+    """
+    all_files = _data_files(spark, target_path)
+    batch_keys = staged_batch.select(*keys).where(all_present(keys)).dropDuplicates(keys)
+    if small:
+        batch_keys = F.broadcast(batch_keys)
+    located = target.select(*keys, F.input_file_name().alias("_file"))
+    touched = [r[0] for r in located.join(batch_keys, keys, "left_semi").select("_file").distinct().collect()]
+    if not all_files or len(touched) * 2 > len(all_files):
+        return False
+    if touched:
+        old_rows = spark.read.schema(target.schema).parquet(*touched)
+        content = delete_by_key(old_rows, staged_batch, keys, broadcast_keys=small).unionByName(staged_batch)
+    else:
+        content = staged_batch
+    write_counted(content.select(*target.columns), fresh)
+    backup = replaced_path(target_path, run_id)
+    moves_out = [(f, f"{backup}/{f.rsplit('/', 1)[-1]}") for f in touched]
+    moves_in = [(f, f"{target_path}/{f.rsplit('/', 1)[-1]}") for f in _data_files(spark, fresh)]
+    done: list[tuple[str, str]] = []
+    try:
+        for move in moves_out + moves_in:
+            rename_many(spark, [move])
+            done.append(move)
+    except Exception:
+        rename_many(spark, [(dst, src) for src, dst in reversed(done)])
+        raise
+    return True
+
+
 def _partition_dirs(spark: SparkSession, path: str, column: str) -> dict[str | None, str]:
     prefix = f"{column}="
     found: dict[str | None, str] = {}
@@ -211,7 +271,10 @@ def partitioned_upsert(
             rename(spark, fresh, target_path)
             return WriteResult(target_path, count, "upsert", True)
         target = spark.read.schema(aligned.schema).parquet(target_path)
+        small = count <= BROADCAST_KEY_ROWS
         batch_keys = staged_batch.select(*keys).dropDuplicates(keys)
+        if small:
+            batch_keys = F.broadcast(batch_keys)
         losing = target.join(batch_keys, on=keys, how="left_semi").select(partition_column)
         gaining = staged_batch.select(partition_column)
         affected = [r[0] for r in losing.union(gaining).distinct().collect()]
@@ -220,7 +283,7 @@ def partitioned_upsert(
         if len(values) < len(affected):
             in_affected = in_affected | F.col(partition_column).isNull()
         old_rows = target.where(in_affected)
-        content = delete_by_key(old_rows, staged_batch, keys).unionByName(staged_batch)
+        content = delete_by_key(old_rows, staged_batch, keys, broadcast_keys=small).unionByName(staged_batch)
         rebalanced = content.select(*aligned.columns).hint("rebalance", partition_column)
         write_counted(rebalanced, fresh, partition_by=[partition_column])
         before = _partition_dirs(spark, target_path, partition_column)

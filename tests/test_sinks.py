@@ -130,3 +130,20 @@ def test_writers_keep_a_partitioned_layout(spark, tmp_path):
     assert got == [(1, "a2"), (2, "b"), (3, "c")]
     truncate_load(spark.createDataFrame([(9, "Z", "z", 1)], SCHEMA), path)
     assert sorted(n for n in os.listdir(path) if n.startswith("store=")) == ["store=Z"]
+
+
+def test_upsert_rewrites_only_files_holding_batch_keys(spark, tmp_path):
+    path = str(tmp_path / "db" / "s" / "files")
+    for i in range(4):
+        rows = [(i * 10 + j, "S", f"v{i}", 1) for j in range(10)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    before = _files(path)
+    batch = spark.createDataFrame([(12, "S", "new", 2), (12, "S", "new2", 2), (99, "S", "ins", 2), (None, "S", "n", 2)], SCHEMA)
+    old = spark.read.parquet(path)
+    want = sorted((tuple(r) for r in upsert_frames(old, batch, "k").collect()), key=repr)
+    upsert_load(batch, path, "k")
+    after = _files(path)
+    kept = set(before) & set(after)
+    assert len(kept) == 3
+    got = sorted((tuple(r) for r in spark.read.parquet(path).collect()), key=repr)
+    assert got == want
