@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeloader.reports.prediction import failure_risk
 from lakeloader.reports.runs import (
     approx_duration_quantiles,
+    load_gaps,
     daily_volume,
     duration_profile,
     failed_loads,
@@ -19,6 +20,9 @@ from lakeloader.sources.tables import given_table
 # When staleness is judged; targets older than the allowed age (2 days) are stale.
 STALENESS_AS_OF = "2024-04-01 00:00:00"
 
+# Last day counted when looking for days without a successful load.
+GAPS_UNTIL = "2024-03-31"
+
 
 def job_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per job: run counts by outcome and the latest success and failure."""
@@ -60,6 +64,11 @@ def run_failure_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failure_risk(given_table(spark, tables_dir, "job_runs"))
 
 
+def target_load_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per target: days since its first ok load, up to the end of March, on which no load succeeded."""
+    return load_gaps(given_table(spark, tables_dir, "load_history"), GAPS_UNTIL)
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each exact job above returns.
 
 JOB_SUMMARY_SQL = """
@@ -112,3 +121,15 @@ SELECT f.load_id, f.run_id, r.job_name, f.spec_id, f.target,
 FROM load_history f LEFT JOIN runs r USING (run_id)
 WHERE f.status = 'failed'
 """
+
+TARGET_LOAD_GAPS_SQL = """
+WITH ok AS (SELECT DISTINCT target, CAST(finished_at AS DATE) AS day FROM load_history WHERE status = 'ok'),
+first AS (SELECT target, min(day) AS first_day FROM ok GROUP BY target),
+cal AS (
+  SELECT target, first_day, CAST(unnest(generate_series(CAST(first_day AS TIMESTAMP), TIMESTAMP '2024-03-31', INTERVAL 1 DAY)) AS DATE) AS day
+  FROM first
+),
+missing AS (SELECT c.* FROM cal c WHERE NOT EXISTS (SELECT 1 FROM ok o WHERE o.target = c.target AND o.day = c.day))
+SELECT f.target, f.first_day, coalesce(count(m.day), 0) AS gap_days, max(m.day) AS last_gap_day
+FROM first f LEFT JOIN missing m USING (target) GROUP BY f.target, f.first_day
+"""

@@ -20,7 +20,7 @@ from lakeloader.operators.drift import (
     rows_missed_before,
 )
 from lakeloader.operators.versions import current_rows, duplicate_keys, repeated_rows
-from lakeloader.reports.profile import approx_distinct_keys, change_lag_quantiles, top_values
+from lakeloader.reports.profile import approx_distinct_keys, change_lag_quantiles, late_changes, top_values
 from lakeloader.sources.tables import given_table
 
 POS_KEYS = ["txn_id", "line_no"]
@@ -126,6 +126,12 @@ def change_lag_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_lag_quantiles(stage, "store_code")
 
 
+def late_rows_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store: source rows, rows changed more than a day after creation, and the longest delay."""
+    pos, _ = _pos(spark, tables_dir)
+    return late_changes(pos, "store_code")
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each exact job above returns.
 
 POS_COLUMNS = (
@@ -220,3 +226,11 @@ SELECT * EXCLUDE (rn) FROM (
 FREQUENT_SKUS_SQL = """
 SELECT sku, count(*) AS approx_rows FROM pos_lines GROUP BY sku ORDER BY approx_rows DESC, sku ASC LIMIT 20
 """
+
+LATE_ROWS_PER_STORE_SQL = """
+SELECT store_code, count(*) AS n_rows,
+  count(*) FILTER (WHERE updated_at IS NOT NULL AND epoch_us(updated_at - created_at) / 86400e6 > 1) AS n_late,
+  max(epoch_us(updated_at - created_at) / 86400e6) FILTER (WHERE updated_at IS NOT NULL
+    AND epoch_us(updated_at - created_at) / 86400e6 > 1) AS max_delay_days
+FROM pos_lines GROUP BY store_code
+"""

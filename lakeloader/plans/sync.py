@@ -181,3 +181,41 @@ def run_sync_job(
         )
     return result
 
+
+
+DRY_RUN_SCHEMA = (
+    "position int, source string, target string, extract string, write string, cutoff timestamp_ntz, "
+    "row_count bigint, status string"
+)
+
+
+def dry_run(
+    spark: SparkSession,
+    specs: Sequence[TableSpec],
+    read_source: Callable[[TableSpec], DataFrame],
+    run: SyncRun,
+    ledger: DataFrame | None = None,
+) -> DataFrame:
+    """What a run of a job would do per manifest entry, without writing anything.
+
+    Per entry: its extract, write, cutoff and the rows the extract would carry,
+    counted at the source (the cutoff is pushed into the scan). Status is
+    'ready', 'skipped', or 'missing_source' when the source cannot be read.
+    Every entry is reported, since nothing stops at a failure.
+    """
+    ordered = sorted(specs, key=lambda s: (s.position, s.spec_id))
+    begin_time, _ = begin_time_for(ledger, run.job_name, run.override)
+    rows = []
+    for spec in ordered:
+        plan = plan_load(spec, run.environment, run.force_full, run.as_of, begin_time)
+        count, status = None, "skipped"
+        if plan.write != "none":
+            try:
+                source = read_source(spec)
+                if plan.extract != "everything":
+                    source = filter_since(source, spec.cdc_column, plan.cutoff)
+                count, status = source.count(), "ready"
+            except Exception:
+                status = "missing_source"
+        rows.append((spec.position, spec.source, plan.target, plan.extract, plan.write, plan.cutoff, count, status))
+    return spark.createDataFrame(rows, DRY_RUN_SCHEMA)

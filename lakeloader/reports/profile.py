@@ -57,3 +57,20 @@ def change_lag_quantiles(
     return rows.groupBy(group).agg(q.alias("_q")).select(
         group, *[F.col("_q")[i].alias(name) for i, name in enumerate(names)]
     )
+
+
+def late_changes(
+    frame: DataFrame, group: str, created: str = "created_at", changed: str = "updated_at", late_after_days: int = 1
+) -> DataFrame:
+    """Per group: rows, rows changed more than ``late_after_days`` after creation, and the longest delay in days.
+
+    Late rows are the ones a lookback window has to reach back for; a NULL change
+    value is never late.
+    """
+    delay_days = seconds_between(created, changed) / F.lit(86_400.0)
+    late = F.col(changed).isNotNull() & (delay_days > F.lit(float(late_after_days)))
+    return frame.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(late, True)).alias("n_late"),
+        F.max(F.when(late, delay_days)).alias("max_delay_days"),
+    )

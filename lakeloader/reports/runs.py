@@ -179,3 +179,23 @@ def volume_anomalies(loads: DataFrame, threshold: float = 5.0, accuracy: int = 1
         score.alias("score"),
         ((F.abs(score) > threshold) | zero_drop).alias("is_anomaly"),
     )
+
+
+def load_gaps(loads: DataFrame, period_end: datetime | date | str) -> DataFrame:
+    """Per target: days from its first ok load's day to ``period_end``'s day with no ok load.
+
+    One row per (target, day) is generated, so the work grows with targets times
+    days, not with loads.
+    """
+    ok_days = loads.where(F.col("status") == "ok").select("target", F.to_date("finished_at").alias("day")).distinct()
+    first = ok_days.groupBy("target").agg(F.min("day").alias("first_day"))
+    end = F.lit(to_datetime(period_end).date())
+    calendar = first.select("target", "first_day", F.explode(F.sequence("first_day", end)).alias("day"))
+    missing = calendar.join(ok_days, ["target", "day"], "left_anti")
+    gaps = missing.groupBy("target").agg(F.count(F.lit(1)).alias("gap_days"), F.max("day").alias("last_gap_day"))
+    return first.join(gaps, "target", "left").select(
+        "target",
+        "first_day",
+        F.coalesce(F.col("gap_days"), F.lit(0)).cast("bigint").alias("gap_days"),
+        "last_gap_day",
+    )
