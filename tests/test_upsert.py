@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import duckdb
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lakeloader.operators.merge import delete_by_key, insert_all, normalise_keys, upsert_frames
 from lakeloader.sinks.writes import upsert_load
@@ -79,8 +81,6 @@ def test_keys_are_trimmed_and_deduplicated():
 
 
 def test_an_empty_key_is_refused():
-    import pytest
-
     with pytest.raises(ValueError):
         normalise_keys(" , ")
 
@@ -109,3 +109,23 @@ def test_upsert_equals_delete_using_then_insert(spark, target, batch):
     b = spark.createDataFrame(batch, SCHEMA)
     got = sorted((tuple(normalise(v) for v in r) for r in upsert_frames(t, b, "k1,k2").collect()), key=repr)
     assert got == _oracle(target, batch)
+
+
+keyed_row = st.tuples(st.integers(min_value=0, max_value=3), st.integers(min_value=0, max_value=2), st.sampled_from(["a", "b"]))
+
+
+@settings(max_examples=15, deadline=None)
+@given(target=st.lists(row, max_size=8), batch=st.lists(keyed_row, max_size=6))
+def test_replaying_a_non_null_batch_changes_only_the_stamp(spark, target, batch):
+    def stamp(frame, when):
+        return frame.withColumn("ts", F.lit(when).cast("timestamp_ntz"))
+
+    def strip(frame):
+        return sorted((tuple(normalise(v) for v in r) for r in frame.drop("ts").collect()), key=repr)
+
+    t = stamp(spark.createDataFrame(target, SCHEMA), "2024-01-01 00:00:00")
+    b = spark.createDataFrame(batch, SCHEMA)
+    once = upsert_frames(t, stamp(b, "2024-01-02 00:00:00"), "k1,k2")
+    twice = upsert_frames(once, stamp(b, "2024-01-03 00:00:00"), "k1,k2")
+    assert strip(once) == strip(twice)
+    assert twice.where("ts = TIMESTAMP_NTZ'2024-01-02 00:00:00'").count() == 0
