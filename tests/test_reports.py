@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeloader.jobs import operations, quality
 from lakeloader.reports.prediction import failure_risk
-from lakeloader.reports.runs import duration_profile, volume_anomalies
+from lakeloader.reports.runs import duration_profile, exact_quantiles, volume_anomalies
 
 
 def nearest_rank(values, q):
@@ -135,8 +135,6 @@ def test_failure_prediction_beats_chance_on_held_out_runs(spark):
 
 
 def test_exact_quantiles_with_a_hot_group_and_ties(spark):
-    from lakeloader.reports.runs import exact_quantiles
-
     rnd = random.Random(9)
     rows = [("hot", float(rnd.randrange(0, 300))) for _ in range(20000)]
     rows += [("hot", 7.0)] * 5000 + [("small", 3.0), ("small", 1.0), ("one", 5.0)]
