@@ -23,7 +23,8 @@ def _list_batches(root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        local = root[len("file:"):] if root.startswith("file:") and not root.startswith("file://") else root
+        filesystem, base = pafs.FileSystem.from_uri(local) if "://" in local else (pafs.LocalFileSystem(), local)
         for batch in batches:
             rows = []
             for folder in batch["folder"]:
