@@ -39,6 +39,10 @@ HIVE_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # beyond it the join stays a shuffle join that adaptive execution may still convert.
 BROADCAST_KEY_ROWS = 2_000_000
 
+# Fewest data files a target needs before a keyed write looks for the files it touches; below
+# this, rewriting the whole target costs no more than finding them.
+MIN_FILES_FOR_FILE_REWRITE = 8
+
 
 @dataclass(frozen=True)
 class WriteResult:
@@ -195,10 +199,13 @@ def _rewrite_touched_files(
     names are collected: one per data file, not per row). The touched files are
     read in full, their matched rows dropped, and written together with the
     batch; then the touched files are moved aside and the new files moved in.
-    Returns False, doing nothing, when most files are touched, so the caller
-    rewrites the whole target and swaps it in one rename instead.
+    Returns False, doing nothing, when the target has few files or most of them
+    are touched, so the caller rewrites the whole target and swaps it in one
+    rename instead.
     """
     all_files = _data_files(spark, target_path)
+    if len(all_files) < MIN_FILES_FOR_FILE_REWRITE:
+        return False
     batch_keys = staged_batch.select(*keys).where(all_present(keys)).dropDuplicates(keys)
     if small:
         batch_keys = F.broadcast(batch_keys)

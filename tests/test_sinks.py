@@ -134,7 +134,7 @@ def test_writers_keep_a_partitioned_layout(spark, tmp_path):
 
 def test_upsert_rewrites_only_files_holding_batch_keys(spark, tmp_path):
     path = str(tmp_path / "db" / "s" / "files")
-    for i in range(4):
+    for i in range(8):
         rows = [(i * 10 + j, "S", f"v{i}", 1) for j in range(10)]
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(path)
     before = _files(path)
@@ -144,6 +144,6 @@ def test_upsert_rewrites_only_files_holding_batch_keys(spark, tmp_path):
     upsert_load(batch, path, "k")
     after = _files(path)
     kept = set(before) & set(after)
-    assert len(kept) == 3
+    assert len(kept) == 7
     got = sorted((tuple(r) for r in spark.read.parquet(path).collect()), key=repr)
     assert got == want
