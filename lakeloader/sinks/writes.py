@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -209,9 +209,10 @@ def _rewrite_touched_files(
     batch_keys = staged_batch.select(*keys).where(all_present(keys)).dropDuplicates(keys)
     if small:
         batch_keys = F.broadcast(batch_keys)
-    located = target.select(*keys, F.input_file_name().alias("_file"))
-    touched = [r[0] for r in located.join(batch_keys, keys, "left_semi").select("_file").distinct().collect()]
-    if not all_files or len(touched) * 2 > len(all_files):
+    located = target.select(*keys, F.substring_index(F.input_file_name(), "/", -1).alias("_file"))
+    names = {r[0] for r in located.join(batch_keys, keys, "left_semi").select("_file").distinct().collect()}
+    touched = [f for f in all_files if f.rsplit("/", 1)[-1] in names or quote(f.rsplit("/", 1)[-1]) in names]
+    if len(touched) * 2 > len(all_files):
         return False
     if touched:
         old_rows = spark.read.schema(target.schema).parquet(*touched)
