@@ -48,7 +48,7 @@ def scan_changed_since_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows a source query returns for 'changed since 2024-03-10', read as parallel txn_id ranges."""
     sql = "SELECT * FROM pos_lines WHERE updated_at >= TIMESTAMP_NTZ'2024-03-10 00:00:00'"
     source = _source(tables_dir, "pos_lines")
-    split = range_split_for(read_source_table(spark, source), "txn_id", spark.sparkContext.defaultParallelism)
+    split = range_split_for(read_source_table(spark, source), "txn_id", 16)
     return scan_query(spark, source, sql, view_name="pos_lines", split=split)
 
 

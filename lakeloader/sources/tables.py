@@ -31,10 +31,10 @@ class RangeSplit:
 
     def predicates(self) -> list[Column]:
         """One predicate per range; together they select every row exactly once."""
-        n = max(1, min(self.num_partitions, self.upper_bound - self.lower_bound))
-        if n == 1 or self.upper_bound <= self.lower_bound:
+        n = self.partitions()
+        if n == 1:
             return [F.lit(True)]
-        stride = self.upper_bound // n - self.lower_bound // n
+        stride = self.stride()
         col = F.col(self.column)
         bounds = [self.lower_bound + i * stride for i in range(1, n)]
         preds: list[Column] = [(col < F.lit(bounds[0])) | col.isNull()]
@@ -43,6 +43,32 @@ class RangeSplit:
         preds.append(col >= F.lit(bounds[-1]))
         return preds
 
+    def stride(self) -> int:
+        """Width of a range: upper/n - lower/n with integer division toward zero, as the JDBC reader computes it."""
+        n = self.partitions()
+
+        def toward_zero(a: int, b: int) -> int:
+            q = abs(a) // abs(b)
+            return q if (a >= 0) == (b > 0) else -q
+
+        return toward_zero(self.upper_bound, n) - toward_zero(self.lower_bound, n)
+
+    def partitions(self) -> int:
+        """The number of ranges, as the JDBC reader counts them."""
+        if self.upper_bound <= self.lower_bound:
+            return 1
+        return max(1, min(self.num_partitions, self.upper_bound - self.lower_bound))
+
+    def range_index(self) -> Column:
+        """The 0-based range of each row, matching :meth:`predicates`."""
+        n = self.partitions()
+        if n == 1:
+            return F.lit(0)
+        stride = self.stride()
+        col = F.col(self.column)
+        raw = F.floor((col - F.lit(self.lower_bound)) / F.lit(stride)).cast("int")
+        return F.when(col.isNull(), 0).otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(n - 1)))
+
     def jdbc_options(self) -> dict[str, str]:
         return {
             "partitionColumn": self.column,
@@ -105,8 +131,8 @@ def scan_query(
     For JDBC the query runs in the database as a derived table, split into
     parallel ranges when ``split`` is given. For files and catalog tables the
     source is exposed as a view named ``view_name`` and Spark evaluates the
-    query, with its filter pushed into the scan; a ``split`` then reads the
-    result as one scan per range (see :func:`extract_in_ranges`).
+    query, with its filter pushed into the scan; a ``split`` then lays the
+    result out by range (see :func:`extract_in_ranges`).
     """
     if source.kind == "jdbc":
         reader = spark.read.format("jdbc").options(**source.options).option("dbtable", f"({sql}) extract_q")
@@ -120,16 +146,18 @@ def scan_query(
 
 
 def extract_in_ranges(frame: DataFrame, split: RangeSplit) -> DataFrame:
-    """Read a frame as the union of its ranges, each range a separate parallel scan.
-
-    Each branch carries its range predicate into the scan, so a Parquet source
-    skips row groups outside the range. Every row is in exactly one range.
+    """Read a frame once and lay it out in the split's ranges, one range per partition.
+
+    Each row's range comes from the same stride rule as the JDBC reader's
+    (rows below the lower bound or with a NULL value fall in the first range,
+    rows above the upper bound in the last), computed arithmetically, and the
+    rows are range-partitioned on it. Only the frame itself moves: the source
+    is scanned once, with its filters pushed down, however many ranges there
+    are. Every row is in exactly one range.
     """
-    branches = [frame.where(p) for p in split.predicates()]
-    result = branches[0]
-    for branch in branches[1:]:
-        result = result.unionAll(branch)
-    return result
+    return frame.withColumn("_range", split.range_index()).repartitionByRange(
+        split.partitions(), "_range"
+    ).drop("_range")
 
 
 def range_split_for(frame: DataFrame, column: str, num_partitions: int) -> RangeSplit:

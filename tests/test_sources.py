@@ -21,7 +21,10 @@ def test_ranges_cover_every_row_exactly_once(numbers, parts):
     split = RangeSplit("txn_id", 0, 1000, parts)
     hits = reduce(lambda a, b: a + b, [F.when(p, 1).otherwise(0) for p in split.predicates()])
     assert numbers.where(hits != 1).count() == 0
-    assert extract_in_ranges(numbers, split).count() == numbers.count()
+    index = reduce(lambda a, b: a.when(b[1], b[0]), enumerate(split.predicates()), F)
+    assert numbers.where(index != split.range_index()).count() == 0
+    laid_out = extract_in_ranges(numbers, split)
+    assert sorted(map(repr, laid_out.collect())) == sorted(map(repr, numbers.collect()))
 
 
 def test_range_count_follows_the_bounds():
@@ -55,3 +58,8 @@ def test_source_query_on_files_in_ranges(spark, tmp_path, numbers):
     ranged = scan_query(spark, Source.files(path), sql, view_name="nums", split=RangeSplit("txn_id", 0, 1200, 6))
     assert sorted(map(repr, plain.collect())) == sorted(map(repr, ranged.collect()))
     assert plain.where("txn_id IS NULL").count() == 2
+
+
+def test_stride_matches_integer_division_toward_zero():
+    assert RangeSplit("x", -50, 1197, 8).stride() == 149 - (-6)
+    assert RangeSplit("x", 100_000_000, 100_500_000, 16).stride() == 31_250
