@@ -21,6 +21,8 @@ from lakeloader.functions.keys import all_present
 from lakeloader.operators.merge import align_batch_schema, delete_by_key, normalise_keys
 from lakeloader.sinks.lake import (
     delete_own,
+    hadoop_fs,
+    hadoop_path,
     list_dir_names,
     new_run_id,
     path_exists,
@@ -179,6 +181,53 @@ def upsert_load(
     return WriteResult(target_path, count, "upsert", False)
 
 
+@dataclass(frozen=True)
+class StagedFiles:
+    """A batch written under a staging folder, ready to be moved into its target file by file."""
+
+    folder: str
+    files: tuple[str, ...]
+    row_count: int
+
+
+def stage_for_append(batch: DataFrame, target_path: str, run_id: str | None = None) -> StagedFiles:
+    """Write a batch, aligned to the target and in its layout, to a run-unique staging folder.
+
+    ``files`` are the staged data files relative to the staging folder (with any
+    ``column=value`` folders), so :func:`publish_staged` can move them into the
+    same places under the target.
+    """
+    spark = batch.sparkSession
+    run_id = run_id or new_run_id()
+    aligned, existed = _aligned_to_existing(spark, batch, target_path)
+    layout = partition_columns(spark, target_path) if existed else []
+    staged = staging_path(target_path, run_id, "append")
+    count = write_counted(aligned, staged, partition_by=layout)
+    fs = hadoop_fs(spark, staged)
+    listing = fs.listFiles(hadoop_path(spark, staged), True)
+    root = hadoop_path(spark, staged).toUri().getPath().rstrip("/")
+    files = []
+    while listing.hasNext():
+        path = listing.next().getPath()
+        relative = path.toUri().getPath()[len(root) + 1:]
+        name = relative.rsplit("/", 1)[-1]
+        if name.endswith(".parquet") and not name.startswith(("_", ".")):
+            files.append(relative)
+    return StagedFiles(staged, tuple(sorted(files)), count)
+
+
+def publish_staged(spark: SparkSession, staged: StagedFiles, target_path: str) -> None:
+    """Move staged files into the target; files already moved are skipped, so a retry completes the move."""
+    fs = hadoop_fs(spark, target_path)
+    moves = []
+    for relative in staged.files:
+        source = f"{staged.folder}/{relative}"
+        if fs.exists(hadoop_path(spark, source)):
+            moves.append((source, f"{target_path.rstrip('/')}/{relative}"))
+    fs.mkdirs(hadoop_path(spark, target_path))
+    rename_many(spark, moves)
+
+
 def _data_files(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{n}" for n in list_dir_names(spark, folder) if n.endswith(".parquet") and not n.startswith(("_", "."))]
 

@@ -4,10 +4,17 @@ Files landed in a folder are read with ``readStream`` and the source's declared
 schema; the stream's checkpoint records which files each micro-batch took, so a
 restarted query reads only files it has not applied. Each micro-batch is
 stamped with one load time and appended or upserted through the same writers
-as batch loads (``foreachBatch``). After a micro-batch is applied, a commit
-record with its row count and load time is written beside the target; a
-micro-batch replayed after a restart finds its record and is not applied again.
-The records double as the stream's load audit.
+as batch loads (``foreachBatch``), and a commit record with its row count and
+load time is written beside the target; a micro-batch replayed after a restart
+finds its record and is not applied again. The records double as the stream's
+load audit.
+
+Keyless micro-batches are exactly once: the batch is staged first, the record
+(naming the staged files) is written next, and only then are the files moved
+into the target; a replay that finds the record finishes any moves left
+undone. Keyed micro-batches are upserted and then recorded; a replay between
+the two re-applies the upsert, which changes nothing for keys without NULL
+parts.
 """
 
 from __future__ import annotations
@@ -21,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeloader.operators.extract import LOAD_TIMESTAMP, add_load_timestamp
-from lakeloader.sinks.lake import hadoop_fs, hadoop_path, new_run_id, path_exists
-from lakeloader.sinks.writes import append_load, upsert_load
+from lakeloader.sinks.lake import delete_own, hadoop_fs, hadoop_path, new_run_id, path_exists
+from lakeloader.sinks.writes import StagedFiles, publish_staged, stage_for_append, upsert_load
 
 COMMITS_DIR = "_stream_commits"
 
@@ -32,12 +39,12 @@ def _commits_dir(target_path: str) -> str:
     return f"{parent}/{COMMITS_DIR}/{name}"
 
 
-def _commit_path(target_path: str, checkpoint_path: str, epoch: int) -> str:
+def commit_record_path(target_path: str, checkpoint_path: str, epoch: int) -> str:
     stream_id = hashlib.sha1(checkpoint_path.encode("utf-8")).hexdigest()[:12]
     return f"{_commits_dir(target_path)}/{stream_id}/{epoch:012d}.json"
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_record(spark: SparkSession, path: str, text: str) -> None:
     fs = hadoop_fs(spark, path)
     p = hadoop_path(spark, path)
     fs.mkdirs(p.getParent())
@@ -80,17 +87,26 @@ def stream_load(
     stream = reader.load(landing_path)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        commit = _commit_path(target_path, checkpoint_path, epoch)
+        commit = commit_record_path(target_path, checkpoint_path, epoch)
         if path_exists(spark, commit):
+            record = json.loads("\n".join(r[0] for r in spark.read.text(commit).collect()))
+            if record.get("staged"):
+                staged = StagedFiles(record["staged"], tuple(record["files"]), record["rows"])
+                publish_staged(spark, staged, target_path)
             return
         load_time = load_clock()
         stamped = add_load_timestamp(batch, load_time)
+        record = {"epoch": epoch, "load_time": load_time.isoformat(sep=" ")}
         if primary_key is None:
-            written = append_load(stamped, target_path)
+            staged = stage_for_append(stamped, target_path)
+            record.update(rows=staged.row_count, staged=staged.folder, files=list(staged.files))
+            write_record(spark, commit, json.dumps(record))
+            publish_staged(spark, staged, target_path)
+            delete_own(spark, staged.folder)
         else:
             written = upsert_load(stamped, target_path, primary_key)
-        record = {"epoch": epoch, "rows": written.row_count, "load_time": load_time.isoformat(sep=" ")}
-        _write_text(spark, commit, json.dumps(record))
+            record.update(rows=written.row_count)
+            write_record(spark, commit, json.dumps(record))
 
     query = (
         stream.writeStream.foreachBatch(apply)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from lakeloader.operators.merge import upsert_frames
 from lakeloader.streaming.arrivals import arrival_status, track_arrivals
-from lakeloader.streaming.loads import stream_audit, stream_load
+from lakeloader.sinks.writes import publish_staged, stage_for_append
+from lakeloader.streaming.loads import commit_record_path, write_record, stream_audit, stream_load
 
 SCHEMA = "k int, v string, changed timestamp_ntz"
 
@@ -86,3 +88,24 @@ def test_arrivals_complete_when_every_expected_path_is_seen(spark, tmp_path):
     track_arrivals(spark, landing, expectations, result, checkpoint)
     status = {r["feed"]: tuple(r)[1:] for r in arrival_status(spark, expectations, result).collect()}
     assert status == {"f1": (2, 2, datetime(2024, 3, 5)), "f2": (1, 0, None)}
+
+
+def test_a_replayed_micro_batch_finishes_its_moves_and_adds_nothing_twice(spark, tmp_path):
+    target = str(tmp_path / "lake" / "db" / "s" / "t")
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    rows = [(1, "a", datetime(2024, 3, 1)), (2, "b", datetime(2024, 3, 1))]
+    land(spark, rows, landing)
+    # A first attempt of micro-batch 0 staged its rows and wrote its record, then stopped before moving the files.
+    stamped = spark.read.schema(SCHEMA).parquet(landing).withColumn(
+        "_LOAD_TIMESTAMP", F.lit("2024-03-20 02:16:00").cast("timestamp_ntz")
+    )
+    staged = stage_for_append(stamped, target)
+    record = {"epoch": 0, "rows": staged.row_count, "load_time": "2024-03-20 02:16:00",
+              "staged": staged.folder, "files": list(staged.files)}
+    write_record(spark, commit_record_path(target, checkpoint, 0), json.dumps(record))
+    stream_load(spark, landing, SCHEMA, target, checkpoint, load_clock=Clock())
+    assert spark.read.parquet(target).count() == 2
+    publish_staged(spark, staged, target)
+    assert spark.read.parquet(target).count() == 2
+    stream_load(spark, landing, SCHEMA, target, checkpoint, load_clock=Clock())
+    assert spark.read.parquet(target).count() == 2
