@@ -138,6 +138,49 @@ def append_load(batch: DataFrame, target_path: str, run_id: str | None = None) -
     return WriteResult(target_path, count, "append", False)
 
 
+@dataclass(frozen=True)
+class PendingWrite:
+    """A keyed write whose new content is complete on disk, waiting to be put in place.
+
+    ``moves`` are renames, applied in order; each destination is free when the
+    moves before it have run, so :func:`finish_write` can be repeated after an
+    interruption and completes exactly the moves still missing. ``cleanup``
+    holds the staging folders this write made.
+    """
+
+    path: str
+    row_count: int
+    moves: tuple[tuple[str, str], ...]
+    cleanup: tuple[str, ...]
+    created: bool
+
+
+def finish_write(spark: SparkSession, pending: PendingWrite, undo_on_failure: bool = True) -> WriteResult:
+    """Run the pending renames that have not run yet, then drop this write's staging folders.
+
+    A move whose destination exists has already run. If a rename fails and
+    ``undo_on_failure`` is set, the moves done by this call are reversed, so the
+    target keeps its old content.
+    """
+    fs = hadoop_fs(spark, pending.path)
+    done: list[tuple[str, str]] = []
+    try:
+        for source, destination in pending.moves:
+            if fs.exists(hadoop_path(spark, destination)):
+                continue
+            if not fs.exists(hadoop_path(spark, source)):
+                raise FileNotFoundError(f"neither {source} nor {destination} exists")
+            rename_many(spark, [(source, destination)])
+            done.append((source, destination))
+    except Exception:
+        if undo_on_failure:
+            rename_many(spark, [(dst, src) for src, dst in reversed(done)])
+        raise
+    for folder in pending.cleanup:
+        delete_own(spark, folder)
+    return WriteResult(pending.path, pending.row_count, "upsert", pending.created)
+
+
 def upsert_load(
     batch: DataFrame,
     target_path: str,
@@ -147,55 +190,64 @@ def upsert_load(
     """Replace target rows by key with the batch, as one unit.
 
     Steps: stage the batch under a run-unique name (the observed count is the
-    extracted row count); write target-minus-matched-keys plus the staged batch
-    to a new directory; swap it in; drop the staging copies. An absent target is
-    created from the staged batch. A target stored in partitions by one column
-    is upserted with :func:`partitioned_upsert`, which rewrites only the
-    partitions the batch touches.
+    extracted row count); write the new content to a new folder (target minus
+    matched keys, plus the staged batch); put it in place by renames; drop the
+    staging copies. An absent target is created from the staged batch. A
+    failure before the renames leaves the target as it was.
+    """
+    pending = prepare_upsert(batch, target_path, primary_key, run_id)
+    return finish_write(batch.sparkSession, pending)
+
+
+def prepare_upsert(
+    batch: DataFrame,
+    target_path: str,
+    primary_key: str | Sequence[str],
+    run_id: str | None = None,
+) -> PendingWrite:
+    """Everything of an upsert except putting the new content in place.
+
+    A target stored in partitions by one column gets only its touched
+    partitions rewritten; an unpartitioned target with many files gets only
+    the files holding batch keys rewritten; otherwise the whole target is
+    rewritten and swapped.
     """
     spark = batch.sparkSession
     run_id = run_id or new_run_id()
     keys = normalise_keys(primary_key)
     layout = partition_columns(spark, target_path) if path_exists(spark, target_path) else []
     if len(layout) == 1:
-        return partitioned_upsert(batch, target_path, keys, layout[0], run_id)
+        return _prepare_partitioned(batch, target_path, keys, layout[0], run_id)
     aligned, existed = _aligned_to_existing(spark, batch, target_path)
     staged = staging_path(target_path, run_id, "batch")
     fresh = staging_path(target_path, run_id, "new")
     try:
         count = write_counted(aligned, staged)
         if not existed:
-            rename(spark, staged, target_path)
-            return WriteResult(target_path, count, "upsert", True)
+            return PendingWrite(target_path, count, ((staged, target_path),), (), True)
         staged_batch = spark.read.parquet(staged)
         target = read_target(spark, target_path)
         small = count <= BROADCAST_KEY_ROWS
-        if not layout and _rewrite_touched_files(spark, target, staged_batch, keys, small, target_path, fresh, run_id):
-            return WriteResult(target_path, count, "upsert", False)
+        if not layout:
+            moves = _rewrite_touched_files(spark, target, staged_batch, keys, small, target_path, fresh, run_id)
+            if moves is not None:
+                return PendingWrite(target_path, count, moves, (staged, fresh), False)
         content = delete_by_key(target, staged_batch, keys, broadcast_keys=small).unionByName(staged_batch)
         write_counted(content, fresh, partition_by=layout)
-        swap_in(spark, fresh, target_path, run_id)
-    finally:
+    except Exception:
         delete_own(spark, staged)
         delete_own(spark, fresh)
-    return WriteResult(target_path, count, "upsert", False)
-
-
-@dataclass(frozen=True)
-class StagedFiles:
-    """A batch written under a staging folder, ready to be moved into its target file by file."""
-
-    folder: str
-    files: tuple[str, ...]
-    row_count: int
+        raise
+    moves = ((target_path, replaced_path(target_path, run_id)), (fresh, target_path))
+    return PendingWrite(target_path, count, moves, (staged,), False)
 
 
-def stage_for_append(batch: DataFrame, target_path: str, run_id: str | None = None) -> StagedFiles:
-    """Write a batch, aligned to the target and in its layout, to a run-unique staging folder.
+def prepare_append(batch: DataFrame, target_path: str, run_id: str | None = None) -> PendingWrite:
+    """Stage a batch, aligned to the target and in its layout, as files to be moved into the target.
 
-    ``files`` are the staged data files relative to the staging folder (with any
-    ``column=value`` folders), so :func:`publish_staged` can move them into the
-    same places under the target.
+    The moves keep any ``column=value`` folders, so a partitioned target stays
+    partitioned. Used where an append must be completed after an interruption
+    rather than written again.
     """
     spark = batch.sparkSession
     run_id = run_id or new_run_id()
@@ -206,26 +258,13 @@ def stage_for_append(batch: DataFrame, target_path: str, run_id: str | None = No
     fs = hadoop_fs(spark, staged)
     listing = fs.listFiles(hadoop_path(spark, staged), True)
     root = hadoop_path(spark, staged).toUri().getPath().rstrip("/")
-    files = []
+    moves = []
     while listing.hasNext():
-        path = listing.next().getPath()
-        relative = path.toUri().getPath()[len(root) + 1:]
+        relative = listing.next().getPath().toUri().getPath()[len(root) + 1:]
         name = relative.rsplit("/", 1)[-1]
         if name.endswith(".parquet") and not name.startswith(("_", ".")):
-            files.append(relative)
-    return StagedFiles(staged, tuple(sorted(files)), count)
-
-
-def publish_staged(spark: SparkSession, staged: StagedFiles, target_path: str) -> None:
-    """Move staged files into the target; files already moved are skipped, so a retry completes the move."""
-    fs = hadoop_fs(spark, target_path)
-    moves = []
-    for relative in staged.files:
-        source = f"{staged.folder}/{relative}"
-        if fs.exists(hadoop_path(spark, source)):
-            moves.append((source, f"{target_path.rstrip('/')}/{relative}"))
-    fs.mkdirs(hadoop_path(spark, target_path))
-    rename_many(spark, moves)
+            moves.append((f"{staged}/{relative}", f"{target_path.rstrip('/')}/{relative}"))
+    return PendingWrite(target_path, count, tuple(sorted(moves)), (staged,), not existed)
 
 
 def _data_files(spark: SparkSession, folder: str) -> list[str]:
@@ -241,20 +280,19 @@ def _rewrite_touched_files(
     target_path: str,
     fresh: str,
     run_id: str,
-) -> bool:
+) -> tuple[tuple[str, str], ...] | None:
     """Copy-on-write by file: rewrite only the target files that hold a key of the batch.
 
     Only the key columns of the target are scanned to find those files (their
     names are collected: one per data file, not per row). The touched files are
     read in full, their matched rows dropped, and written together with the
-    batch; then the touched files are moved aside and the new files moved in.
-    Returns False, doing nothing, when the target has few files or most of them
-    are touched, so the caller rewrites the whole target and swaps it in one
-    rename instead.
+    batch; the returned moves put the touched files aside and the new files in.
+    Returns None, having written nothing, when the target has few files or most
+    of them are touched, so the caller rewrites the whole target instead.
     """
     all_files = _data_files(spark, target_path)
     if len(all_files) < MIN_FILES_FOR_FILE_REWRITE:
-        return False
+        return None
     batch_keys = staged_batch.select(*keys).where(all_present(keys)).dropDuplicates(keys)
     if small:
         batch_keys = F.broadcast(batch_keys)
@@ -262,7 +300,7 @@ def _rewrite_touched_files(
     names = {r[0] for r in located.join(batch_keys, keys, "left_semi").select("_file").distinct().collect()}
     touched = [f for f in all_files if f.rsplit("/", 1)[-1] in names or quote(f.rsplit("/", 1)[-1]) in names]
     if len(touched) * 2 > len(all_files):
-        return False
+        return None
     if touched:
         old_rows = spark.read.schema(target.schema).parquet(*touched)
         content = delete_by_key(old_rows, staged_batch, keys, broadcast_keys=small).unionByName(staged_batch)
@@ -272,15 +310,7 @@ def _rewrite_touched_files(
     backup = replaced_path(target_path, run_id)
     moves_out = [(f, f"{backup}/{f.rsplit('/', 1)[-1]}") for f in touched]
     moves_in = [(f, f"{target_path}/{f.rsplit('/', 1)[-1]}") for f in _data_files(spark, fresh)]
-    done: list[tuple[str, str]] = []
-    try:
-        for move in moves_out + moves_in:
-            rename_many(spark, [move])
-            done.append(move)
-    except Exception:
-        rename_many(spark, [(dst, src) for src, dst in reversed(done)])
-        raise
-    return True
+    return tuple(moves_out + moves_in)
 
 
 def _partition_dirs(spark: SparkSession, path: str, column: str) -> dict[str | None, str]:
@@ -309,15 +339,17 @@ def partitioned_upsert(
     are. The affected partition values are collected to the driver: their number
     is bounded by the partitions of the table, not by its rows.
     """
-    spark = batch.sparkSession
-    run_id = run_id or new_run_id()
     keys = normalise_keys(primary_key)
+    pending = _prepare_partitioned(batch, target_path, keys, partition_column, run_id or new_run_id())
+    return finish_write(batch.sparkSession, pending)
+
+
+def _prepare_partitioned(
+    batch: DataFrame, target_path: str, keys: list[str], partition_column: str, run_id: str
+) -> PendingWrite:
+    spark = batch.sparkSession
     existed = path_exists(spark, target_path)
-    if existed:
-        target_schema = read_target(spark, target_path).schema
-        aligned = align_batch_schema(batch, target_schema)
-    else:
-        aligned = batch
+    aligned = align_batch_schema(batch, read_target(spark, target_path).schema) if existed else batch
     staged = staging_path(target_path, run_id, "batch")
     fresh = staging_path(target_path, run_id, "new")
     try:
@@ -325,8 +357,7 @@ def partitioned_upsert(
         staged_batch = spark.read.parquet(staged)
         if not existed:
             write_counted(staged_batch.hint("rebalance", partition_column), fresh, partition_by=[partition_column])
-            rename(spark, fresh, target_path)
-            return WriteResult(target_path, count, "upsert", True)
+            return PendingWrite(target_path, count, ((fresh, target_path),), (staged,), True)
         target = spark.read.schema(aligned.schema).parquet(target_path)
         small = count <= BROADCAST_KEY_ROWS
         batch_keys = staged_batch.select(*keys).dropDuplicates(keys)
@@ -343,13 +374,14 @@ def partitioned_upsert(
         content = delete_by_key(old_rows, staged_batch, keys, broadcast_keys=small).unionByName(staged_batch)
         rebalanced = content.select(*aligned.columns).hint("rebalance", partition_column)
         write_counted(rebalanced, fresh, partition_by=[partition_column])
-        before = _partition_dirs(spark, target_path, partition_column)
-        after = _partition_dirs(spark, fresh, partition_column)
-        backup = replaced_path(target_path, run_id)
-        keys_affected = [None if value is None else str(value) for value in affected]
-        rename_many(spark, [(f"{target_path}/{before[k]}", f"{backup}/{before[k]}") for k in keys_affected if k in before])
-        rename_many(spark, [(f"{fresh}/{after[k]}", f"{target_path}/{after[k]}") for k in keys_affected if k in after])
-    finally:
+    except Exception:
         delete_own(spark, staged)
         delete_own(spark, fresh)
-    return WriteResult(target_path, count, "upsert", False)
+        raise
+    before = _partition_dirs(spark, target_path, partition_column)
+    after = _partition_dirs(spark, fresh, partition_column)
+    backup = replaced_path(target_path, run_id)
+    touched = [None if value is None else str(value) for value in affected]
+    moves_out = [(f"{target_path}/{before[k]}", f"{backup}/{before[k]}") for k in touched if k in before]
+    moves_in = [(f"{fresh}/{after[k]}", f"{target_path}/{after[k]}") for k in touched if k in after]
+    return PendingWrite(target_path, count, tuple(moves_out + moves_in), (staged, fresh), False)

@@ -9,12 +9,11 @@ load time is written beside the target; a micro-batch replayed after a restart
 finds its record and is not applied again. The records double as the stream's
 load audit.
 
-Keyless micro-batches are exactly once: the batch is staged first, the record
-(naming the staged files) is written next, and only then are the files moved
-into the target; a replay that finds the record finishes any moves left
-undone. Keyed micro-batches are upserted and then recorded; a replay between
-the two re-applies the upsert, which changes nothing for keys without NULL
-parts.
+Micro-batches are exactly once. A micro-batch's new content is completed
+first (staged files for an append; the rewritten content for an upsert),
+then its record is written with the renames that put the content in place,
+and only then are the renames run. A replay that finds the record runs the
+renames still missing and writes nothing again.
 """
 
 from __future__ import annotations
@@ -28,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeloader.operators.extract import LOAD_TIMESTAMP, add_load_timestamp
-from lakeloader.sinks.lake import delete_own, hadoop_fs, hadoop_path, new_run_id, path_exists
-from lakeloader.sinks.writes import StagedFiles, publish_staged, stage_for_append, upsert_load
+from lakeloader.sinks.lake import hadoop_fs, hadoop_path, new_run_id, path_exists
+from lakeloader.sinks.writes import PendingWrite, finish_write, prepare_append, prepare_upsert
 
 COMMITS_DIR = "_stream_commits"
 
@@ -90,23 +89,23 @@ def stream_load(
         commit = commit_record_path(target_path, checkpoint_path, epoch)
         if path_exists(spark, commit):
             record = json.loads("\n".join(r[0] for r in spark.read.text(commit).collect()))
-            if record.get("staged"):
-                staged = StagedFiles(record["staged"], tuple(record["files"]), record["rows"])
-                publish_staged(spark, staged, target_path)
+            moves = tuple((source, destination) for source, destination in record.get("moves", []))
+            finish_write(spark, PendingWrite(target_path, record["rows"], moves, (), False), undo_on_failure=False)
             return
         load_time = load_clock()
         stamped = add_load_timestamp(batch, load_time)
-        record = {"epoch": epoch, "load_time": load_time.isoformat(sep=" ")}
         if primary_key is None:
-            staged = stage_for_append(stamped, target_path)
-            record.update(rows=staged.row_count, staged=staged.folder, files=list(staged.files))
-            write_record(spark, commit, json.dumps(record))
-            publish_staged(spark, staged, target_path)
-            delete_own(spark, staged.folder)
+            pending = prepare_append(stamped, target_path)
         else:
-            written = upsert_load(stamped, target_path, primary_key)
-            record.update(rows=written.row_count)
-            write_record(spark, commit, json.dumps(record))
+            pending = prepare_upsert(stamped, target_path, primary_key)
+        record = {
+            "epoch": epoch,
+            "rows": pending.row_count,
+            "load_time": load_time.isoformat(sep=" "),
+            "moves": [list(move) for move in pending.moves],
+        }
+        write_record(spark, commit, json.dumps(record))
+        finish_write(spark, pending, undo_on_failure=False)
 
     query = (
         stream.writeStream.foreachBatch(apply)

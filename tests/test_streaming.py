@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeloader.operators.merge import upsert_frames
 from lakeloader.streaming.arrivals import arrival_status, track_arrivals
-from lakeloader.sinks.writes import publish_staged, stage_for_append
+from lakeloader.sinks.writes import PendingWrite, finish_write, prepare_append, prepare_upsert
 from lakeloader.streaming.loads import commit_record_path, write_record, stream_audit, stream_load
 
 SCHEMA = "k int, v string, changed timestamp_ntz"
@@ -99,13 +99,29 @@ def test_a_replayed_micro_batch_finishes_its_moves_and_adds_nothing_twice(spark,
     stamped = spark.read.schema(SCHEMA).parquet(landing).withColumn(
         "_LOAD_TIMESTAMP", F.lit("2024-03-20 02:16:00").cast("timestamp_ntz")
     )
-    staged = stage_for_append(stamped, target)
-    record = {"epoch": 0, "rows": staged.row_count, "load_time": "2024-03-20 02:16:00",
-              "staged": staged.folder, "files": list(staged.files)}
+    pending = prepare_append(stamped, target)
+    record = {"epoch": 0, "rows": pending.row_count, "load_time": "2024-03-20 02:16:00",
+              "moves": [list(m) for m in pending.moves]}
     write_record(spark, commit_record_path(target, checkpoint, 0), json.dumps(record))
     stream_load(spark, landing, SCHEMA, target, checkpoint, load_clock=Clock())
     assert spark.read.parquet(target).count() == 2
-    publish_staged(spark, staged, target)
+    finish_write(spark, pending)
     assert spark.read.parquet(target).count() == 2
     stream_load(spark, landing, SCHEMA, target, checkpoint, load_clock=Clock())
     assert spark.read.parquet(target).count() == 2
+
+
+def test_an_interrupted_upsert_is_finished_not_repeated(spark, tmp_path):
+    target = str(tmp_path / "lake" / "db" / "s" / "u")
+    base = spark.createDataFrame([(1, "old", datetime(2024, 1, 1)), (None, "oldn", datetime(2024, 1, 1))], SCHEMA)
+    base.withColumn("_LOAD_TIMESTAMP", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")).write.parquet(target)
+    batch = spark.createDataFrame([(1, "new", datetime(2024, 3, 1)), (None, "n1", datetime(2024, 3, 1))], SCHEMA)
+    stamped = batch.withColumn("_LOAD_TIMESTAMP", F.lit("2024-03-20 02:16:00").cast("timestamp_ntz"))
+    pending = prepare_upsert(stamped, target, "k")
+    first, rest = pending.moves[:1], pending.moves[1:]
+    finish_write(spark, PendingWrite(pending.path, pending.row_count, first, (), False))
+    finish_write(spark, pending)
+    finish_write(spark, pending)
+    got = sorted(((r["k"], r["v"]) for r in spark.read.parquet(target).collect()), key=repr)
+    assert got == sorted([(1, "new"), (None, "oldn"), (None, "n1")], key=repr)
+    assert rest
