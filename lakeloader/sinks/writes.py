@@ -155,22 +155,29 @@ class PendingWrite:
     created: bool
 
 
-def finish_write(spark: SparkSession, pending: PendingWrite, undo_on_failure: bool = True) -> WriteResult:
-    """Run the pending renames that have not run yet, then drop this write's staging folders.
-
-    A move whose destination exists has already run. If a rename fails and
-    ``undo_on_failure`` is set, the moves done by this call are reversed, so the
-    target keeps its old content.
+def finish_write(spark: SparkSession, pending: PendingWrite, undo_on_failure: bool = True, resume: bool = False) -> WriteResult:
+    """Run the pending renames, then drop this write's staging folders.
+
+    With ``resume``, the renames are checked one by one and a rename whose
+    destination exists is taken as done, which completes a write that was
+    interrupted. Otherwise the renames run straight through one filesystem
+    handle; if one fails and ``undo_on_failure`` is set, those done are
+    reversed, so the target keeps its old content.
     """
     fs = hadoop_fs(spark, pending.path)
+    made: set[str] = set()
     done: list[tuple[str, str]] = []
     try:
         for source, destination in pending.moves:
-            if fs.exists(hadoop_path(spark, destination)):
+            dst = hadoop_path(spark, destination)
+            if resume and fs.exists(dst):
                 continue
-            if not fs.exists(hadoop_path(spark, source)):
-                raise FileNotFoundError(f"neither {source} nor {destination} exists")
-            rename_many(spark, [(source, destination)])
+            parent = dst.getParent()
+            if parent.toString() not in made:
+                fs.mkdirs(parent)
+                made.add(parent.toString())
+            if not fs.rename(hadoop_path(spark, source), dst):
+                raise OSError(f"rename failed: {source} -> {destination}")
             done.append((source, destination))
     except Exception:
         if undo_on_failure:

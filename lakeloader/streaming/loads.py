@@ -90,7 +90,7 @@ def stream_load(
         if path_exists(spark, commit):
             record = json.loads("\n".join(r[0] for r in spark.read.text(commit).collect()))
             moves = tuple((source, destination) for source, destination in record.get("moves", []))
-            finish_write(spark, PendingWrite(target_path, record["rows"], moves, (), False), undo_on_failure=False)
+            finish_write(spark, PendingWrite(target_path, record["rows"], moves, (), False), undo_on_failure=False, resume=True)
             return
         load_time = load_clock()
         stamped = add_load_timestamp(batch, load_time)

@@ -105,7 +105,7 @@ def test_a_replayed_micro_batch_finishes_its_moves_and_adds_nothing_twice(spark,
     write_record(spark, commit_record_path(target, checkpoint, 0), json.dumps(record))
     stream_load(spark, landing, SCHEMA, target, checkpoint, load_clock=Clock())
     assert spark.read.parquet(target).count() == 2
-    finish_write(spark, pending)
+    finish_write(spark, pending, resume=True)
     assert spark.read.parquet(target).count() == 2
     stream_load(spark, landing, SCHEMA, target, checkpoint, load_clock=Clock())
     assert spark.read.parquet(target).count() == 2
@@ -120,8 +120,8 @@ def test_an_interrupted_upsert_is_finished_not_repeated(spark, tmp_path):
     pending = prepare_upsert(stamped, target, "k")
     first, rest = pending.moves[:1], pending.moves[1:]
     finish_write(spark, PendingWrite(pending.path, pending.row_count, first, (), False))
-    finish_write(spark, pending)
-    finish_write(spark, pending)
+    finish_write(spark, pending, resume=True)
+    finish_write(spark, pending, resume=True)
     got = sorted(((r["k"], r["v"]) for r in spark.read.parquet(target).collect()), key=repr)
     assert got == sorted([(1, "new"), (None, "oldn"), (None, "n1")], key=repr)
     assert rest
