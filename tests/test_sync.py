@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from lakeloader.plans.specs import InvalidSpecs, TableSpec, check_runnable, plan_load, spec_problem
-from lakeloader.plans.sync import SyncRun, run_sync_job
+from lakeloader.plans.sync import SyncRun, dry_run, run_sync_job
 from lakeloader.sinks.lake import Lake
 
 SOURCE = "id int, changed_at timestamp_ntz, v string"
@@ -130,3 +130,21 @@ def test_invalid_specs_fail_before_any_write(spark, tmp_path, sources):
     with pytest.raises(InvalidSpecs):
         run_sync_job(spark, manifest, sources, lake, run(), ledger_path=lake.ledger_path())
     assert not (tmp_path / "lake").exists()
+
+
+def test_dry_run_reports_every_entry_and_writes_nothing(spark, tmp_path, sources):
+    manifest = [
+        spec(1, "full", target="a"),
+        spec(2, "append", lookback=2, target="b"),
+        spec(3, "append", key="id", source="missing", target="c"),
+        spec(4, "other", target="d"),
+    ]
+    got = [tuple(r) for r in dry_run(spark, manifest, sources, run()).orderBy("position").collect()]
+    assert [(g[0], g[3], g[4], g[6], g[7]) for g in got] == [
+        (1, "everything", "truncate", 5, "ready"),
+        (2, "lookback", "append", 3, "ready"),
+        (3, "since", "upsert", None, "missing_source"),
+        (4, "none", "none", None, "skipped"),
+    ]
+    assert got[1][5] == datetime(2024, 3, 18) and got[2][5] == datetime(2024, 1, 1)
+    assert not any(tmp_path.iterdir())
