@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from lakeloader.operators.extract import add_load_timestamp, filter_lookback
-from lakeloader.operators.merge import upsert_frames
+from lakeloader.operators.merge import delete_by_key, upsert_frames
 
 
 def plan_text(frame) -> str:
@@ -36,3 +36,15 @@ def test_upsert_reduces_batch_keys_before_the_join(spark, tmp_path):
     assert "LeftAnti" in plan
     assert "HashAggregate(keys=[k" in plan
     assert "ReadSchema: struct<k:int>" in plan
+
+
+def test_small_batch_keys_are_broadcast_and_the_target_is_not_shuffled(spark, tmp_path):
+    target_path, batch_path = str(tmp_path / "t"), str(tmp_path / "b")
+    spark.range(0, 5000).selectExpr("id AS k", "id % 7 AS v").write.parquet(target_path)
+    spark.range(0, 50).selectExpr("id * 3 AS k", "0 AS v").write.parquet(batch_path)
+    target, batch = spark.read.parquet(target_path), spark.read.parquet(batch_path)
+    with_broadcast = delete_by_key(target, batch, "k", broadcast_keys=True)
+    plan = plan_text(with_broadcast)
+    assert "BroadcastExchange" in plan and "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert with_broadcast.count() == 5000 - 50
