@@ -11,7 +11,7 @@ was. Identifiers are quoted by Spark's dialect for the URL.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from lakeloader.operators.merge import normalise_keys
 from lakeloader.sinks.lake import new_run_id
 
 
-def _quote(spark, url: str, name: str) -> str:
+def quote_name(spark, url: str, name: str) -> str:
+    """Quote a possibly schema-qualified name with Spark's dialect for the URL."""
     dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
     return ".".join(dialect.quoteIdentifier(part) for part in name.split("."))
 
@@ -32,6 +33,26 @@ def _counted_jdbc_write(frame: DataFrame, url: str, table: str, mode: str, optio
     return int(observation.get.get("rows", 0))
 
 
+def keyed_apply_statements(
+    table: str,
+    staging: str,
+    columns: Sequence[str],
+    keys: Sequence[str],
+    quote: Callable[[str], str],
+) -> tuple[str, str, str]:
+    """The delete, insert and drop statements that apply a staged batch to a table by key.
+
+    The delete matches with plain '=' on every key part, so a NULL part never
+    matches; the insert adds every staged row by column name.
+    """
+    target_q, staging_q = quote(table), quote(staging)
+    names = ", ".join(quote(c) for c in columns)
+    match = " AND ".join(f"t.{quote(k)} = s.{quote(k)}" for k in keys)
+    delete = f"DELETE FROM {target_q} t WHERE EXISTS (SELECT 1 FROM {staging_q} s WHERE {match})"
+    insert = f"INSERT INTO {target_q} ({names}) SELECT {names} FROM {staging_q}"
+    return delete, insert, f"DROP TABLE {staging_q}"
+
+
 def jdbc_truncate_load(frame: DataFrame, url: str, table: str, options: Mapping[str, str]) -> int:
     """Empty a database table, keeping its definition, and write the frame; returns the rows written."""
     return _counted_jdbc_write(frame, url, table, "overwrite", {"truncate": "true", **options})
@@ -58,9 +79,9 @@ def jdbc_upsert_load(
     keys = normalise_keys(primary_key)
     staging = f"{table}_stage_{new_run_id()}"
     count = _counted_jdbc_write(batch, url, staging, "errorifexists", options)
-    target_q, staging_q = _quote(spark, url, table), _quote(spark, url, staging)
-    columns = ", ".join(_quote(spark, url, c) for c in batch.columns)
-    match = " AND ".join(f"t.{_quote(spark, url, k)} = s.{_quote(spark, url, k)}" for k in keys)
+    delete, insert, drop_sql = keyed_apply_statements(
+        table, staging, batch.columns, keys, lambda name: quote_name(spark, url, name)
+    )
     props = spark._jvm.java.util.Properties()
     for name in ("user", "password"):
         if name in options:
@@ -70,8 +91,8 @@ def jdbc_upsert_load(
         connection.setAutoCommit(False)
         statement = connection.createStatement()
         try:
-            statement.executeUpdate(f"DELETE FROM {target_q} t WHERE EXISTS (SELECT 1 FROM {staging_q} s WHERE {match})")
-            statement.executeUpdate(f"INSERT INTO {target_q} ({columns}) SELECT {columns} FROM {staging_q}")
+            statement.executeUpdate(delete)
+            statement.executeUpdate(insert)
             connection.commit()
         except Exception:
             connection.rollback()
@@ -82,7 +103,7 @@ def jdbc_upsert_load(
         connection.setAutoCommit(True)
         drop = connection.createStatement()
         try:
-            drop.executeUpdate(f"DROP TABLE {staging_q}")
+            drop.executeUpdate(drop_sql)
         finally:
             drop.close()
             connection.close()
