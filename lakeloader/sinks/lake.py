@@ -41,10 +41,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
-    hadoop_fs(spark, path).mkdirs(hadoop_path(spark, path))
-
-
 def rename(spark: SparkSession, source: str, destination: str) -> None:
     """Rename ``source`` to ``destination``, which must not exist yet."""
     fs = hadoop_fs(spark, source)
@@ -133,22 +129,5 @@ def replaced_path(target_path: str, run_id: str) -> str:
     return f"{parent}/{REPLACED_DIR}/{name}.{run_id}"
 
 
-def swap_in(spark: SparkSession, new_path: str, target_path: str, run_id: str) -> None:
-    """Put complete new content in place of a target, keeping the old content aside.
-
-    If the second rename fails, the first is undone so the target keeps its old content.
-    """
-    backup = None
-    if path_exists(spark, target_path):
-        backup = replaced_path(target_path, run_id)
-        rename(spark, target_path, backup)
-    try:
-        rename(spark, new_path, target_path)
-    except Exception:
-        if backup is not None:
-            rename(spark, backup, target_path)
-        raise
-
-
 def read_target(spark: SparkSession, target_path: str) -> DataFrame:
     return spark.read.parquet(target_path)

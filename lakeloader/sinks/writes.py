@@ -31,7 +31,6 @@ from lakeloader.sinks.lake import (
     rename_many,
     replaced_path,
     staging_path,
-    swap_in,
 )
 
 HIVE_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -117,9 +116,11 @@ def truncate_load(frame: DataFrame, target_path: str, run_id: str | None = None)
     staged = staging_path(target_path, run_id, "new")
     try:
         count = write_counted(aligned, staged, partition_by=layout)
-        swap_in(spark, staged, target_path, run_id)
-    finally:
+    except Exception:
         delete_own(spark, staged)
+        raise
+    moves = ((target_path, replaced_path(target_path, run_id)), (staged, target_path))
+    finish_write(spark, PendingWrite(target_path, count, moves, (), False))
     return WriteResult(target_path, count, "truncate", False)
 
 
