@@ -27,10 +27,9 @@ class BloomFilter:
     def contains(self, key: Column) -> Column:
         """False only for keys that were never added; a NULL key is never contained."""
         table = F.from_json(F.lit(json.dumps(self.words)), "array<bigint>")
-        found = F.lit(True)
-        for bit in _positions(key, self.bits, self.seed):
-            found = found & (F.getbit(F.get(table, F.shiftright(bit, 6).cast("int")), bit.bitwiseAND(F.lit(63)).cast("int")) == 1)
-        return key.isNotNull() & found
+        probes = F.array(*_positions(key, self.bits, self.seed))
+        is_set = lambda bit: F.getbit(F.get(table, F.shiftright(bit, 6).cast("int")), bit.bitwiseAND(F.lit(63)).cast("int")) == 1
+        return key.isNotNull() & F.forall(probes, is_set)
 
 
 def _positions(key: Column, bits: int, seed: int) -> list[Column]:

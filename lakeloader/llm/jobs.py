@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloader.llm.chat import rotate_perspectives
+from lakeloader.llm.near_duplicates import near_duplicates
+from lakeloader.llm.quality import judge_documents
+from lakeloader.llm.repeated_spans import remove_repeated_spans
 from lakeloader.llm.tokens import encode_documents
 from lakeloader.llm.url_filter import build_cascade, judge_urls, unwanted_hosts, url_host
 
@@ -18,6 +21,23 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the group of near-duplicates it belongs to (4-word shingles, 80 % in common), and whether it stays."""
+    found = near_duplicates(_table(spark, sf_dir, "documents"), shingle_words=4)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: measures of its text, whether it fails the basic rules, and whether it stays."""
+    judged = judge_documents(_table(spark, sf_dir, "documents").select("doc_id", "source", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "boilerplate_chars", "base_failed", "kept")
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the sentences that repeat an earlier run of sentences, and how many those were."""
+    return remove_repeated_spans(_table(spark, sf_dir, "documents")).select("doc_id", "text", "n_sentences", "n_removed")
+
+
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how many tokens it has, and digests of its token ids and of the text decoded from them."""
     encoded = encode_documents(_table(spark, sf_dir, "documents").select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
