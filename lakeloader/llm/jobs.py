@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloader.llm.chat import rotate_perspectives
+from lakeloader.llm.line_dedup import remove_repeated_lines
 from lakeloader.llm.near_duplicates import near_duplicates
 from lakeloader.llm.quality import judge_documents
 from lakeloader.llm.repeated_spans import remove_repeated_spans
@@ -33,6 +34,12 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "boilerplate_chars", "base_failed", "kept")
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line, exactly or within an edit."""
+    found = remove_repeated_lines(_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "text", "n_lines", "n_removed", "n_links", "class_id")
+
+
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the sentences that repeat an earlier run of sentences, and how many those were."""
     return remove_repeated_spans(_table(spark, sf_dir, "documents")).select("doc_id", "text", "n_sentences", "n_removed")
