@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloader.llm.chat import rotate_perspectives
+from lakeloader.llm.decontaminate import find_leaks
 from lakeloader.llm.line_dedup import remove_repeated_lines
 from lakeloader.llm.near_duplicates import near_duplicates
+from lakeloader.llm.private_terms import KINDS, find_private_spans, listed
 from lakeloader.llm.quality import judge_documents
 from lakeloader.llm.repeated_spans import remove_repeated_spans
 from lakeloader.llm.tokens import encode_documents
@@ -34,6 +36,11 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "boilerplate_chars", "base_failed", "kept")
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document and benchmark item it holds, with the share of the item's words found."""
+    return find_leaks(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark")).select("doc_id", "item_id", "common")
+
+
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line, exactly or within an edit."""
     found = remove_repeated_lines(_table(spark, sf_dir, "documents"))
@@ -45,6 +52,16 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return remove_repeated_spans(_table(spark, sf_dir, "documents")).select("doc_id", "text", "n_sentences", "n_removed")
 
 
+def private_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how much personal data of each kind it holds, a digest of its places, and all spans to mask."""
+    found = find_private_spans(_table(spark, sf_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    term = F.transform("terms", lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), F.lit(KINDS.index("term")).alias("kind")))
+    by_start = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
+    every = F.sort_array(F.transform(F.concat("spans", term), by_start))
+    return found.select("doc_id", *map(count, KINDS[:4]), F.sha2(listed(F.col("spans")), 256).alias("base_sha256"), listed(every).alias("spans"))
+
+
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how many tokens it has, and digests of its token ids and of the text decoded from them."""
     encoded = encode_documents(_table(spark, sf_dir, "documents").select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))

@@ -209,3 +209,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.col("doc_id").eqNullSafe(component).alias("kept"),
         (F.col("node").isNull() | (F.col("text_key") == F.col("lowest.text_key"))).alias("first_text"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each near-duplicate group: the one with the smallest id. Of rows equal in id and text one stays."""
+    found = near_duplicates(docs, doc_id, text, shingle_words, percent).groupBy("doc_id", "text_key")
+    found = found.agg(F.bool_and(F.col("kept") & F.col("first_text")).alias("stays"), F.count("*").alias("rows"))
+    changed = stored(found.where("not stays or rows > 1"), "near-changed").toDF("c_id", "c_key", "stays", "rows")
+    same = F.col(doc_id).cast("long").eqNullSafe(F.col("c_id")) & F.xxhash64(text).eqNullSafe(F.col("c_key"))
+    repeated = changed.where("stays")
+    maybe = build_filter(repeated, "c_key", FILTER_BITS)
+    once = docs.where(maybe.contains(F.xxhash64(text))).join(repeated, same).dropDuplicates(["c_id", "c_key"]).select(*[docs[f"`{c}`"] for c in docs.columns])
+    return docs.join(changed, same, "left_anti").union(once)

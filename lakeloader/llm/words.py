@@ -60,12 +60,14 @@ def hash_words(texts: list[str], lower: bool = True) -> Words:
     return place_words(texts, lower)[0]
 
 
-def place_words(texts: list[str], lower: bool = True) -> tuple[Words, Places]:
-    """The words of each text, hashed, and where they stand."""
+def place_words(texts: list[str], lower: bool = True, apart: bytes = b"") -> tuple[Words, Places]:
+    """The words of each text, hashed, and where they stand. The characters ``apart`` separate words too."""
     raw = [text.encode() for text in texts]
     joined = b"\n".join([*raw, b""])
     codes = np.frombuffer(joined.lower() if lower else joined, np.uint8)
-    space = _IS_SPACE[codes]
+    breaks = _IS_SPACE.copy()
+    breaks[list(apart)] = True
+    space = breaks[codes]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     if len(space) and not space[0]:
         edges = np.concatenate([[0], edges])
