@@ -33,10 +33,17 @@ def normalise_keys(primary_key: str | Sequence[str]) -> list[str]:
 
 
 def _checked_cast(source: Column, name: str, source_type: T.DataType, target_type: T.DataType) -> Column:
-    """Cast that fails the query on a value that does not fit, whatever the ANSI setting."""
+    """Cast that fails the query on a value that does not fit, whatever the ANSI setting.
+
+    Numbers and times are cast back and must be unchanged: a lost fraction or time of
+    day does not fit. Rounding to a narrower binary fraction is no change.
+    """
     if source_type == target_type:
         return source
     cast = source.try_cast(target_type)
+    exact = (T.NumericType, T.DatetimeType)
+    if isinstance(source_type, exact) and isinstance(target_type, exact) and not isinstance(target_type, (T.FloatType, T.DoubleType)):
+        cast = F.when(cast.try_cast(source_type) == source, cast)
     message = F.concat(
         F.lit(f"value of {name} does not fit {target_type.simpleString()}: "),
         source.cast("string"),

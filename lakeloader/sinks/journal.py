@@ -1,0 +1,112 @@
+"""A journal of renames per target, so that a write survives the death of its process.
+
+New content is complete on disk before a target changes. The renames that put it
+in place are recorded first, and the record is marked finished after the last
+one. A process that dies in between leaves its record behind; every writer starts
+by finishing such records, so the target is whole before anything else is done
+with it. A finished record is never applied again.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+from lakeloader.sinks.lake import hadoop_fs, hadoop_path, list_dir_names, path_exists
+
+JOURNAL_DIR = "_journal"
+PENDING, FINISHED = "pending", "finished"
+
+Moves = Sequence[tuple[str, str]]
+
+
+def journal_dir(target_path: str, state: str) -> str:
+    parent, _, name = target_path.rstrip("/").rpartition("/")
+    return f"{parent}/{JOURNAL_DIR}/{name}/{state}"
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; readers see it complete or not at all."""
+    fs, final = hadoop_fs(spark, path), hadoop_path(spark, path)
+    fs.mkdirs(final.getParent())
+    draft = hadoop_path(spark, f"{path}.tmp")
+    out = fs.create(draft, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(draft, final):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    stream = hadoop_fs(spark, path).open(hadoop_path(spark, path))
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def run_moves(spark: SparkSession, target_path: str, moves: Moves) -> None:
+    """Run the renames in order; one whose destination exists was run before."""
+    fs = hadoop_fs(spark, target_path)
+    made: set[str] = set()
+    for source, destination in moves:
+        to = hadoop_path(spark, destination)
+        if fs.exists(to):
+            continue
+        folder = to.getParent()
+        if folder.toString() not in made:
+            fs.mkdirs(folder)
+            made.add(folder.toString())
+        if not fs.rename(hadoop_path(spark, source), to):
+            raise OSError(f"rename failed: {source} -> {destination}")
+
+
+def undo_moves(spark: SparkSession, target_path: str, moves: Moves) -> None:
+    """Take back the renames that were run, the last one first."""
+    fs = hadoop_fs(spark, target_path)
+    for source, destination in reversed(moves):
+        if fs.exists(hadoop_path(spark, destination)) and not fs.exists(hadoop_path(spark, source)):
+            fs.rename(hadoop_path(spark, destination), hadoop_path(spark, source))
+
+
+def _finish(spark: SparkSession, target_path: str, name: str) -> None:
+    done = hadoop_path(spark, f"{journal_dir(target_path, FINISHED)}/{name}")
+    fs = hadoop_fs(spark, target_path)
+    fs.mkdirs(done.getParent())
+    if not fs.rename(hadoop_path(spark, f"{journal_dir(target_path, PENDING)}/{name}"), done):
+        raise OSError(f"could not finish {name} of {target_path}")
+
+
+def apply_moves(spark: SparkSession, target_path: str, record_id: str, moves: Moves, notes: dict | None = None) -> None:
+    """Record the renames with ``notes``, run them, and mark the record finished.
+
+    If a rename fails while the process lives, those already run are taken back
+    and the record is withdrawn, so the target keeps its old content.
+    """
+    name = f"{record_id}.json"
+    record = f"{journal_dir(target_path, PENDING)}/{name}"
+    write_text(spark, record, json.dumps({**(notes or {}), "moves": [list(move) for move in moves]}))
+    try:
+        run_moves(spark, target_path, moves)
+    except Exception:
+        undo_moves(spark, target_path, moves)
+        hadoop_fs(spark, record).delete(hadoop_path(spark, record), False)
+        raise
+    _finish(spark, target_path, name)
+
+
+def recover(spark: SparkSession, target_path: str) -> None:
+    """Complete the writes to this target that a dead process left unfinished."""
+    pending = journal_dir(target_path, PENDING)
+    for name in sorted(n for n in list_dir_names(spark, pending) if n.endswith(".json")):
+        record = json.loads(read_text(spark, f"{pending}/{name}"))
+        run_moves(spark, target_path, [(source, destination) for source, destination in record["moves"]])
+        _finish(spark, target_path, name)
+
+
+def is_finished(spark: SparkSession, target_path: str, record_id: str) -> bool:
+    return path_exists(spark, f"{journal_dir(target_path, FINISHED)}/{record_id}.json")

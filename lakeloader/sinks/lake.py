@@ -3,7 +3,8 @@
 A lake maps 'db.schema.table' to a Parquet directory under a root. Writes never
 go to a directory that the same plan reads: new content is written next to the
 target under a run-unique name and then swapped in by renames through the
-Hadoop FileSystem, so the same code serves local disks, HDFS and object stores.
+Hadoop FileSystem. A rename is cheap on local disks and HDFS; an object store
+copies the data, so there a swap costs as much as the files it replaces.
 The replaced content is kept under ``_replaced`` beside the target, for rollback;
 its retention is left to the operator. Only staging directories that a run made
 itself are deleted by that run.
@@ -11,13 +12,16 @@ itself are deleted by that run.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 STAGING_DIR = "_staging"
 REPLACED_DIR = "_replaced"
+LAYOUT_FILE = "_layout.json"
 
 
 def new_run_id() -> str:
@@ -36,42 +40,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hadoop_fs(spark, path).exists(hadoop_path(spark, path)))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """A target exists when its directory does; an empty directory is an empty table."""
-    return path_exists(spark, path)
-
-
-def rename(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename ``source`` to ``destination``, which must not exist yet."""
-    fs = hadoop_fs(spark, source)
-    dst = hadoop_path(spark, destination)
-    if fs.exists(dst):
-        raise FileExistsError(destination)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(hadoop_path(spark, source), dst):
-        raise OSError(f"rename failed: {source} -> {destination}")
-
-
-def rename_many(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
-    """Rename many paths on one filesystem; each destination must not exist yet.
-
-    The filesystem is looked up once and each destination folder is created
-    once, so moving many partition folders costs one call per folder.
-    """
-    if not moves:
-        return
-    fs = hadoop_fs(spark, moves[0][0])
-    parents = set()
-    for source, destination in moves:
-        dst = hadoop_path(spark, destination)
-        parent = dst.getParent().toString()
-        if parent not in parents:
-            fs.mkdirs(dst.getParent())
-            parents.add(parent)
-        if not fs.rename(hadoop_path(spark, source), dst):
-            raise OSError(f"rename failed: {source} -> {destination}")
-
-
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a directory that this run created (staging output)."""
     fs = hadoop_fs(spark, path)
@@ -130,4 +98,32 @@ def replaced_path(target_path: str, run_id: str) -> str:
 
 
 def read_target(spark: SparkSession, target_path: str) -> DataFrame:
-    return spark.read.parquet(target_path)
+    """The target's rows, with the columns and types stored beside them, or as Spark infers them where none are stored."""
+    layout = stored_layout(spark, target_path)
+    if layout is None:
+        return spark.read.parquet(target_path)
+    return spark.read.schema(layout.schema).parquet(target_path).select(*[f"`{name}`" for name in layout.schema.names])
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A target's columns and types, and the columns its folders are named by, outermost first."""
+
+    schema: T.StructType
+    partition_by: tuple[str, ...]
+
+    def to_json(self) -> str:
+        return json.dumps({"schema": self.schema.jsonValue(), "partition_by": list(self.partition_by)})
+
+
+def stored_layout(spark: SparkSession, target_path: str) -> Layout | None:
+    """The layout kept in the target's folder. Folder names are text: without it ``0042`` would be read as a number."""
+    path = f"{target_path.rstrip('/')}/{LAYOUT_FILE}"
+    if not path_exists(spark, path):
+        return None
+    stream = hadoop_fs(spark, path).open(hadoop_path(spark, path))
+    try:
+        found = json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
+    finally:
+        stream.close()
+    return Layout(T.StructType.fromJson(found["schema"]), tuple(found["partition_by"]))

@@ -1,57 +1,67 @@
-"""Writing batches into file targets: truncate, append, upsert and partitioned upsert.
+"""Writing batches into file targets: truncate, append and upsert by key.
 
 Each writer counts the rows it stores with ``DataFrame.observe`` on the write
 itself, so the audit count and the stored rows come from one action and cannot
-disagree. A keyed write stages the batch once under a run-unique name; the
-anti-join and the union both read that staged copy, the new content is written
-in full to a new directory, and only then is it swapped in. A failure before the
-swap leaves the target as it was.
+disagree. A load first writes its new files in full under a run-unique name; only
+then do journalled renames put them in place. A load that fails before that leaves
+the target as it was, and one whose process dies during the renames is completed
+by the next writer. A target is written by one load at a time.
+
+A target keeps its layout beside its data: column types, and the columns its
+folders are named by. Partition values are text in folder names, so their types
+cannot be told from the files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeloader.functions.keys import all_present
 from lakeloader.operators.merge import align_batch_schema, delete_by_key, normalise_keys
+from lakeloader.sinks.journal import apply_moves, recover, write_text
 from lakeloader.sinks.lake import (
+    LAYOUT_FILE,
+    Layout,
     delete_own,
     hadoop_fs,
     hadoop_path,
     list_dir_names,
     new_run_id,
     path_exists,
-    read_target,
-    rename,
-    rename_many,
     replaced_path,
     staging_path,
+    stored_layout,
 )
 
-HIVE_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Largest staged batch, in rows, whose distinct keys are broadcast to the anti-join. The count is
-# observed on the staging write, so the broadcast side's size is known before the join is planned;
-# beyond it the join stays a shuffle join that adaptive execution may still convert.
-BROADCAST_KEY_ROWS = 2_000_000
+@dataclass(frozen=True)
+class WriteResult:
+    """What a write stored: the target path, the rows it wrote from the batch, and how."""
 
-# Fewest data files a target needs before a keyed write looks for the files it touches; below
-# this, rewriting the whole target costs no more than finding them.
-MIN_FILES_FOR_FILE_REWRITE = 8
+    path: str
+    row_count: int
+    mode: str
+    created: bool
 
 
 @dataclass(frozen=True)
-class WriteResult:
-    """What a write stored: the target path, the rows it wrote from the batch, and how."""
+class PendingWrite:
+    """A load whose new files are complete on disk, and the renames that put them in place.
+
+    ``cleanup`` holds the staging folders this load made.
+    """
 
     path: str
     row_count: int
     mode: str
+    moves: tuple[tuple[str, str], ...]
+    cleanup: tuple[str, ...]
     created: bool
 
 
@@ -66,14 +76,16 @@ def write_counted(frame: DataFrame, path: str, mode: str = "errorifexists", part
     return int(observation.get.get("rows", 0))
 
 
-def _aligned_to_existing(spark: SparkSession, frame: DataFrame, target_path: str) -> tuple[DataFrame, bool]:
-    if path_exists(spark, target_path):
-        return align_batch_schema(frame, read_target(spark, target_path).schema), True
-    return frame, False
+def finish_write(spark: SparkSession, pending: PendingWrite, record_id: str | None = None, notes: dict | None = None) -> WriteResult:
+    """Put a pending write in place through the target's journal, then drop its staging folders."""
+    apply_moves(spark, pending.path, record_id or new_run_id(), pending.moves, {"rows": pending.row_count, **(notes or {})})
+    for folder in pending.cleanup:
+        delete_own(spark, folder)
+    return WriteResult(pending.path, pending.row_count, pending.mode, pending.created)
 
 
 def partition_columns(spark: SparkSession, target_path: str) -> list[str]:
-    """The partition columns of a target stored in ``column=value`` folders, outermost first."""
+    """The columns that name a target's ``column=value`` folders, outermost first."""
     columns: list[str] = []
     current = target_path.rstrip("/")
     while True:
@@ -84,109 +96,127 @@ def partition_columns(spark: SparkSession, target_path: str) -> list[str]:
         current = f"{current}/{folders[0]}"
 
 
-def create_target(frame: DataFrame, target_path: str, run_id: str | None = None) -> WriteResult:
+def target_layout(spark: SparkSession, target_path: str, batch_schema: T.StructType) -> Layout:
+    """The target's stored layout; for a target made elsewhere, what its files say.
+
+    There the partition columns take the batch's types, because folder names alone do not tell them.
+    """
+    layout = stored_layout(spark, target_path)
+    if layout is None:
+        names = partition_columns(spark, target_path)
+        given = {field.name.lower(): field.dataType for field in batch_schema.fields}
+        fields = [
+            T.StructField(f.name, given.get(f.name.lower(), f.dataType), True) if f.name in names else f
+            for f in spark.read.parquet(target_path).schema.fields
+        ]
+        layout = Layout(T.StructType(fields), tuple(names))
+    return layout
+
+
+def _checked_partitions(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The frame, failing on an empty text in a partition column: a folder name cannot tell it from NULL."""
+    for name in partition_by:
+        if frame.schema[name].dataType == T.StringType():
+            message = F.lit(f"partition column {name} holds an empty text, which would be stored as NULL")
+            frame = frame.withColumn(name, F.when(F.col(name) == "", F.raise_error(message)).otherwise(F.col(name)))
+    return frame
+
+
+def _write_new(frame: DataFrame, folder: str, layout: Layout) -> int:
+    """Write a load's new files in the target's layout; the count is observed on the write."""
+    checked = _checked_partitions(frame.select(*[f"`{n}`" for n in layout.schema.names]), layout.partition_by)
+    if layout.partition_by:
+        checked = checked.hint("rebalance", *layout.partition_by)
+    return write_counted(checked, folder, partition_by=layout.partition_by)
+
+
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The data files below a folder, relative to it."""
+    root = hadoop_path(spark, folder)
+    start = len(hadoop_fs(spark, folder).makeQualified(root).toUri().getPath().rstrip("/")) + 1
+    listing = hadoop_fs(spark, folder).listFiles(root, True)
+    found = []
+    while listing.hasNext():
+        relative = listing.next().getPath().toUri().getPath()[start:]
+        if relative.endswith(".parquet") and not any(part.startswith(("_", ".")) for part in relative.split("/")):
+            found.append(relative)
+    return sorted(found)
+
+
+def _moves_in(spark: SparkSession, folder: str, target_path: str) -> tuple[tuple[str, str], ...]:
+    return tuple((f"{folder}/{file}", f"{target_path.rstrip('/')}/{file}") for file in _data_files(spark, folder))
+
+
+def _prepare_new_target(frame: DataFrame, target_path: str, mode: str, run_id: str, partition_by: Sequence[str] = ()) -> PendingWrite:
+    """Write a whole new content, with its layout, to be moved to the target's path; old content is moved aside."""
+    spark = frame.sparkSession
+    layout = Layout(frame.schema, tuple(partition_by))
+    fresh = staging_path(target_path, run_id, "new")
+    try:
+        count = _write_new(frame, fresh, layout)
+        write_text(spark, f"{fresh}/{LAYOUT_FILE}", layout.to_json())
+    except Exception:
+        delete_own(spark, fresh)
+        raise
+    existed = path_exists(spark, target_path)
+    aside = ((target_path, replaced_path(target_path, run_id)),) if existed else ()
+    return PendingWrite(target_path, count, mode, (*aside, (fresh, target_path)), (), not existed)
+
+
+def create_target(frame: DataFrame, target_path: str, run_id: str | None = None, partition_by: Sequence[str] = ()) -> WriteResult:
     """Create an absent target from a frame, with the frame's names and types."""
     spark = frame.sparkSession
-    run_id = run_id or new_run_id()
+    recover(spark, target_path)
     if path_exists(spark, target_path):
         raise FileExistsError(target_path)
-    staged = staging_path(target_path, run_id, "create")
-    try:
-        count = write_counted(frame, staged)
-        rename(spark, staged, target_path)
-    finally:
-        delete_own(spark, staged)
-    return WriteResult(target_path, count, "create", True)
+    return finish_write(spark, _prepare_new_target(frame, target_path, "create", run_id or new_run_id(), partition_by))
 
 
 def truncate_load(frame: DataFrame, target_path: str, run_id: str | None = None) -> WriteResult:
-    """Replace a target's whole content with ``frame``, keeping the target's column types.
+    """Replace a target's whole content with ``frame``, keeping the target's column types and folders.
 
     The new content is complete on disk before the old is moved aside, so a
     failed write leaves the old content in place. An empty frame empties the
     target. An absent target is created.
     """
     spark = frame.sparkSession
-    run_id = run_id or new_run_id()
-    aligned, existed = _aligned_to_existing(spark, frame, target_path)
-    if not existed:
-        result = create_target(aligned, target_path, run_id)
-        return WriteResult(target_path, result.row_count, "truncate", True)
-    layout = partition_columns(spark, target_path)
-    staged = staging_path(target_path, run_id, "new")
-    try:
-        count = write_counted(aligned, staged, partition_by=layout)
-    except Exception:
-        delete_own(spark, staged)
-        raise
-    moves = ((target_path, replaced_path(target_path, run_id)), (staged, target_path))
-    finish_write(spark, PendingWrite(target_path, count, moves, (), False))
-    return WriteResult(target_path, count, "truncate", False)
+    recover(spark, target_path)
+    partition_by: Sequence[str] = ()
+    if path_exists(spark, target_path):
+        layout = target_layout(spark, target_path, frame.schema)
+        frame, partition_by = align_batch_schema(frame, layout.schema), layout.partition_by
+    return finish_write(spark, _prepare_new_target(frame, target_path, "truncate", run_id or new_run_id(), partition_by))
 
 
 def append_load(batch: DataFrame, target_path: str, run_id: str | None = None) -> WriteResult:
-    """Add every batch row to a target in place, keeping all earlier rows.
+    """Add every batch row to a target, keeping all earlier rows. An absent target is created."""
+    return finish_write(batch.sparkSession, prepare_append(batch, target_path, run_id))
 
-    Files are added next to the existing ones; Spark's commit protocol makes the
-    new files visible only when the job commits. An absent target is created.
-    """
-    spark = batch.sparkSession
-    aligned, existed = _aligned_to_existing(spark, batch, target_path)
-    if not existed:
-        result = create_target(aligned, target_path, run_id)
-        return WriteResult(target_path, result.row_count, "append", True)
-    count = write_counted(aligned, target_path, mode="append", partition_by=partition_columns(spark, target_path))
-    return WriteResult(target_path, count, "append", False)
-
-
-@dataclass(frozen=True)
-class PendingWrite:
-    """A keyed write whose new content is complete on disk, waiting to be put in place.
-
-    ``moves`` are renames, applied in order; each destination is free when the
-    moves before it have run, so :func:`finish_write` can be repeated after an
-    interruption and completes exactly the moves still missing. ``cleanup``
-    holds the staging folders this write made.
-    """
 
-    path: str
-    row_count: int
-    moves: tuple[tuple[str, str], ...]
-    cleanup: tuple[str, ...]
-    created: bool
-
-
-def finish_write(spark: SparkSession, pending: PendingWrite, undo_on_failure: bool = True, resume: bool = False) -> WriteResult:
-    """Run the pending renames, then drop this write's staging folders.
-
-    With ``resume``, the renames are checked one by one and a rename whose
-    destination exists is taken as done, which completes a write that was
-    interrupted. Otherwise the renames run straight through one filesystem
-    handle; if one fails and ``undo_on_failure`` is set, those done are
-    reversed, so the target keeps its old content.
-    """
-    fs = hadoop_fs(spark, pending.path)
-    made: set[str] = set()
-    done: list[tuple[str, str]] = []
+def prepare_append(batch: DataFrame, target_path: str, run_id: str | None = None) -> PendingWrite:
+    """Everything of an append except moving the new files into the target."""
+    spark = batch.sparkSession
+    run_id = run_id or new_run_id()
+    recover(spark, target_path)
+    if not path_exists(spark, target_path):
+        return _prepare_new_target(batch, target_path, "append", run_id)
+    layout = target_layout(spark, target_path, batch.schema)
+    staged = staging_path(target_path, run_id, "append")
     try:
-        for source, destination in pending.moves:
-            dst = hadoop_path(spark, destination)
-            if resume and fs.exists(dst):
-                continue
-            parent = dst.getParent()
-            if parent.toString() not in made:
-                fs.mkdirs(parent)
-                made.add(parent.toString())
-            if not fs.rename(hadoop_path(spark, source), dst):
-                raise OSError(f"rename failed: {source} -> {destination}")
-            done.append((source, destination))
+        count = _write_new(align_batch_schema(batch, layout.schema), staged, layout)
+        moves = _moves_in(spark, staged, target_path) + _layout_move(spark, staged, target_path, layout)
     except Exception:
-        if undo_on_failure:
-            rename_many(spark, [(dst, src) for src, dst in reversed(done)])
+        delete_own(spark, staged)
         raise
-    for folder in pending.cleanup:
-        delete_own(spark, folder)
-    return WriteResult(pending.path, pending.row_count, "upsert", pending.created)
+    return PendingWrite(target_path, count, "append", moves, (staged,), False)
+
+
+def _layout_move(spark: SparkSession, folder: str, target_path: str, layout: Layout) -> tuple[tuple[str, str], ...]:
+    """For a target without a stored layout: write it, to be moved in with the new files."""
+    if stored_layout(spark, target_path) is not None:
+        return ()
+    write_text(spark, f"{folder}/{LAYOUT_FILE}", layout.to_json())
+    return ((f"{folder}/{LAYOUT_FILE}", f"{target_path.rstrip('/')}/{LAYOUT_FILE}"),)
 
 
 def upsert_load(
@@ -195,16 +225,8 @@ def upsert_load(
     primary_key: str | Sequence[str],
     run_id: str | None = None,
 ) -> WriteResult:
-    """Replace target rows by key with the batch, as one unit.
-
-    Steps: stage the batch under a run-unique name (the observed count is the
-    extracted row count); write the new content to a new folder (target minus
-    matched keys, plus the staged batch); put it in place by renames; drop the
-    staging copies. An absent target is created from the staged batch. A
-    failure before the renames leaves the target as it was.
-    """
-    pending = prepare_upsert(batch, target_path, primary_key, run_id)
-    return finish_write(batch.sparkSession, pending)
+    """Replace target rows by key with the batch, as one unit. An absent target is created from the batch."""
+    return finish_write(batch.sparkSession, prepare_upsert(batch, target_path, primary_key, run_id))
 
 
 def prepare_upsert(
@@ -212,123 +234,51 @@ def prepare_upsert(
     target_path: str,
     primary_key: str | Sequence[str],
     run_id: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> PendingWrite:
-    """Everything of an upsert except putting the new content in place.
-
-    A target stored in partitions by one column gets only its touched
-    partitions rewritten; an unpartitioned target with many files gets only
-    the files holding batch keys rewritten; otherwise the whole target is
-    rewritten and swapped.
+    """Everything of an upsert except putting the new files in place.
+
+    Copy-on-write by file, whatever the target's size and folders. The batch is
+    staged once, and its observed count is the extracted row count. Only the
+    target's key columns are scanned to find the files that hold a key of the
+    batch; those files' other rows are written again together with the batch.
+    The names of the touched files come to the driver, one per file and not per
+    row. ``partition_by`` names the folders of a target that is created.
     """
     spark = batch.sparkSession
     run_id = run_id or new_run_id()
     keys = normalise_keys(primary_key)
-    layout = partition_columns(spark, target_path) if path_exists(spark, target_path) else []
-    if len(layout) == 1:
-        return _prepare_partitioned(batch, target_path, keys, layout[0], run_id)
-    aligned, existed = _aligned_to_existing(spark, batch, target_path)
-    staged = staging_path(target_path, run_id, "batch")
-    fresh = staging_path(target_path, run_id, "new")
+    recover(spark, target_path)
+    if not path_exists(spark, target_path):
+        return _prepare_new_target(batch, target_path, "upsert", run_id, partition_by)
+    layout = target_layout(spark, target_path, batch.schema)
+    staged, fresh = staging_path(target_path, run_id, "batch"), staging_path(target_path, run_id, "new")
     try:
-        count = write_counted(aligned, staged)
-        if not existed:
-            return PendingWrite(target_path, count, ((staged, target_path),), (), True)
-        staged_batch = spark.read.parquet(staged)
-        target = read_target(spark, target_path)
-        small = count <= BROADCAST_KEY_ROWS
-        if not layout:
-            moves = _rewrite_touched_files(spark, target, staged_batch, keys, small, target_path, fresh, run_id)
-            if moves is not None:
-                return PendingWrite(target_path, count, moves, (staged, fresh), False)
-        content = delete_by_key(target, staged_batch, keys, broadcast_keys=small).unionByName(staged_batch)
-        write_counted(content, fresh, partition_by=layout)
+        count = write_counted(_checked_partitions(align_batch_schema(batch, layout.schema), layout.partition_by), staged)
+        content = staged_batch = spark.read.schema(layout.schema).parquet(staged)
+        touched = _touched_files(spark, target_path, layout, staged_batch, keys)
+        if touched:
+            reader = spark.read.schema(layout.schema).option("basePath", target_path)
+            old_rows = reader.parquet(*[f"{target_path.rstrip('/')}/{file}" for file in touched])
+            content = delete_by_key(old_rows, staged_batch, keys).unionByName(staged_batch)
+        _write_new(content, fresh, layout)
+        moves_in = _moves_in(spark, fresh, target_path) + _layout_move(spark, fresh, target_path, layout)
     except Exception:
         delete_own(spark, staged)
         delete_own(spark, fresh)
         raise
-    moves = ((target_path, replaced_path(target_path, run_id)), (fresh, target_path))
-    return PendingWrite(target_path, count, moves, (staged,), False)
-
-
-def prepare_append(batch: DataFrame, target_path: str, run_id: str | None = None) -> PendingWrite:
-    """Stage a batch, aligned to the target and in its layout, as files to be moved into the target.
-
-    The moves keep any ``column=value`` folders, so a partitioned target stays
-    partitioned. Used where an append must be completed after an interruption
-    rather than written again.
-    """
-    spark = batch.sparkSession
-    run_id = run_id or new_run_id()
-    aligned, existed = _aligned_to_existing(spark, batch, target_path)
-    layout = partition_columns(spark, target_path) if existed else []
-    staged = staging_path(target_path, run_id, "append")
-    count = write_counted(aligned, staged, partition_by=layout)
-    fs = hadoop_fs(spark, staged)
-    listing = fs.listFiles(hadoop_path(spark, staged), True)
-    root = hadoop_path(spark, staged).toUri().getPath().rstrip("/")
-    moves = []
-    while listing.hasNext():
-        relative = listing.next().getPath().toUri().getPath()[len(root) + 1:]
-        name = relative.rsplit("/", 1)[-1]
-        if name.endswith(".parquet") and not name.startswith(("_", ".")):
-            moves.append((f"{staged}/{relative}", f"{target_path.rstrip('/')}/{relative}"))
-    return PendingWrite(target_path, count, tuple(sorted(moves)), (staged,), not existed)
-
-
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    return [f"{folder}/{n}" for n in list_dir_names(spark, folder) if n.endswith(".parquet") and not n.startswith(("_", "."))]
-
-
-def _rewrite_touched_files(
-    spark: SparkSession,
-    target: DataFrame,
-    staged_batch: DataFrame,
-    keys: list[str],
-    small: bool,
-    target_path: str,
-    fresh: str,
-    run_id: str,
-) -> tuple[tuple[str, str], ...] | None:
-    """Copy-on-write by file: rewrite only the target files that hold a key of the batch.
-
-    Only the key columns of the target are scanned to find those files (their
-    names are collected: one per data file, not per row). The touched files are
-    read in full, their matched rows dropped, and written together with the
-    batch; the returned moves put the touched files aside and the new files in.
-    Returns None, having written nothing, when the target has few files or most
-    of them are touched, so the caller rewrites the whole target instead.
-    """
-    all_files = _data_files(spark, target_path)
-    if len(all_files) < MIN_FILES_FOR_FILE_REWRITE:
-        return None
-    batch_keys = staged_batch.select(*keys).where(all_present(keys)).dropDuplicates(keys)
-    if small:
-        batch_keys = F.broadcast(batch_keys)
-    located = target.select(*keys, F.substring_index(F.input_file_name(), "/", -1).alias("_file"))
-    names = {r[0] for r in located.join(batch_keys, keys, "left_semi").select("_file").distinct().collect()}
-    touched = [f for f in all_files if f.rsplit("/", 1)[-1] in names or quote(f.rsplit("/", 1)[-1]) in names]
-    if len(touched) * 2 > len(all_files):
-        return None
-    if touched:
-        old_rows = spark.read.schema(target.schema).parquet(*touched)
-        content = delete_by_key(old_rows, staged_batch, keys, broadcast_keys=small).unionByName(staged_batch)
-    else:
-        content = staged_batch
-    write_counted(content.select(*target.columns), fresh)
     backup = replaced_path(target_path, run_id)
-    moves_out = [(f, f"{backup}/{f.rsplit('/', 1)[-1]}") for f in touched]
-    moves_in = [(f, f"{target_path}/{f.rsplit('/', 1)[-1]}") for f in _data_files(spark, fresh)]
-    return tuple(moves_out + moves_in)
+    moves_out = tuple((f"{target_path.rstrip('/')}/{file}", f"{backup}/{file}") for file in touched)
+    return PendingWrite(target_path, count, "upsert", moves_out + moves_in, (staged, fresh), False)
 
 
-def _partition_dirs(spark: SparkSession, path: str, column: str) -> dict[str | None, str]:
-    prefix = f"{column}="
-    found: dict[str | None, str] = {}
-    for name in list_dir_names(spark, path):
-        if name.startswith(prefix):
-            raw = name[len(prefix):]
-            found[None if raw == HIVE_NULL_PARTITION else unquote(raw)] = name
-    return found
+def _touched_files(spark: SparkSession, target_path: str, layout: Layout, batch: DataFrame, keys: list[str]) -> list[str]:
+    """The target's files, relative to it, that hold a key of the batch."""
+    batch_keys = batch.select(*keys).where(all_present(keys)).dropDuplicates(keys)
+    target = spark.read.schema(layout.schema).parquet(target_path)
+    located = target.select(*keys, F.col("_metadata.file_path").alias("_file")).join(batch_keys, keys, "left_semi")
+    root = hadoop_fs(spark, target_path).makeQualified(hadoop_path(spark, target_path)).toUri().getPath().rstrip("/")
+    return sorted(unquote(urlparse(row["_file"]).path)[len(root) + 1 :] for row in located.select("_file").distinct().collect())
 
 
 def partitioned_upsert(
@@ -338,58 +288,8 @@ def partitioned_upsert(
     partition_column: str,
     run_id: str | None = None,
 ) -> WriteResult:
-    """Upsert into a target stored in partitions, rewriting only partitions that gain or lose rows.
-
-    A partition gains rows when the batch has rows for it and loses rows when it
-    holds a target row whose key the batch carries, which includes a key that
-    moved to another partition. Only those partitions are read (partition
-    pruning), rewritten and swapped; every other partition's files stay as they
-    are. The affected partition values are collected to the driver: their number
-    is bounded by the partitions of the table, not by its rows.
-    """
-    keys = normalise_keys(primary_key)
-    pending = _prepare_partitioned(batch, target_path, keys, partition_column, run_id or new_run_id())
-    return finish_write(batch.sparkSession, pending)
-
+    """Upsert into a target stored in folders by ``partition_column``; an absent one is created so.
 
-def _prepare_partitioned(
-    batch: DataFrame, target_path: str, keys: list[str], partition_column: str, run_id: str
-) -> PendingWrite:
-    spark = batch.sparkSession
-    existed = path_exists(spark, target_path)
-    aligned = align_batch_schema(batch, read_target(spark, target_path).schema) if existed else batch
-    staged = staging_path(target_path, run_id, "batch")
-    fresh = staging_path(target_path, run_id, "new")
-    try:
-        count = write_counted(aligned, staged)
-        staged_batch = spark.read.parquet(staged)
-        if not existed:
-            write_counted(staged_batch.hint("rebalance", partition_column), fresh, partition_by=[partition_column])
-            return PendingWrite(target_path, count, ((fresh, target_path),), (staged,), True)
-        target = spark.read.schema(aligned.schema).parquet(target_path)
-        small = count <= BROADCAST_KEY_ROWS
-        batch_keys = staged_batch.select(*keys).dropDuplicates(keys)
-        if small:
-            batch_keys = F.broadcast(batch_keys)
-        losing = target.join(batch_keys, on=keys, how="left_semi").select(partition_column)
-        gaining = staged_batch.select(partition_column)
-        affected = [r[0] for r in losing.union(gaining).distinct().collect()]
-        values = [v for v in affected if v is not None]
-        in_affected = F.col(partition_column).isin(values)
-        if len(values) < len(affected):
-            in_affected = in_affected | F.col(partition_column).isNull()
-        old_rows = target.where(in_affected)
-        content = delete_by_key(old_rows, staged_batch, keys, broadcast_keys=small).unionByName(staged_batch)
-        rebalanced = content.select(*aligned.columns).hint("rebalance", partition_column)
-        write_counted(rebalanced, fresh, partition_by=[partition_column])
-    except Exception:
-        delete_own(spark, staged)
-        delete_own(spark, fresh)
-        raise
-    before = _partition_dirs(spark, target_path, partition_column)
-    after = _partition_dirs(spark, fresh, partition_column)
-    backup = replaced_path(target_path, run_id)
-    touched = [None if value is None else str(value) for value in affected]
-    moves_out = [(f"{target_path}/{before[k]}", f"{backup}/{before[k]}") for k in touched if k in before]
-    moves_in = [(f"{fresh}/{after[k]}", f"{target_path}/{after[k]}") for k in touched if k in after]
-    return PendingWrite(target_path, count, tuple(moves_out + moves_in), (staged, fresh), False)
+    Files without a key of the batch stay as they are, and a key that moves to another partition leaves its old one.
+    """
+    return finish_write(batch.sparkSession, prepare_upsert(batch, target_path, primary_key, run_id, [partition_column]))

@@ -5,7 +5,8 @@ to the feeds' expected paths (a stream-static join on the exact path), keeps the
 first sighting of each (feed, path) in state, and counts sightings per feed. The
 state lives in the checkpoint, so a restarted stream continues from it. Each
 micro-batch writes the feeds' complete counts under its own epoch; the latest
-epoch is the current status.
+epoch is the current status. A micro-batch repeated after a restart writes them
+again as another attempt, and one attempt counts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloader.sinks.lake import new_run_id
+
 LISTING_STREAM_SCHEMA = "folder string, name string, path string, size bigint, modified timestamp_ntz"
 
 
@@ -37,7 +40,7 @@ def track_arrivals(
     )
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{result_path}/epoch={epoch}")
+        batch.write.parquet(f"{result_path}/epoch={epoch}/attempt=a{new_run_id()}")
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -57,8 +60,8 @@ def arrival_status(spark: SparkSession, expectations: DataFrame, result_path: st
     """
     expected = expected_paths(expectations).groupBy("feed").agg(F.count(F.lit(1)).alias("n_expected"))
     published = spark.read.parquet(result_path)
-    latest = published.agg(F.max("epoch").alias("epoch"))
-    current = published.join(latest, "epoch").drop("epoch")
+    latest = published.agg(F.max(F.struct("epoch", "attempt")).alias("latest")).select("latest.*")
+    current = published.join(latest, ["epoch", "attempt"]).drop("epoch", "attempt")
     joined = expected.join(current, "feed", "left")
     n_arrived = F.coalesce(F.col("n_arrived"), F.lit(0)).cast("bigint")
     return joined.select(

@@ -9,17 +9,15 @@ load time is written beside the target; a micro-batch replayed after a restart
 finds its record and is not applied again. The records double as the stream's
 load audit.
 
-Micro-batches are exactly once. A micro-batch's new content is completed
-first (staged files for an append; the rewritten content for an upsert),
-then its record is written with the renames that put the content in place,
-and only then are the renames run. A replay that finds the record runs the
-renames still missing and writes nothing again.
+Micro-batches are exactly once. A micro-batch's new files are completed first;
+then its record is written to the target's journal with the renames that put
+them in place, and the renames are run. After a crash the next writer completes
+them, and a replay that finds the finished record writes nothing again.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
@@ -27,35 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeloader.operators.extract import LOAD_TIMESTAMP, add_load_timestamp
-from lakeloader.sinks.lake import hadoop_fs, hadoop_path, new_run_id, path_exists
-from lakeloader.sinks.writes import PendingWrite, finish_write, prepare_append, prepare_upsert
+from lakeloader.sinks.journal import FINISHED, is_finished, journal_dir, recover
+from lakeloader.sinks.writes import finish_write, prepare_append, prepare_upsert
 
-COMMITS_DIR = "_stream_commits"
 
-
-def _commits_dir(target_path: str) -> str:
-    parent, _, name = target_path.rstrip("/").rpartition("/")
-    return f"{parent}/{COMMITS_DIR}/{name}"
-
-
-def commit_record_path(target_path: str, checkpoint_path: str, epoch: int) -> str:
-    stream_id = hashlib.sha1(checkpoint_path.encode("utf-8")).hexdigest()[:12]
-    return f"{_commits_dir(target_path)}/{stream_id}/{epoch:012d}.json"
-
-
-def write_record(spark: SparkSession, path: str, text: str) -> None:
-    fs = hadoop_fs(spark, path)
-    p = hadoop_path(spark, path)
-    fs.mkdirs(p.getParent())
-    temp = hadoop_path(spark, f"{path}.{new_run_id()}.tmp")
-    out = fs.create(temp, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if not fs.rename(temp, p):
-        fs.delete(temp, False)
-        raise FileExistsError(path)
+def micro_batch_id(checkpoint_path: str, epoch: int) -> str:
+    """The journal's name for one micro-batch of the stream with this checkpoint."""
+    return f"stream-{hashlib.sha1(checkpoint_path.encode('utf-8')).hexdigest()[:12]}-{epoch:012d}"
 
 
 def wall_clock_now() -> datetime:
@@ -86,11 +62,9 @@ def stream_load(
     stream = reader.load(landing_path)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        commit = commit_record_path(target_path, checkpoint_path, epoch)
-        if path_exists(spark, commit):
-            record = json.loads("\n".join(r[0] for r in spark.read.text(commit).collect()))
-            moves = tuple((source, destination) for source, destination in record.get("moves", []))
-            finish_write(spark, PendingWrite(target_path, record["rows"], moves, (), False), undo_on_failure=False, resume=True)
+        record_id = micro_batch_id(checkpoint_path, epoch)
+        recover(spark, target_path)
+        if is_finished(spark, target_path, record_id):
             return
         load_time = load_clock()
         stamped = add_load_timestamp(batch, load_time)
@@ -98,14 +72,7 @@ def stream_load(
             pending = prepare_append(stamped, target_path)
         else:
             pending = prepare_upsert(stamped, target_path, primary_key)
-        record = {
-            "epoch": epoch,
-            "rows": pending.row_count,
-            "load_time": load_time.isoformat(sep=" "),
-            "moves": [list(move) for move in pending.moves],
-        }
-        write_record(spark, commit, json.dumps(record))
-        finish_write(spark, pending, undo_on_failure=False)
+        finish_write(spark, pending, record_id, {"epoch": epoch, "load_time": load_time.isoformat(sep=" ")})
 
     query = (
         stream.writeStream.foreachBatch(apply)
@@ -119,5 +86,5 @@ def stream_load(
 def stream_audit(spark: SparkSession, target_path: str) -> DataFrame:
     """The rows each applied micro-batch wrote and its load time: epoch, rows, load_time."""
     schema = "epoch bigint, rows bigint, load_time string"
-    audit = spark.read.schema(schema).option("recursiveFileLookup", "true").json(_commits_dir(target_path))
+    audit = spark.read.schema(schema).option("pathGlobFilter", "stream-*.json").json(journal_dir(target_path, FINISHED))
     return audit.selectExpr("epoch", "rows", f"cast(load_time as timestamp_ntz) as {LOAD_TIMESTAMP}")

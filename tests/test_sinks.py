@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeloader.operators.merge import SchemaMismatch, align_batch_schema, upsert_frames
-from lakeloader.sinks.writes import append_load, partitioned_upsert, truncate_load, upsert_load
+from lakeloader.sinks import journal
+from lakeloader.sinks.lake import new_run_id, read_target
+from lakeloader.sinks.writes import append_load, create_target, partitioned_upsert, truncate_load, upsert_load
 
 SCHEMA = "k int, store string, v string, n int"
 
@@ -147,3 +149,80 @@ def test_upsert_rewrites_only_files_holding_batch_keys(spark, tmp_path):
     assert len(kept) == 7
     got = sorted((tuple(r) for r in spark.read.parquet(path).collect()), key=repr)
     assert got == want
+
+
+class Killed(BaseException):
+    """Stands for the death of the process: no clean-up code for errors runs."""
+
+
+def die_after(patch, renames):
+    """Let the process die after so many renames of the next load."""
+    run = journal.run_moves
+
+    def some(spark, target_path, moves):
+        run(spark, target_path, moves[:renames])
+        raise Killed
+
+    patch.setattr(journal, "run_moves", some)
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2, 3])
+@pytest.mark.parametrize("partition_by", [(), ("store",), ("store", "n")])
+def test_a_load_that_died_is_completed_before_the_next(spark, tmp_path, monkeypatch, renames, partition_by):
+    rows = [(i, "A" if i % 2 else "B", "old", 1) for i in range(20)]
+    batch = spark.createDataFrame([(1, "A", "new", 1), (2, "A", "moved", 1), (50, "C", "added", 2)], SCHEMA)
+    for load in (lambda p: upsert_load(batch, p, "k"), lambda p: truncate_load(batch, p)):
+        path = str(tmp_path / new_run_id() / "s" / "t")
+        old = spark.createDataFrame(rows, SCHEMA)
+        create_target(old, path, partition_by=partition_by)
+        with monkeypatch.context() as patch:
+            die_after(patch, renames)
+            with pytest.raises(Killed):
+                load(path)
+        result = load(path)
+        want = upsert_frames(old, batch, "k") if result.mode == "upsert" else batch
+        assert rows_of(read_target(spark, path)) == rows_of(want)
+
+
+def rows_of(frame):
+    return sorted((tuple(r) for r in frame.collect()), key=repr)
+
+
+def test_partition_values_keep_their_text(spark, tmp_path):
+    path = str(tmp_path / "db" / "s" / "codes")
+    old = spark.createDataFrame([(1, "0042", "a", 1), (2, None, "b", 1)], SCHEMA)
+    old.write.partitionBy("store").parquet(path)
+    append_load(spark.createDataFrame([(3, "0042", "c", 1), (4, "a b/%", "d", 1)], SCHEMA), path)
+    upsert_load(spark.createDataFrame([(1, "0042", "a2", 2), (4, "x=y", "d2", 2)], SCHEMA), path, "k")
+    want = [(1, "0042", "a2", 2), (2, None, "b", 1), (3, "0042", "c", 1), (4, "x=y", "d2", 2)]
+    assert rows_of(read_target(spark, path).select(*old.columns)) == want
+    truncate_load(spark.createDataFrame([], SCHEMA), path)
+    assert rows_of(read_target(spark, path)) == []
+    append_load(spark.createDataFrame([(5, "007", "e", 1)], SCHEMA), path)
+    assert rows_of(read_target(spark, path).select(*old.columns)) == [(5, "007", "e", 1)]
+    assert [n for n in os.listdir(path) if n.startswith("store=")] == ["store=007"]
+
+
+def test_an_empty_partition_value_is_refused(spark, tmp_path):
+    path = str(tmp_path / "db" / "s" / "codes")
+    create_target(spark.createDataFrame([(1, "A", "a", 1)], SCHEMA), path, partition_by=["store"])
+    batch = spark.createDataFrame([(1, "", "b", 1)], SCHEMA)
+    for load in (lambda: append_load(batch, path), lambda: upsert_load(batch, path, "k"), lambda: truncate_load(batch, path)):
+        with pytest.raises(Exception, match="empty text"):
+            load()
+    assert rows_of(read_target(spark, path)) == [(1, "A", "a", 1)]
+
+
+@pytest.mark.parametrize("value, given, wanted", [
+    ("1.7", "double", "int"), ("1.239", "decimal(10,3)", "decimal(10,2)"), ("2024-03-01 10:00:00", "timestamp_ntz", "date"), ("1.5", "decimal(4,1)", "bigint"),
+])
+def test_a_value_is_never_cut_to_fit(spark, value, given, wanted):
+    batch = spark.createDataFrame([(value,)], "v string").select(F.col("v").cast(given))
+    with pytest.raises(Exception, match="does not fit"):
+        align_batch_schema(batch, spark.createDataFrame([], f"v {wanted}").schema).collect()
+
+
+def test_values_that_fit_are_cast(spark):
+    batch = spark.sql("SELECT 2.0D AS a, cast(1.20 AS decimal(10,2)) AS b, timestamp_ntz'2024-03-01 00:00:00' AS c, 0.1D AS d")
+    aligned = align_batch_schema(batch, spark.createDataFrame([], "a int, b decimal(5,1), c date, d float").schema)
+    assert [str(v) for v in aligned.first()][:3] == ["2", "1.2", "2024-03-01"]

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-import json
+import os
+import shutil
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeloader.operators.merge import upsert_frames
+from lakeloader.sinks import journal
+from lakeloader.sinks.lake import read_target
+from lakeloader.sinks.writes import finish_write, prepare_append, prepare_upsert
 from lakeloader.streaming.arrivals import arrival_status, track_arrivals
-from lakeloader.sinks.writes import PendingWrite, finish_write, prepare_append, prepare_upsert
-from lakeloader.streaming.loads import commit_record_path, write_record, stream_audit, stream_load
+from lakeloader.streaming.loads import micro_batch_id, stream_audit, stream_load
 
 SCHEMA = "k int, v string, changed timestamp_ntz"
 
@@ -90,38 +94,52 @@ def test_arrivals_complete_when_every_expected_path_is_seen(spark, tmp_path):
     assert status == {"f1": (2, 2, datetime(2024, 3, 5)), "f2": (1, 0, None)}
 
 
-def test_a_replayed_micro_batch_finishes_its_moves_and_adds_nothing_twice(spark, tmp_path):
-    target = str(tmp_path / "lake" / "db" / "s" / "t")
-    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "ckpt")
-    rows = [(1, "a", datetime(2024, 3, 1)), (2, "b", datetime(2024, 3, 1))]
-    land(spark, rows, landing)
-    # A first attempt of micro-batch 0 staged its rows and wrote its record, then stopped before moving the files.
-    stamped = spark.read.schema(SCHEMA).parquet(landing).withColumn(
-        "_LOAD_TIMESTAMP", F.lit("2024-03-20 02:16:00").cast("timestamp_ntz")
-    )
-    pending = prepare_append(stamped, target)
-    record = {"epoch": 0, "rows": pending.row_count, "load_time": "2024-03-20 02:16:00",
-              "moves": [list(m) for m in pending.moves]}
-    write_record(spark, commit_record_path(target, checkpoint, 0), json.dumps(record))
-    stream_load(spark, landing, SCHEMA, target, checkpoint, load_clock=Clock())
-    assert spark.read.parquet(target).count() == 2
-    finish_write(spark, pending, resume=True)
-    assert spark.read.parquet(target).count() == 2
-    stream_load(spark, landing, SCHEMA, target, checkpoint, load_clock=Clock())
-    assert spark.read.parquet(target).count() == 2
-
-
-def test_an_interrupted_upsert_is_finished_not_repeated(spark, tmp_path):
-    target = str(tmp_path / "lake" / "db" / "s" / "u")
-    base = spark.createDataFrame([(1, "old", datetime(2024, 1, 1)), (None, "oldn", datetime(2024, 1, 1))], SCHEMA)
-    base.withColumn("_LOAD_TIMESTAMP", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")).write.parquet(target)
-    batch = spark.createDataFrame([(1, "new", datetime(2024, 3, 1)), (None, "n1", datetime(2024, 3, 1))], SCHEMA)
-    stamped = batch.withColumn("_LOAD_TIMESTAMP", F.lit("2024-03-20 02:16:00").cast("timestamp_ntz"))
-    pending = prepare_upsert(stamped, target, "k")
-    first, rest = pending.moves[:1], pending.moves[1:]
-    finish_write(spark, PendingWrite(pending.path, pending.row_count, first, (), False))
-    finish_write(spark, pending, resume=True)
-    finish_write(spark, pending, resume=True)
-    got = sorted(((r["k"], r["v"]) for r in spark.read.parquet(target).collect()), key=repr)
-    assert got == sorted([(1, "new"), (None, "oldn"), (None, "n1")], key=repr)
-    assert rest
+class Killed(BaseException):
+    """Stands for the death of the process: no clean-up code for errors runs."""
+
+
+def test_a_replayed_micro_batch_is_finished_once_wherever_its_process_died(spark, tmp_path, monkeypatch):
+    rows = [(1, "a", datetime(2024, 3, 1)), (None, "n", datetime(2024, 3, 1))]
+    for key in (None, "k"):
+        target = str(tmp_path / f"lake-{key}" / "db" / "s" / "t")
+        landing, checkpoint = str(tmp_path / f"landing-{key}"), str(tmp_path / f"ckpt-{key}")
+        land(spark, [(0, "old", datetime(2024, 1, 1))], landing)
+        stream_load(spark, landing, SCHEMA, target, checkpoint, primary_key=key, load_clock=Clock())
+        # The process died after recording micro-batch 1, before any file was moved.
+        stamped = spark.createDataFrame(rows, SCHEMA).withColumn("_LOAD_TIMESTAMP", F.lit("2024-03-20 02:16:00").cast("timestamp_ntz"))
+        pending = prepare_append(stamped, target) if key is None else prepare_upsert(stamped, target, key)
+        with monkeypatch.context() as patch:
+            patch.setattr(journal, "run_moves", kill)
+            with pytest.raises(Killed):
+                finish_write(spark, pending, micro_batch_id(checkpoint, 1), {"epoch": 1, "load_time": "2024-03-20 02:16:00"})
+        land(spark, rows, landing)
+        stream_load(spark, landing, SCHEMA, target, checkpoint, primary_key=key, load_clock=Clock())
+        stream_load(spark, landing, SCHEMA, target, checkpoint, primary_key=key, load_clock=Clock())
+        assert sorted(r["v"] for r in read_target(spark, target).collect()) == ["a", "n", "old"]
+        assert sorted(r["rows"] for r in stream_audit(spark, target).collect()) == [1, 2]
+
+
+def kill(*_):
+    raise Killed
+
+
+def test_the_audit_ignores_unfinished_drafts(spark, tmp_path):
+    target, landing = str(tmp_path / "lake" / "db" / "s" / "t"), str(tmp_path / "landing")
+    land(spark, [(1, "a", datetime(2024, 3, 1))], landing)
+    stream_load(spark, landing, SCHEMA, target, str(tmp_path / "ckpt"), load_clock=Clock())
+    folder = journal.journal_dir(target, journal.FINISHED)
+    record = next(n for n in os.listdir(folder) if n.startswith("stream-"))
+    shutil.copy(f"{folder}/{record}", f"{folder}/{record}.tmp")
+    assert stream_audit(spark, target).count() == 1
+
+
+def test_arrivals_restart_when_the_last_checkpoint_commit_is_missing(spark, tmp_path):
+    schema = "folder string, name string, path string, size bigint, modified timestamp_ntz"
+    expectations = spark.createDataFrame([("f1", "/s/a.csv")], "feed string, path string")
+    landing, checkpoint, result = str(tmp_path / "landing"), str(tmp_path / "ckpt"), str(tmp_path / "status")
+    spark.createDataFrame([("/s", "a.csv", "/s/a.csv", 3, datetime(2024, 3, 1))], schema).write.parquet(landing)
+    track_arrivals(spark, landing, expectations, result, checkpoint)
+    for name in os.listdir(f"{checkpoint}/commits"):
+        os.remove(f"{checkpoint}/commits/{name}")
+    track_arrivals(spark, landing, expectations, result, checkpoint)
+    assert [tuple(r) for r in arrival_status(spark, expectations, result).collect()] == [("f1", 1, 1, datetime(2024, 3, 1))]
