@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloader.llm.frames import stored
-from lakeloader.llm.words import place_words, slices
+from lakeloader.llm.words import Places, Words, place_words, slices
 
 # In the order in which spans that start together are listed.
 KINDS = ["email", "ip", "card", "phone", "term"]
@@ -30,6 +30,7 @@ LEAST_CONTEXTS = 3
 GENERALISE = 0.85
 REMOVE = 0.95
 FILTER_BITS = 2**22
+FILTER_SHIFT = np.uint64(65 - FILTER_BITS.bit_length())
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -121,36 +122,53 @@ def _filter_of(terms: DataFrame) -> np.ndarray:
     return bits
 
 
-def _seen(docs: DataFrame, terms: DataFrame, spans: bool) -> DataFrame:
-    """Where the terms (and a few others the filter lets through) occur: per document and term, or with ``spans`` every place."""
+def _hits(texts: list[str], bits: np.ndarray) -> tuple[Words, Places, np.ndarray, np.ndarray]:
+    """The words that the filter may hold: the texts' words and places, which of them, and the text each is in."""
+    words, places = place_words(texts, apart=NOT_IN_TERMS)
+    hit = np.flatnonzero(bits[(words.hashes >> FILTER_SHIFT).astype(np.int64)])
+    return words, places, hit, np.searchsorted(words.first, hit, side="right") - 1
+
+
+def _count_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``term, documents`` for the terms, and a few others the filter lets through. Each task adds up its own documents."""
+    known = docs.sparkSession.sparkContext.broadcast(np.packbits(_filter_of(terms)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(known.value).astype(bool)
+        seen, documents = np.empty(0, np.uint64), np.empty(0, np.int64)
+        for batch in batches:
+            for texts in slices(batch.column(0).to_pylist()):
+                words, _, hit, row = _hits(texts, bits)
+                once = np.unique(np.stack([row.astype(np.uint64), words.hashes[hit]]), axis=1)[1]
+                seen, place = np.unique(np.concatenate([seen, once]), return_inverse=True)
+                documents = np.bincount(place, weights=np.concatenate([documents, np.ones(len(once), np.int64)]), minlength=len(seen)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(documents)], ["term", "documents"])
+
+    return docs.select("text").mapInArrow(count, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("with_term"))
+
+
+def _find_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``doc_id, text_key, term, start, end`` for every place of the terms, and of a few others the filter lets through."""
     known = docs.sparkSession.sparkContext.broadcast(np.packbits(_filter_of(terms)))
-    shift = np.uint64(65 - FILTER_BITS.bit_length())
 
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(known.value).astype(bool)
         for batch in batches:
             at = 0
             for texts in slices(batch.column(2).to_pylist()):
-                words, places = place_words(texts, apart=NOT_IN_TERMS)
-                hit = np.flatnonzero(bits[(words.hashes >> shift).astype(np.int64)])
-                row = np.searchsorted(words.first, hit, side="right") - 1
-                if spans:
-                    begins = np.cumsum((places.codes & 0xC0) != 0x80)
-                    start = begins[places.starts[hit]] - begins[places.begins[row]]
-                    length = begins[places.ends[hit] - 1] - begins[places.starts[hit]] + 1
-                else:
-                    fresh = np.unique(np.stack([row.astype(np.uint64), words.hashes[hit]]), axis=1, return_index=True)[1]
-                    hit, row = hit[fresh], row[fresh]
-                    start = length = np.zeros(len(hit), np.int64)
+                words, places, hit, row = _hits(texts, bits)
+                begins = np.cumsum((places.codes & 0xC0) != 0x80)
+                start = begins[places.starts[hit]] - begins[places.begins[row]]
+                end = start + begins[places.ends[hit] - 1] - begins[places.starts[hit]] + 1
                 rows = pa.array(row + at)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(words.hashes[hit].view(np.int64)),
-                     pa.array(start.astype(np.int32)), pa.array((start + length).astype(np.int32))],
+                     pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
                     ["doc_id", "text_key", "term", "start", "end"],
                 )
                 at += len(texts)
 
-    return docs.mapInArrow(look, "doc_id long, text_key long, term long, start int, end int")
+    return docs.mapInArrow(find, "doc_id long, text_key long, term long, start int, end int")
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -161,7 +179,7 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     contexts = near.where("term is not null").groupBy("entity", "term", "around").agg(F.count("*").alias("documents"))
     pairs = contexts.groupBy("entity", "term").agg(F.sum("documents").alias("together"), F.count("*").alias("contexts"))
     pairs = stored(pairs.where(F.col("contexts") >= LEAST_CONTEXTS).join(own, "entity"), "terms-near-entities")
-    counts = _seen(docs, pairs.select("term"), spans=False).groupBy("term").agg(F.count("*").alias("with_term"))
+    counts = _count_terms(docs, pairs.select("term"))
     information = F.log2(F.lit(float(max(total, 1))) / F.col("with_entity"))
     mutual = F.log2(F.col("together") * float(max(total, 1)) / F.col("with_entity") / F.col("with_term"))
     told = pairs.join(counts, "term").where(information > 0).groupBy("term").agg(F.max(mutual / information).alias("disclosure"))
@@ -178,7 +196,7 @@ def find_private_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     found = stored(_find_entities(plain), "entities")
     terms = stored(revealing_terms(plain, found), "revealing-terms")
-    places = stored(_seen(plain, terms, spans=True).distinct(), "revealing-places")
+    places = stored(_find_terms(plain, terms).distinct(), "revealing-places")
     spans = stored(
         places.join(terms, "term").groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct("start", "end", "disclosure"))).alias("terms")),
         "revealing-spans",
