@@ -9,7 +9,7 @@ JDBC scan as a pushed filter.
 from __future__ import annotations
 
 import re
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -99,3 +99,8 @@ def override_time(col: Column | str) -> Column:
         F.when(is_time & with_clock, F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd HH:mm:ss")))
         .when(is_time, F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd")))
     )
+
+
+def wall_clock_now() -> datetime:
+    """The current UTC time, to microseconds."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)

@@ -22,7 +22,6 @@ from lakeloader.sources.tables import (
     Source,
     extract_in_ranges,
     given_table,
-    range_split_for,
     scan_query,
 )
 from lakeloader.sources.tables import scan_table as read_source_table
@@ -45,11 +44,9 @@ def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_changed_since_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows a source query returns for 'changed since 2024-03-10', read as parallel txn_id ranges."""
-    sql = "SELECT * FROM pos_lines WHERE updated_at >= TIMESTAMP_NTZ'2024-03-10 00:00:00'"
-    source = _source(tables_dir, "pos_lines")
-    split = range_split_for(read_source_table(spark, source), "txn_id", 16)
-    return scan_query(spark, source, sql, view_name="pos_lines", split=split)
+    """The rows a source query returns for 'changed since 2024-03-10', read as parallel file ranges."""
+    sql = "SELECT * FROM {source} WHERE updated_at >= TIMESTAMP_NTZ'2024-03-10 00:00:00'"
+    return scan_query(spark, _source(tables_dir, "pos_lines"), sql)
 
 
 def lookback_extract(spark: SparkSession, tables_dir: str) -> DataFrame:

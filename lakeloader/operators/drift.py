@@ -75,7 +75,7 @@ def rows_missed_before(
     col, _ = change_value(source, change_column)
     before = source.where(col.isNotNull() & ~at_or_after(source, change_column, cutoff) & all_present(keys))
     target_keys = target.where(all_present(keys)).select(*keys).dropDuplicates(keys)
-    return before.dropDuplicates().join(target_keys, on=keys, how="left_anti").select(*source.columns)
+    return before.join(target_keys, on=keys, how="left_anti").select(*source.columns).dropDuplicates()
 
 
 def keys_behind_source(

@@ -1,21 +1,27 @@
 """Views over targets that hold several versions and copies of a row.
 
-Each of these is one or two hash aggregates with map-side partial aggregation, so
-a key or a group of identical rows holding a large share of the table is reduced
-inside every task before the shuffle rather than gathered into one task.
+Each of these aggregates partially inside every task, so a key or a group of
+identical rows holding a large share of the table is reduced before the shuffle
+rather than gathered into one task. Rows are compared by a 64-bit fingerprint
+first, so wide rows are not shuffled only to be counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloader.functions.keys import all_present
 from lakeloader.operators.extract import LOAD_TIMESTAMP
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """A hash of the columns that tells a NULL from a value and from a NULL elsewhere."""
+    return F.xxhash64(*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns])
+
+
 def current_rows(
     target: DataFrame,
     keys: Sequence[str],
@@ -46,8 +52,11 @@ def repeated_rows(target: DataFrame, ignore: str = LOAD_TIMESTAMP) -> DataFrame:
     Returns the shared columns, ``n_copies`` and ``n_loads`` (distinct values of ``ignore``).
     """
     shared = [c for c in target.columns if c != ignore]
+    marked = target.withColumn("_print", fingerprint(shared))
+    seen_twice = marked.groupBy("_print").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select("_print")
     return (
-        target.groupBy(*shared)
+        marked.join(seen_twice, "_print", "left_semi")
+        .groupBy(*shared)
         .agg(F.count(F.lit(1)).alias("n_copies"), F.countDistinct(F.col(ignore)).alias("n_loads"))
         .where(F.col("n_copies") >= 2)
     )
@@ -56,11 +65,12 @@ def repeated_rows(target: DataFrame, ignore: str = LOAD_TIMESTAMP) -> DataFrame:
 def duplicate_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys with no NULL part found in two or more rows, with row and distinct-row counts.
 
-    Distinct rows treat NULL as equal to NULL: rows are first grouped on every
-    column, which also collapses repeated identical rows inside each task.
+    Distinct rows treat NULL as equal to NULL. Only the keys and each row's
+    fingerprint are shuffled.
     """
     keys = list(keys)
-    distinct_rows = frame.where(all_present(keys)).groupBy(*frame.columns).agg(F.count(F.lit(1)).alias("_n"))
+    marked = frame.where(all_present(keys)).select(*keys, fingerprint(frame.columns).alias("_print"))
+    distinct_rows = marked.groupBy(*keys, "_print").agg(F.count(F.lit(1)).alias("_n"))
     return (
         distinct_rows.groupBy(*keys)
         .agg(F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))

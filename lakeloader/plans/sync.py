@@ -17,7 +17,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeloader.functions.time import NO_OVERRIDE, to_datetime
+from lakeloader.functions.time import NO_OVERRIDE, to_datetime, wall_clock_now
 from lakeloader.operators.extract import add_load_timestamp, filter_since
 from lakeloader.plans.ledger import RunRecord, record_run
 from lakeloader.plans.specs import (
@@ -137,6 +137,7 @@ def run_sync_job(
     ``read_source`` returns a spec's source frame and raises when the source does
     not exist; such a load fails and stops the job. The watermark comes from
     ``ledger`` (or the ledger table at ``ledger_path``) as it stands before the run.
+    The recorded end is the time after the last load, unless the run names one.
     """
     ordered = sorted(specs, key=lambda s: (s.position, s.spec_id))
     check_runnable(ordered, run.force_full)
@@ -172,7 +173,7 @@ def run_sync_job(
                 job_name=run.job_name,
                 state=result.state,
                 started_on=to_datetime(run.started_on),
-                completed_on=None if run.completed_on is None else to_datetime(run.completed_on),
+                completed_on=to_datetime(run.completed_on) if run.completed_on else wall_clock_now(),
                 full_load_flag=run.force_full,
                 incremental_date=run.override,
                 environment=run.environment,
@@ -200,8 +201,8 @@ def dry_run(
 
     Per entry: its extract, write, cutoff and the rows the extract would carry,
     counted at the source (the cutoff is pushed into the scan). Status is
-    'ready', 'skipped', or 'missing_source' when the source cannot be read.
-    Every entry is reported, since nothing stops at a failure.
+    'ready', 'skipped', 'missing_source' when there is no such source, or the
+    error that a load would meet, such as an unknown change column. Every entry is reported, since nothing stops at a failure.
     """
     ordered = sorted(specs, key=lambda s: (s.position, s.spec_id))
     begin_time, _ = begin_time_for(ledger, run.job_name, run.override)
@@ -215,7 +216,9 @@ def dry_run(
                 if plan.extract != "everything":
                     source = filter_since(source, spec.cdc_column, plan.cutoff)
                 count, status = source.count(), "ready"
-            except Exception:
+            except KeyError:
                 status = "missing_source"
+            except Exception as error:
+                status = f"{type(error).__name__}: {str(error).splitlines()[0] if str(error) else ''}"
         rows.append((spec.position, spec.source, plan.target, plan.extract, plan.write, plan.cutoff, count, status))
     return spark.createDataFrame(rows, DRY_RUN_SCHEMA)

@@ -44,44 +44,33 @@ def succeeded_durations(ledger: DataFrame) -> DataFrame:
     return runs.select("job_name", seconds_between("started_on", "completed_on").alias("duration_s"))
 
 
-def exact_quantiles(
-    frame: DataFrame, group: str, value: str, quantiles: dict[str, float], accuracy: int = 1_000
-) -> DataFrame:
+def exact_quantiles(frame: DataFrame, group: str, value: str, quantiles: dict[str, float], width: float = 1.0) -> DataFrame:
     """Exact nearest-rank quantiles per group: the smallest v with at least a fraction p of values <= v.
 
-    No group's values are gathered in one place. A mergeable sketch brackets
-    each quantile between two values whose ranks lie below and above the target
-    rank (its rank error is at most n/accuracy); rows below the bracket are only
-    counted, and the distinct values inside it, with their counts, are ranked
-    exactly. The bracket holds about 4n/accuracy of a group's rows, however
-    large the group is.
+    Values are counted per bucket of ``width``, which shows the bucket of each
+    quantile and its rank inside it; only that bucket's values are ranked. So no
+    group's values are gathered in one place, however many it has.
     """
-    eps = 1.0 / accuracy
-    probes = []
-    for p in quantiles.values():
-        probes += [max(0.0, p - 2 * eps), min(1.0, p + 2 * eps)]
-    rows = frame.where(F.col(value).isNotNull()).select(group, value)
-    sketch = rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, probes, accuracy).alias("_b")
+    bucketed = frame.where(F.col(value).isNotNull()).select(group, value, F.floor(F.col(value) / width).alias("_bucket"))
+    up_to_here = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    buckets = (
+        bucketed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_upto", F.sum("_n").over(up_to_here))
+        .withColumn("_all", F.sum("_n").over(Window.partitionBy(group)))
+    )
+    ranks = F.array(*[
+        F.struct(F.lit(name).alias("name"), F.greatest(F.ceil(F.col("_all") * F.lit(p)), F.lit(1)).alias("rank")) for name, p in quantiles.items()
+    ])
+    below = F.col("_upto") - F.col("_n")
+    sought = (
+        buckets.withColumn("_q", F.explode(ranks))
+        .where((F.col("_q.rank") > below) & (F.col("_q.rank") <= F.col("_upto")))
+        .select(group, "_bucket", F.col("_q.name").alias("_name"), (F.col("_q.rank") - below).alias("_rank"))
     )
-    result = sketch.select(group, "_n")
-    for i, (name, p) in enumerate(quantiles.items()):
-        lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
-        bounds = sketch.select(group, "_n", lo.alias("_lo"), hi.alias("_hi"), F.ceil(F.col("_n") * F.lit(p)).alias("_r"))
-        joined = rows.join(bounds, group)
-        below = joined.groupBy(group).agg(F.count(F.when(F.col(value) < F.col("_lo"), True)).alias("_below"))
-        candidates = (
-            joined.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-            .groupBy(group, value, "_r")
-            .agg(F.count(F.lit(1)).alias("_c"))
-        )
-        order = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-        ranked = candidates.join(below, group).withColumn("_cum", F.col("_below") + F.sum("_c").over(order))
-        picked = ranked.where(F.col("_cum") >= F.greatest(F.col("_r"), F.lit(1))).groupBy(group).agg(
-            F.min(value).alias(name)
-        )
-        result = result.join(picked, group, "left")
-    return result.drop("_n")
+    inside = bucketed.join(sought, [group, "_bucket"]).groupBy(group, "_name", "_rank", value).agg(F.count(F.lit(1)).alias("_n"))
+    order = Window.partitionBy(group, "_name").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    found = inside.withColumn("_upto", F.sum("_n").over(order)).where(F.col("_upto") >= F.col("_rank"))
+    return found.groupBy(group).agg(*[F.min(F.when(F.col("_name") == name, F.col(value))).alias(name) for name in quantiles])
 
 
 def duration_profile(ledger: DataFrame) -> DataFrame:

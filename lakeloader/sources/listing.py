@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+FOLDERS_PER_TASK = 8
 LISTING_SCHEMA = "folder string, name string, path string, size bigint, modified timestamp_ntz"
 
 
@@ -26,10 +27,8 @@ def _list_batches(root: str):
         local = root[len("file:"):] if root.startswith("file:") and not root.startswith("file://") else root
         filesystem, base = pafs.FileSystem.from_uri(local) if "://" in local else (pafs.LocalFileSystem(), local)
         for batch in batches:
-            rows = []
             for folder in batch["folder"]:
-                if folder is None:
-                    continue
+                rows = []
                 where = f"{base.rstrip('/')}/{folder.lstrip('/')}" if base else folder
                 selector = pafs.FileSelector(where, allow_not_found=True, recursive=False)
                 for info in filesystem.get_file_info(selector):
@@ -44,22 +43,22 @@ def _list_batches(root: str):
                             pd.Timestamp(info.mtime_ns, unit="ns").floor("us"),
                         )
                     )
-            yield pd.DataFrame(
-                rows, columns=["folder", "name", "path", "size", "modified"]
-            ).astype({"size": "int64", "modified": "datetime64[us]"})
+                yield pd.DataFrame(
+                    rows, columns=["folder", "name", "path", "size", "modified"]
+                ).astype({"size": "int64", "modified": "datetime64[us]"})
 
     return run
 
 
-def list_files(folders: DataFrame, root: str = "", tasks: int | None = None) -> DataFrame:
+def list_files(folders: DataFrame, root: str = "", folders_per_task: int = FOLDERS_PER_TASK) -> DataFrame:
     """One row per file directly inside each listed folder: folder, name, path, size, modified.
 
     ``folders`` has a string column ``folder``; folders are taken relative to
     ``root`` (a local path or a filesystem URI) and shown as given. Empty files
     and hidden names are listed; subfolders are not entered. Modification times
-    are wall-clock UTC.
+    are wall-clock UTC. The number of tasks follows the number of folders, since
+    a listing waits for the share and not for data.
     """
     distinct = folders.select("folder").where(F.col("folder").isNotNull()).distinct()
-    if tasks:
-        distinct = distinct.repartition(tasks)
-    return distinct.mapInPandas(_list_batches(root), LISTING_SCHEMA)
+    tasks = distinct.count() // folders_per_task + 1
+    return distinct.repartition(tasks).mapInPandas(_list_batches(root), LISTING_SCHEMA)

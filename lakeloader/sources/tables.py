@@ -119,45 +119,34 @@ def scan_table(spark: SparkSession, source: Source, split: RangeSplit | None = N
     raise ValueError(f"unknown source kind {source.kind!r}")
 
 
-def scan_query(
-    spark: SparkSession,
-    source: Source,
-    sql: str,
-    view_name: str | None = None,
-    split: RangeSplit | None = None,
-) -> DataFrame:
-    """The result of a SQL query that the source evaluates.
+def scan_query(spark: SparkSession, source: Source, sql: str, split: RangeSplit | None = None) -> DataFrame:
+    """The result of a SQL query that the source evaluates; ``{source}`` stands for the table in it.
 
     For JDBC the query runs in the database as a derived table, split into
-    parallel ranges when ``split`` is given. For files and catalog tables the
-    source is exposed as a view named ``view_name`` and Spark evaluates the
-    query, with its filter pushed into the scan; a ``split`` then lays the
-    result out by range (see :func:`extract_in_ranges`).
+    parallel ranges when ``split`` is given. For files and catalog tables Spark
+    evaluates it, with its filter pushed into the scan, and reads file ranges in
+    parallel as it is; ``split`` is not needed there.
     """
     if source.kind == "jdbc":
-        reader = spark.read.format("jdbc").options(**source.options).option("dbtable", f"({sql}) extract_q")
+        query = sql.replace("{source}", source.location)
+        reader = spark.read.format("jdbc").options(**source.options).option("dbtable", f"({query}) extract_q")
         if split is not None:
             reader = reader.options(**split.jdbc_options())
         return reader.load()
-    name = view_name or source.location.rstrip("/").rsplit("/", 1)[-1].split(".")[0]
-    scan_table(spark, source).createOrReplaceTempView(name)
-    result = spark.sql(sql)
-    return result if split is None else extract_in_ranges(result, split)
+    return spark.sql(sql, source=scan_table(spark, source))
 
 
 def extract_in_ranges(frame: DataFrame, split: RangeSplit) -> DataFrame:
-    """Read a frame once and lay it out in the split's ranges, one range per partition.
+    """Read a frame once and lay it out by the split's ranges, every row once.
 
     Each row's range comes from the same stride rule as the JDBC reader's
     (rows below the lower bound or with a NULL value fall in the first range,
-    rows above the upper bound in the last), computed arithmetically, and the
-    rows are range-partitioned on it. Only the frame itself moves: the source
-    is scanned once, with its filters pushed down, however many ranges there
-    are. Every row is in exactly one range.
+    rows above the upper bound in the last), computed arithmetically. Adaptive
+    execution divides a range that holds much more than the others, so bounds
+    that the data has outgrown do not leave most rows to one task. The source is
+    scanned once, with its filters pushed down, however many ranges there are.
     """
-    return frame.withColumn("_range", split.range_index()).repartitionByRange(
-        split.partitions(), "_range"
-    ).drop("_range")
+    return frame.withColumn("_range", split.range_index()).hint("rebalance", "_range").drop("_range")
 
 
 def range_split_for(frame: DataFrame, column: str, num_partitions: int) -> RangeSplit:

@@ -19,11 +19,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lakeloader.functions.time import wall_clock_now
 from lakeloader.operators.extract import LOAD_TIMESTAMP, add_load_timestamp
 from lakeloader.sinks.journal import FINISHED, is_finished, journal_dir, recover
 from lakeloader.sinks.writes import finish_write, prepare_append, prepare_upsert
@@ -34,11 +35,6 @@ def micro_batch_id(checkpoint_path: str, epoch: int) -> str:
     return f"stream-{hashlib.sha1(checkpoint_path.encode('utf-8')).hexdigest()[:12]}-{epoch:012d}"
 
 
-def wall_clock_now() -> datetime:
-    """The load time of a micro-batch: the current UTC wall-clock time, to microseconds."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
-
-
 def stream_load(
     spark: SparkSession,
     landing_path: str,

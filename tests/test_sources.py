@@ -53,9 +53,9 @@ def test_catalog_and_file_sources(spark, tmp_path, numbers):
 def test_source_query_on_files_in_ranges(spark, tmp_path, numbers):
     path = str(tmp_path / "numbers")
     numbers.write.parquet(path)
-    sql = "SELECT * FROM nums WHERE txn_id >= 100 OR txn_id IS NULL"
-    plain = scan_query(spark, Source.files(path), sql, view_name="nums")
-    ranged = scan_query(spark, Source.files(path), sql, view_name="nums", split=RangeSplit("txn_id", 0, 1200, 6))
+    sql = "SELECT * FROM {source} WHERE txn_id >= 100 OR txn_id IS NULL"
+    plain = scan_query(spark, Source.files(path), sql)
+    ranged = extract_in_ranges(plain, RangeSplit("txn_id", 0, 1200, 6))
     assert sorted(map(repr, plain.collect())) == sorted(map(repr, ranged.collect()))
     assert plain.where("txn_id IS NULL").count() == 2
 
@@ -63,3 +63,16 @@ def test_source_query_on_files_in_ranges(spark, tmp_path, numbers):
 def test_stride_matches_integer_division_toward_zero():
     assert RangeSplit("x", -50, 1197, 8).stride() == 149 - (-6)
     assert RangeSplit("x", 100_000_000, 100_500_000, 16).stride() == 31_250
+
+
+def test_rows_beyond_the_upper_bound_are_shared_between_tasks(spark, tmp_path):
+    path = str(tmp_path / "outgrown")
+    spark.range(0, 200_000, 1, 8).selectExpr("id AS txn_id", "uuid() AS note").write.parquet(path)
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        extract_in_ranges(spark.read.parquet(path), RangeSplit("txn_id", 0, 1_000, 4)).write.parquet(f"{path}-laid-out")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    files = spark.read.parquet(f"{path}-laid-out").where("txn_id >= 1000").groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 1 and sum(r["count"] for r in files) == 199_000
