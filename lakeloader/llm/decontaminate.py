@@ -31,8 +31,10 @@ BLOCK = 16
 LEAST_COSINE = 0.65
 # A passage must also reach this share of the item's own length along the item's direction.
 LEAST_REACH = 0.6
-# Words in more than this share of the blocks say little about a passage and have no weight.
+# Words in more than this share of the blocks say little about a passage and have no weight,
+# unless they are among the rarest words of an item's block.
 MOST_FREQUENT = 0.005
+RAREST_WORDS = 6
 # Share of an item's words, and of its answer's, that must occur in order.
 LEAST_COMMON = 0.6
 LEAST_ANSWER = 0.5
@@ -117,8 +119,8 @@ def _unpacked(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[tu
             yield some.column(0), np.frombuffer(b"".join(packed), np.uint16), np.concatenate([[0], np.cumsum([len(p) // 2 for p in packed])])
 
 
-def feature_weights(encoded: DataFrame) -> np.ndarray:
-    """Inverse passage frequency of every feature over all blocks; 0 for the words no item has."""
+def feature_weights(encoded: DataFrame, items: Items) -> np.ndarray:
+    """Inverse passage frequency over all blocks of the features that tell the items apart; 0 for all others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(FEATURES, np.int64)
@@ -130,10 +132,15 @@ def feature_weights(encoded: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(found[seen])], ["feature", "passages"])
 
     counts = encoded.mapInArrow(count, "feature int, passages long").groupBy("feature").agg(F.sum("passages").alias("passages")).toArrow()
-    weights = np.zeros(FEATURES, np.float32)
-    seen, passages = counts["feature"].to_numpy(), counts["passages"].to_numpy()
+    passages = np.zeros(FEATURES, np.int64)
+    passages[counts["feature"].to_numpy()] = counts["passages"].to_numpy()
     total = encoded.agg(F.sum(F.ceil(F.length("words") / (2 * BLOCK)))).first()[0] or 0
-    weights[seen] = np.where(passages <= MOST_FREQUENT * total + BLOCK, np.log1p(total / passages), 0)
+    telling = passages <= MOST_FREQUENT * total
+    for words in items.words:
+        for at in range(0, len(words), BLOCK):
+            block = np.unique(words[at : at + BLOCK])
+            telling[block[np.argsort(passages[block], kind="stable")[:RAREST_WORDS]]] = True
+    weights = np.where(telling & items.used, np.log1p(total / np.maximum(passages, 1)), 0).astype(np.float32)
     weights[0] = 0
     return weights
 
@@ -235,7 +242,7 @@ def find_leaks(
     columns = [F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text"), (F.col(answer) if answer else F.lit(None)).cast("string").alias("answer")]
     items = read_items(benchmark.select(*columns).collect())
     encoded = stored(_encode(docs, doc_id, text, items.used), "passages")
-    weights = feature_weights(encoded)
+    weights = feature_weights(encoded, items)
     projection = latent_basis(encoded, items, weights) * weights[:, None]
     passes = [slice(at, at + ITEMS_PER_PASS) for at in range(0, max(1, len(items.ids)), ITEMS_PER_PASS)]
     found = [_search(encoded, Items(items.ids[p], items.words[p], items.answers[p], items.used), weights, projection) for p in passes]

@@ -20,7 +20,7 @@ from lakeloader.llm.frames import stored, without
 MAX_EDITS = 1
 # Shorter lines are near too many others; they only count as repeats when equal.
 LEAST_CHARS = 20
-FILTER_BITS = 2**21
+FILTER_BITS = 2**19
 SPACES = " \t\n\x0b\f\r"
 
 

@@ -32,7 +32,7 @@ CHUNKS = 8
 CHUNK_SYMBOLS = 5
 # Documents compared at once in one task; larger families are split into blocks of this size.
 BLOCK = 256
-FILTER_BITS = 2**22
+FILTER_BITS = 2**19
 
 _FACTORS = np.random.default_rng(3).integers(0, 2**63, CHUNKS * CHUNK_SYMBOLS, dtype=np.uint64) | np.uint64(1)
 
@@ -194,8 +194,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     of about 2 in 100,000 and closer pairs less often.
     """
     sketches = stored(sketch_documents(docs, doc_id, text, shingle_words), "near-sketches")
-    classes = stored(sketches.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("first")), "near-classes")
-    links = _links(_gather(docs, text, doc_id, sketches, classes), shingle_words, percent)
+    known_first = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")
+    classes = stored(sketches.where("node is not null").groupBy("node").agg(F.min(known_first).alias("first")), "near-classes")
+    links = stored(_links(_gather(docs, text, doc_id, sketches, classes), shingle_words, percent), "near-links")
     components = stored(connected_components(links).join(classes, "node"), "near-components")
     firsts = stored(components.groupBy("component").agg(F.min("first").alias("lowest")), "near-firsts")
     lowest = stored(components.join(firsts, "component").select("node", "lowest"), "near-lowest")
@@ -216,8 +217,8 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     found = near_duplicates(docs, doc_id, text, shingle_words, percent).groupBy("doc_id", "text_key")
     found = found.agg(F.bool_and(F.col("kept") & F.col("first_text")).alias("stays"), F.count("*").alias("rows"))
     changed = stored(found.where("not stays or rows > 1"), "near-changed").toDF("c_id", "c_key", "stays", "rows")
-    same = F.col(doc_id).cast("long").eqNullSafe(F.col("c_id")) & F.xxhash64(text).eqNullSafe(F.col("c_key"))
     repeated = changed.where("stays")
     maybe = build_filter(repeated, "c_key", FILTER_BITS)
-    once = docs.where(maybe.contains(F.xxhash64(text))).join(repeated, same).dropDuplicates(["c_id", "c_key"]).select(*[docs[f"`{c}`"] for c in docs.columns])
-    return docs.join(changed, same, "left_anti").union(once)
+    same = lambda other: F.col(doc_id).cast("long").eqNullSafe(other["c_id"]) & F.xxhash64(text).eqNullSafe(other["c_key"])
+    once = docs.where(maybe.contains(F.xxhash64(text))).join(repeated, same(repeated), "left_semi").dropDuplicates([doc_id, text])
+    return docs.join(changed, same(changed), "left_anti").union(once)

@@ -221,9 +221,10 @@ def sanitise(docs: DataFrame, private: DataFrame, doc_id: str = "doc_id", text:
     label = lambda kind: F.concat(F.lit("["), F.get(F.array(*map(F.lit, KINDS)), kind), F.lit("]"))
     base = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), label(s["kind"]).alias("new")))
     told = F.transform("terms", lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), F.when(t["disclosure"] >= REMOVE, "").otherwise("[term]").alias("new")))
-    joined = docs.join(private, F.col(doc_id).cast("long").eqNullSafe(F.col("p_id")) & (F.xxhash64(text) == F.col("p_key")), "left")
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("key"))
+    joined = rows.join(private, F.col("id").eqNullSafe(F.col("p_id")) & (F.col("key") == F.col("p_key")), "left")
     begin = F.struct(F.lit("").alias("text"), F.lit(0).alias("done"))
-    old = F.col(text)
+    old = F.col(f"row.`{text}`")
 
     def replace(state: Column, span: Column) -> Column:
         gap = F.substring(old, state["done"] + 1, span["start"] - state["done"])
@@ -232,4 +233,4 @@ def sanitise(docs: DataFrame, private: DataFrame, doc_id: str = "doc_id", text:
         )
 
     new = F.aggregate(F.sort_array(F.concat(base, told)), begin, replace, lambda s: F.concat(s["text"], F.substring(old, s["done"] + 1, F.length(old))))
-    return joined.select(*[F.when(F.size("spans") + F.size("terms") > 0, new).otherwise(old).alias(c) if c == text else docs[f"`{c}`"] for c in docs.columns])
+    return joined.select(*[F.when(F.size("spans") + F.size("terms") > 0, new).otherwise(old).alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])

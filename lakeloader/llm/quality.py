@@ -24,7 +24,7 @@ LINE_CHARS = 160
 LEAST_DOCUMENTS = 20
 HOST_PERMILLE = 5
 # A document is depleted when boilerplate lines hold more of its characters than this.
-DEPLETED_PERCENT = 80
+DEPLETED_PERCENT = 95
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
