@@ -60,8 +60,8 @@ def load_volume_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_failure_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failure probability of the most recent runs from a model trained on the earlier ones."""
-    return failure_risk(given_table(spark, tables_dir, "job_runs"))
+    """Failure probability of every run that waits or is starting, learned from the runs that have ended."""
+    return failure_risk(given_table(spark, tables_dir, "job_runs"), given_table(spark, tables_dir, "load_history"))
 
 
 def target_load_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,24 +1,19 @@
-"""Which upcoming sync runs are likely to fail, learned from past run states.
+"""Which upcoming sync runs are likely to fail, learned from past runs and their loads.
 
-Finished runs are labelled (FAILED, ERROR or TIMEOUT is a failure, SUCCEEDED is
-not; runs in other states are left out) and split by start time: the earliest
-runs train the model and the latest ``holdout_fraction`` are scored as the
-upcoming ones. Features are what is known before a run starts: its job,
-environment, force-full flag, hour of day and weekday. A run's own loads are
-never used, since they reveal its outcome.
-
-The model is naive Bayes with Laplace smoothing, learned with aggregations:
-runs are unpivoted to (run, feature, value) rows, counted per value and class,
-and turned into one log-likelihood ratio per feature value. That table has one
-row per distinct feature value, so it stays small however many runs there are;
-scoring joins it back and sums per run. Everything runs as Spark aggregates and
-joins, with no per-row Python.
+Runs that have ended are labelled (FAILED, ERROR or TIMEOUT is a failure,
+SUCCEEDED is not; other states teach nothing). Runs that wait or are starting are
+scored. Features are what is known before a run starts: its job, whether it is
+forced to load in full, its hour and weekday, and how the loads of the job's
+earlier days went. A run's own loads are never used, since they reveal its outcome.
 """
 
 from __future__ import annotations
 
-import math
-
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,69 +21,63 @@ from lakeloader.functions.time import micros_since_epoch
 from lakeloader.plans.watermarks import SUCCEEDED
 from lakeloader.reports.runs import FAILED_STATES, distinct_runs
 
-FEATURES = ["job_name", "environment", "forced", "hour", "weekday"]
+UPCOMING_STATES = ["WAITING", "STARTING"]
+CATEGORIES = ["job_name", "hour", "weekday"]
+# How many days before a run its job's loads are looked at.
+HISTORY_DAYS = 7
+
+
+def load_history_by_day(runs: DataFrame, loads: DataFrame) -> DataFrame:
+    """``job_name, day, n_loads, n_failed``: how the loads of each job went on each day."""
+    of_jobs = loads.join(runs.select("run_id", "job_name"), "run_id")
+    failed = F.count(F.when(F.col("status") == "failed", True))
+    return of_jobs.groupBy("job_name", F.to_date("started_at").alias("day")).agg(F.count(F.lit(1)).alias("n_loads"), failed.alias("n_failed"))
 
 
-def labelled_runs(ledger: DataFrame) -> DataFrame:
-    runs = distinct_runs(ledger).where(F.col("state").isin([SUCCEEDED, *FAILED_STATES]))
-    return runs.select(
+def run_features(ledger: DataFrame, loads: DataFrame) -> DataFrame:
+    """One row per run with its features and, where the run has ended, ``failed`` (0 or 1)."""
+    runs = distinct_runs(ledger).select(
         "run_id",
-        "job_name",
+        F.coalesce("job_name", F.lit("")).alias("job_name"),
         "state",
         "started_on",
-        F.coalesce(F.col("environment"), F.lit("")).alias("environment"),
-        (F.upper(F.trim(F.coalesce(F.col("full_load_flag"), F.lit("")))) == "Y").cast("string").alias("forced"),
+        F.to_date("started_on").alias("run_day"),
         F.hour("started_on").cast("string").alias("hour"),
         F.dayofweek("started_on").cast("string").alias("weekday"),
-        F.col("state").isin(FAILED_STATES).cast("int").alias("failed"),
-        micros_since_epoch("started_on").alias("_us"),
-    )
-
-
-def _unpivot(runs: DataFrame) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value")) for f in FEATURES])
-    return runs.select("run_id", "failed", F.explode(pairs).alias("_fv")).select(
-        "run_id", "failed", "_fv.feature", "_fv.value"
-    )
-
-
-def train_failure_model(train: DataFrame, smoothing: float = 1.0) -> tuple[DataFrame, float]:
-    """(value table, prior): log-likelihood ratio per (feature, value) and the prior log-odds.
-
-    The class totals are two numbers, read to the driver and used as literals.
-    """
-    totals = train.agg(F.sum("failed").alias("n_fail"), F.count(F.lit(1)).alias("n_all")).first()
-    n_fail = float(totals["n_fail"] or 0)
-    n_ok = float(totals["n_all"] or 0) - n_fail
-    counts = _unpivot(train).groupBy("feature", "value").agg(
-        F.sum("failed").cast("double").alias("fail"), F.count(F.lit(1)).cast("double").alias("all")
-    )
-    arity = counts.groupBy("feature").agg(F.count(F.lit(1)).cast("double").alias("k"))
-    a = F.lit(smoothing)
-    fail_given = (F.col("fail") + a) / (F.lit(n_fail) + a * F.col("k"))
-    ok_given = (F.col("all") - F.col("fail") + a) / (F.lit(n_ok) + a * F.col("k"))
-    table = counts.join(arity, "feature").select("feature", "value", (F.log(fail_given) - F.log(ok_given)).alias("llr"))
-    prior = math.log((n_fail + smoothing) / (n_ok + smoothing))
-    return table, prior
-
-
-def score_runs(runs: DataFrame, table: DataFrame, prior: float) -> DataFrame:
-    """Each run with p_fail; a feature value never seen in training adds nothing."""
-    evidence = (
-        _unpivot(runs)
-        .join(table, ["feature", "value"], "left")
-        .groupBy("run_id")
-        .agg(F.sum(F.coalesce(F.col("llr"), F.lit(0.0))).alias("_llr"))
+        F.coalesce((F.col("full_load_flag") == "Y").cast("double"), F.lit(0.0)).alias("forced"),
+        F.when(F.col("state").isin(FAILED_STATES), 1.0).when(F.col("state") == SUCCEEDED, 0.0).alias("failed"),
     )
-    logit = F.col("_llr") + F.lit(prior)
-    return runs.join(evidence, "run_id").withColumn("p_fail", F.lit(1.0) / (F.lit(1.0) + F.exp(-logit)))
-
-
-def failure_risk(ledger: DataFrame, holdout_fraction: float = 0.2) -> DataFrame:
-    """Held-out (latest) runs with their label ``failed`` and predicted ``p_fail``."""
-    runs = labelled_runs(ledger)
-    split_at = runs.approxQuantile("_us", [1.0 - holdout_fraction], 0.001)[0]
-    train = runs.where(F.col("_us") < F.lit(split_at))
-    upcoming = runs.where(F.col("_us") >= F.lit(split_at))
-    table, prior = train_failure_model(train)
-    return score_runs(upcoming, table, prior).select("run_id", "job_name", "started_on", "state", "failed", "p_fail")
+    # Each day's loads count for the days after it, so the join needs no range condition.
+    daily = load_history_by_day(runs, loads).withColumn("run_day", F.explode(F.transform(F.sequence(F.lit(1), F.lit(HISTORY_DAYS)), lambda d: F.date_add("day", d))))
+    before = daily.groupBy("job_name", "run_day").agg(F.sum("n_loads").alias("n_loads"), F.sum("n_failed").alias("n_failed"))
+    share = F.coalesce(F.col("n_failed") / F.col("n_loads"), F.lit(0.0)).alias("failed_share")
+    joined = runs.join(before, ["job_name", "run_day"], "left")
+    filled = [F.coalesce(name, F.lit("")).alias(name) for name in CATEGORIES]
+    return joined.select("run_id", "state", "started_on", "failed", "forced", share, *filled)
+
+
+def train_failure_model(past: DataFrame) -> PipelineModel:
+    """A logistic regression over the features of labelled runs; categories never seen in training count as their own."""
+    stages = [
+        StringIndexer(inputCols=CATEGORIES, outputCols=[f"{c}_index" for c in CATEGORIES], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{c}_index" for c in CATEGORIES], outputCols=[f"{c}_code" for c in CATEGORIES]),
+        VectorAssembler(inputCols=[*(f"{c}_code" for c in CATEGORIES), "forced", "failed_share"], outputCol="features"),
+        LogisticRegression(labelCol="failed", regParam=0.01),
+    ]
+    return Pipeline(stages=stages).fit(past)
+
+
+def failure_risk(ledger: DataFrame, loads: DataFrame) -> DataFrame:
+    """``run_id, job_name, started_on, state, p_fail`` for every run that waits or is starting."""
+    runs = run_features(ledger, loads)
+    model = train_failure_model(runs.where(F.col("failed").isNotNull()))
+    scored = model.transform(runs.where(F.col("state").isin(UPCOMING_STATES)))
+    return scored.select("run_id", "job_name", "started_on", "state", vector_to_array("probability")[1].alias("p_fail"))
+
+
+def held_out_auc(ledger: DataFrame, loads: DataFrame, fraction: float = 0.2) -> float:
+    """How well a model trained on the earlier runs ranks the latest ``fraction`` of them: 0.5 is chance, 1 is perfect."""
+    past = run_features(ledger, loads).where(F.col("failed").isNotNull()).withColumn("_at", micros_since_epoch("started_on"))
+    split_at = past.approxQuantile("_at", [1.0 - fraction], 0.001)[0]
+    scored = train_failure_model(past.where(F.col("_at") < split_at)).transform(past.where(F.col("_at") >= split_at))
+    return BinaryClassificationEvaluator(labelCol="failed").evaluate(scored)

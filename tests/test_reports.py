@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from lakeloader.jobs import operations, quality
-from lakeloader.reports.prediction import failure_risk
+from lakeloader.reports.prediction import failure_risk, held_out_auc
 from lakeloader.reports.runs import duration_profile, exact_quantiles, volume_anomalies
 
 
@@ -111,9 +111,9 @@ def test_volume_anomalies_flag_planted_outliers(spark):
     assert flagged == {50, 150, 250}
 
 
-def test_failure_prediction_beats_chance_on_held_out_runs(spark):
+def test_upcoming_runs_are_scored_from_past_runs_and_loads(spark):
     rnd = random.Random(11)
-    runs = []
+    runs, loads, bad_days = [], [], set()
     for i in range(1500):
         job = rnd.choice(["flaky-prod", "steady-prod", "steady-dev"])
         start = datetime(2024, 1, 1) + timedelta(minutes=37 * i)
@@ -121,17 +121,16 @@ def test_failure_prediction_beats_chance_on_held_out_runs(spark):
         if start.hour in (1, 2):
             fail_rate += 0.3
         state = "FAILED" if rnd.random() < fail_rate else "SUCCEEDED"
-        runs.append((i, job, state, start, "N", job.rsplit("-", 1)[1]))
-    ledger = spark.createDataFrame(
-        runs, "run_id long, job_name string, state string, started_on timestamp_ntz, full_load_flag string, environment string"
-    )
-    scored = failure_risk(ledger).collect()
-    assert 200 <= len(scored) <= 400
-    pos = [r["p_fail"] for r in scored if r["failed"] == 1]
-    neg = [r["p_fail"] for r in scored if r["failed"] == 0]
-    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
-    auc = wins / (len(pos) * len(neg))
-    assert auc > 0.8
+        runs.append((i, job, state, start, "N"))
+        loads.append((i, "failed" if state == "FAILED" else "ok", start))
+    upcoming = [(9001, "flaky-prod", "WAITING"), (9002, "steady-prod", "STARTING"), (9003, "new-job", "WAITING"), (9004, "steady-prod", "RUNNING")]
+    runs += [(i, job, state, start + timedelta(hours=1), "N") for i, job, state in upcoming]
+    ledger = spark.createDataFrame(runs, "run_id long, job_name string, state string, started_on timestamp_ntz, full_load_flag string")
+    history = spark.createDataFrame(loads, "run_id long, status string, started_at timestamp_ntz")
+    scored = {r["run_id"]: r["p_fail"] for r in failure_risk(ledger, history).collect()}
+    assert set(scored) == {9001, 9002, 9003}
+    assert scored[9001] > 0.4 > 0.2 > scored[9002]
+    assert held_out_auc(ledger, history) > 0.8
 
 
 def test_exact_quantiles_with_a_hot_group_and_ties(spark):
