@@ -140,12 +140,12 @@ def convert_archives(archives: DataFrame, target: str, key_header: str, least_re
     """Write every ARC record as a WARC record into gzipped files under ``target``.
 
     Of records with equal payloads of at least ``least_revisit_bytes``, the one
-    with the smallest key (then archive and position; NULL keys first) stays a
+    with the smallest key (then archive and position; NULL keys last) stays a
     response and the others refer to it.
     """
     records = read_arc(archives, key_header)
     index = stored(records.select("archive", "position", "key", "payload_bytes", "digest"), "arc-index").where(F.col("payload_bytes") >= least_revisit_bytes)
-    place = F.struct("key", "archive", "position")
+    place = F.struct(F.col("key").isNull().alias("unknown"), "key", "archive", "position")
     first = stored(index.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1").select("digest", "first"), "arc-first")
     revisits = stored(
         index.join(first, "digest").where(place != F.col("first"))
