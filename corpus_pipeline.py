@@ -16,13 +16,13 @@ from lakeloader.llm.frames import stored, without
 from lakeloader.llm.jobs import RANKS_FILE
 from lakeloader.llm.line_dedup import remove_repeated_lines
 from lakeloader.llm.near_duplicates import drop_near_duplicates
-from lakeloader.llm.quality import judge_documents
+from lakeloader.llm.quality import keep_good_documents
 from lakeloader.llm.tokens import encode_documents
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules, unchanged."""
-    return judge_documents(docs).where("kept").select(*docs.columns)
+    return keep_good_documents(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

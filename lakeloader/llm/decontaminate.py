@@ -32,7 +32,7 @@ LEAST_COSINE = 0.65
 # A passage must also reach this share of the item's own length along the item's direction.
 LEAST_REACH = 0.6
 # Words in more than this share of the blocks say little about a passage and have no weight,
-# unless they are among the rarest words of an item's block.
+# unless they are among the rarest words of an item's first or last block.
 MOST_FREQUENT = 0.005
 RAREST_WORDS = 6
 # Share of an item's words, and of its answer's, that must occur in order.
@@ -137,8 +137,7 @@ def feature_weights(encoded: DataFrame, items: Items) -> np.ndarray:
     total = encoded.agg(F.sum(F.ceil(F.length("words") / (2 * BLOCK)))).first()[0] or 0
     telling = passages <= MOST_FREQUENT * total
     for words in items.words:
-        for at in range(0, len(words), BLOCK):
-            block = np.unique(words[at : at + BLOCK])
+        for block in (np.unique(words[:BLOCK]), np.unique(words[-BLOCK:])):
             telling[block[np.argsort(passages[block], kind="stable")[:RAREST_WORDS]]] = True
     weights = np.where(telling & items.used, np.log1p(total / np.maximum(passages, 1)), 0).astype(np.float32)
     weights[0] = 0

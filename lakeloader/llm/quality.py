@@ -99,6 +99,33 @@ def frequent_lines(lines: DataFrame, texts_per_host: DataFrame) -> DataFrame:
     )
 
 
+def _host_and_text(text: str, host: str) -> list[Column]:
+    return [F.col(host).cast("string").alias("host"), F.xxhash64(text).alias("text_key")]
+
+
+def boilerplate_in_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+    """``b_host, b_key, chars, depleted`` for every text of a host that holds boilerplate lines.
+
+    ``chars`` is how many characters those lines have, and ``depleted`` says whether little else is left.
+    """
+    keys = _host_and_text(text, host)
+    short = docs.select(*keys, F.length(F.translate(text, SPACES, "")).alias("word_chars"), F.posexplode(_line_keys(F.col(text))).alias("place", "l"))
+    short = short.select("host", "text_key", "word_chars", "place", "l.*")
+    texts = docs.select(*keys).distinct().groupBy(F.col("host").alias("of_host")).agg(F.count("*").alias("texts"))
+    frequent = stored(frequent_lines(short, texts), "frequent-lines").toDF("f_host", "f_line")
+    found = short.join(frequent, F.col("host").eqNullSafe(F.col("f_host")) & (F.col("line") == F.col("f_line")))
+    totals = (
+        found.select("host", "text_key", "word_chars", "place", "chars").distinct()
+        .groupBy(F.col("host").alias("b_host"), F.col("text_key").alias("b_key")).agg(F.sum("chars").alias("chars"), F.max("word_chars").alias("word_chars"))
+    )
+    depleted = 100 * F.col("chars") > DEPLETED_PERCENT * F.col("word_chars")
+    return stored(totals.select("b_host", "b_key", "chars", depleted.alias("depleted")), "boilerplate")
+
+
+def _fails(measured: Column) -> Column:
+    return (measured["n_words"] < LEAST_WORDS) | (100 * measured["n_repeat_words"] > MOST_REPEATED_PERCENT * measured["n_words"])
+
+
 def judge_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """The documents with the ``MEASURES``, ``boilerplate_chars``, ``base_failed`` and ``kept`` added or replaced.
 
@@ -107,23 +134,19 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source") -
     ``base_failed`` and not depleted by its host's boilerplate lines. NULL text
     is empty; documents without a host form one host.
     """
-    added = [*MEASURES, "boilerplate_chars", "base_failed", "kept"]
-    keys = [F.col(host).cast("string").alias("host"), F.xxhash64(text).alias("text_key")]
-    short = docs.select(*keys, F.posexplode(_line_keys(F.col(text))).alias("place", "l")).select("host", "text_key", "place", "l.*")
-    texts = docs.select(*keys).distinct().groupBy(F.col("host").alias("of_host")).agg(F.count("*").alias("texts"))
-    frequent = stored(frequent_lines(short, texts), "frequent-lines").toDF("f_host", "f_line")
-    boilerplate = stored(
-        short.join(frequent, F.col("host").eqNullSafe(F.col("f_host")) & (F.col("line") == F.col("f_line")))
-        .select("host", "text_key", "place", "chars").distinct()
-        .groupBy(F.col("host").alias("b_host"), F.col("text_key").alias("b_key")).agg(F.sum("chars").alias("chars")),
-        "boilerplate",
-    )
-    rest = without(docs, added)
-    rows = rest.select(F.struct(*[rest[f"`{c}`"] for c in rest.columns]).alias("row"), *keys, measure(F.col(text)).alias("found"))
-    chars = F.coalesce("chars", F.lit(0))
-    found = rows.join(boilerplate, F.col("host").eqNullSafe(F.col("b_host")) & (F.col("text_key") == F.col("b_key")), "left").select(
-        "row.*", "found.*", chars.alias("boilerplate_chars")
+    boilerplate = boilerplate_in_documents(docs, text, host)
+    rest = without(docs, [*MEASURES, "boilerplate_chars", "base_failed", "kept"])
+    row = F.struct(*[rest[f"`{c}`"] for c in rest.columns]).alias("row")
+    rows = docs.select(row, *_host_and_text(text, host), measure(F.col(text)).alias("found"))
+    joined = rows.join(boilerplate, F.col("host").eqNullSafe(F.col("b_host")) & (F.col("text_key") == F.col("b_key")), "left")
+    failed = _fails(F.col("found"))
+    return joined.select(
+        "row.*", "found.*", F.coalesce("chars", F.lit(0)).alias("boilerplate_chars"), failed.alias("base_failed"), (~failed & ~F.coalesce("depleted", F.lit(False))).alias("kept")
     )
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    depleted = 100 * F.col("boilerplate_chars") > DEPLETED_PERCENT * F.col("word_chars")
-    return found.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~depleted)
+
+
+def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+    """The documents that ``judge_documents`` keeps, as they are. Only the few depleted ones are looked up by a join."""
+    depleted = stored(boilerplate_in_documents(docs, text, host).where("depleted").select("b_host", "b_key"), "depleted")
+    same = docs[host].cast("string").eqNullSafe(depleted["b_host"]) & (F.xxhash64(docs[text]) == depleted["b_key"])
+    return docs.where(~let(measure(F.col(text)), _fails)).join(depleted, same, "left_anti")

@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from lakeloader.llm.quality import MEASURES, judge_documents
+from lakeloader.llm.quality import MEASURES, judge_documents, keep_good_documents
 from tests.llm.conftest import documents
 
 
@@ -35,7 +35,9 @@ def test_a_document_of_boilerplate_lines_is_rejected(spark):
     name = lambda i: "".join(chr(97 + int(digit)) for digit in str(i))
     rows = [(i, f"Text {name(i)} tells of matter {name(i * 7)} in its own words, and quite a few of them.\n{footer}\n{menu}", "a") for i in range(40)]
     rows += [(100, f"{footer}\n{menu}", "a"), (101, f"{footer}\n{menu}", "b"), *[(200 + i, rows[0][1], "c") for i in range(60)]]
-    kept = {r["doc_id"]: r["kept"] for r in judge_documents(documents(spark, rows)).collect()}
+    docs = documents(spark, rows)
+    kept = {r["doc_id"]: r["kept"] for r in judge_documents(docs).collect()}
+    assert sorted(r["doc_id"] for r in keep_good_documents(docs).collect()) == sorted(i for i in kept if kept[i])
     assert not kept.pop(100)
     assert all(kept.values())
 
