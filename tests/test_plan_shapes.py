@@ -6,6 +6,8 @@ from datetime import date, datetime
 
 from lakeloader.operators.extract import add_load_timestamp, filter_lookback
 from lakeloader.operators.merge import delete_by_key, upsert_frames
+from lakeloader.operators.versions import duplicate_keys
+from lakeloader.reports.runs import duration_profile
 
 
 def plan_text(frame) -> str:
@@ -48,3 +50,20 @@ def test_small_batch_keys_are_broadcast_and_the_target_is_not_shuffled(spark, tm
     assert "BroadcastExchange" in plan and "BroadcastHashJoin" in plan and "LeftAnti" in plan
     assert plan.count("Exchange hashpartitioning") == 1
     assert with_broadcast.count() == 5000 - 50
+
+
+def test_counting_duplicate_keys_does_not_shuffle_whole_rows(spark, tmp_path):
+    path = str(tmp_path / "wide")
+    spark.range(0, 100).selectExpr("id % 40 AS k", "repeat('x', 500) AS note").write.parquet(path)
+    plan = plan_text(duplicate_keys(spark.read.parquet(path), ["k"]))
+    assert plan.count("Exchange hashpartitioning") <= 2
+    assert not any("note" in line for line in plan.splitlines() if "HashAggregate(" in line or "Exchange" in line)
+
+
+def test_run_durations_scan_the_ledger_a_few_times_only(spark, tmp_path):
+    path = str(tmp_path / "ledger")
+    start = datetime(2024, 3, 1)
+    spark.createDataFrame([(1, "j", "SUCCEEDED", start, start)], "run_id int, job_name string, state string, started_on timestamp_ntz, completed_on timestamp_ntz").write.parquet(path)
+    plan = plan_text(duration_profile(spark.read.parquet(path)))
+    assert plan.count("FileScan parquet") <= 3
+    assert plan.count("Exchange hashpartitioning") <= 9

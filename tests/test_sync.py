@@ -8,6 +8,7 @@ import pytest
 
 from lakeloader.plans.specs import InvalidSpecs, TableSpec, check_runnable, plan_load, spec_problem
 from lakeloader.plans.sync import SyncRun, dry_run, run_sync_job
+from lakeloader.reports.runs import duration_profile
 from lakeloader.sinks.lake import Lake
 
 SOURCE = "id int, changed_at timestamp_ntz, v string"
@@ -95,6 +96,7 @@ def test_manifest_run_loads_in_order_and_records_the_run(spark, tmp_path, source
     recorded = spark.read.parquet(ledger).collect()
     assert [(r["state"], r["started_on"]) for r in recorded] == [("SUCCEEDED", datetime(2024, 3, 20, 2, 15))]
     assert result.audit(spark).count() == 5
+    assert [(r["job_name"], r["n_runs"]) for r in duration_profile(spark.read.parquet(ledger)).collect()] == [("shop-sync-prod", 1)]
 
 
 def test_a_second_run_resumes_from_the_first_runs_start(spark, tmp_path, sources):
@@ -148,3 +150,8 @@ def test_dry_run_reports_every_entry_and_writes_nothing(spark, tmp_path, sources
     ]
     assert got[1][5] == datetime(2024, 3, 18) and got[2][5] == datetime(2024, 1, 1)
     assert not any(tmp_path.iterdir())
+
+
+def test_dry_run_names_the_error_of_a_bad_change_column(spark, sources):
+    status = dry_run(spark, [spec(1, "append", cdc="no_such_column")], sources, run()).first()["status"]
+    assert status not in ("ready", "missing_source") and "no_such_column" in status
