@@ -41,6 +41,8 @@ LEAST_ANSWER = 0.5
 # Without an answer of its own, the last quarter of an item counts as its answer.
 ANSWER_PART = 4
 ITEMS_PER_PASS = 2_000
+# Words compared with all items at once, which bounds a task's memory.
+SLICE_WORDS = 60_000
 
 DOC = "struct<doc_id:bigint,text_key:bigint>"
 
@@ -111,12 +113,16 @@ def _encode(docs: DataFrame, doc_id: str, text: str, used: np.ndarray) -> DataFr
     return docs.select(doc, F.col(text).alias("text")).mapInArrow(encode, f"doc {DOC}, words binary")
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Documents, their words in a row and where each begins, about ``SLICE_WORDS`` words at a time."""
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            some = batch.slice(at, rows)
-            packed = some.column(1).to_pylist()
-            yield some.column(0), np.frombuffer(b"".join(packed), np.uint16), np.concatenate([[0], np.cumsum([len(p) // 2 for p in packed])])
+        packed = batch.column(1).to_pylist()
+        ends = np.cumsum([len(p) // 2 for p in packed])
+        part = ends // SLICE_WORDS
+        edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(packed)]
+        for start, end in zip(edges[:-1], edges[1:]):
+            some = packed[start:end]
+            yield batch.column(0).slice(start, end - start), np.frombuffer(b"".join(some), np.uint16), np.cumsum([0, *(len(p) // 2 for p in some)])
 
 
 def feature_weights(encoded: DataFrame, items: Items) -> np.ndarray:
