@@ -21,8 +21,8 @@ from lakeloader.llm.tokens import encode_documents
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, unchanged."""
-    return keep_good_documents(docs)
+    """The documents that pass the quality rules, without the lines that their host repeats."""
+    return keep_good_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Quality rules for documents: measures of a text alone, and lines that a host repeats across its documents.
 
 A short line that stands in many different documents of one host is boilerplate.
-Such lines are removed, and a document is rejected when little else is left of it.
+Such lines are cut out of the texts, and a document is rejected when little else is left of it.
 Everything here is built-in column functions.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeloader.llm.bloom import BloomFilter, build_filter
 from lakeloader.llm.frames import let, stored, without
 
 SPACES = " \t\n\x0b\f\r"
@@ -25,6 +26,8 @@ LEAST_DOCUMENTS = 20
 HOST_PERMILLE = 5
 # A document is depleted when boilerplate lines hold more of its characters than this.
 DEPLETED_PERCENT = 95
+# Size of the filter that keeps documents without boilerplate out of the shuffle; a full filter only costs time.
+FILTER_BITS = 2**18
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -79,12 +82,14 @@ def measure(text: Column) -> Column:
 
 
 def _line_keys(text: Column) -> Column:
-    """The short lines of a text as ``line`` (a hash of the line in lower case, digits alike) and ``chars``."""
+    """The short lines of a text as ``line`` (a hash of the line in lower case, digits alike), ``chars`` and ``place``."""
+
+    def keyed(line: Column, place: Column) -> Column:
+        key = F.xxhash64(F.translate(F.lower(line), "123456789", "000000000"))
+        return F.struct(key.alias("line"), F.length(line).alias("chars"), place.alias("place"))
+
     lines = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)))
-    short = F.filter(lines, lambda line: F.length(line).between(1, LINE_CHARS))
-    return F.transform(
-        short, lambda line: F.struct(F.xxhash64(F.translate(F.lower(line), "123456789", "000000000")).alias("line"), F.length(line).alias("chars"))
-    )
+    return F.filter(F.transform(lines, keyed), lambda line: line["chars"].between(1, LINE_CHARS))
 
 
 def frequent_lines(lines: DataFrame, texts_per_host: DataFrame) -> DataFrame:
@@ -103,50 +108,71 @@ def _host_and_text(text: str, host: str) -> list[Column]:
     return [F.col(host).cast("string").alias("host"), F.xxhash64(text).alias("text_key")]
 
 
-def boilerplate_in_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """``b_host, b_key, chars, depleted`` for every text of a host that holds boilerplate lines.
+def boilerplate_in_documents(docs: DataFrame, text: str = "text", host: str = "source") -> tuple[DataFrame, BloomFilter]:
+    """``b_host, b_key, places, chars`` for every text of a host that holds boilerplate lines, and a filter of those lines.
 
-    ``chars`` is how many characters those lines have, and ``depleted`` says whether little else is left.
+    ``places`` are the numbers of those lines in the text, and ``chars`` is how many characters they have.
     """
-    keys = _host_and_text(text, host)
-    short = docs.select(*keys, F.length(F.translate(text, SPACES, "")).alias("word_chars"), F.posexplode(_line_keys(F.col(text))).alias("place", "l"))
-    short = short.select("host", "text_key", "word_chars", "place", "l.*")
-    texts = docs.select(*keys).distinct().groupBy(F.col("host").alias("of_host")).agg(F.count("*").alias("texts"))
-    frequent = stored(frequent_lines(short, texts), "frequent-lines").toDF("f_host", "f_line")
-    found = short.join(frequent, F.col("host").eqNullSafe(F.col("f_host")) & (F.col("line") == F.col("f_line")))
+    lines = docs.select(*_host_and_text(text, host), F.inline(_line_keys(F.col(text))))
+    texts = docs.select(*_host_and_text(text, host)).distinct().groupBy(F.col("host").alias("of_host")).agg(F.count("*").alias("texts"))
+    frequent = stored(frequent_lines(lines, texts), "frequent-lines").toDF("f_host", "f_line")
+    known = build_filter(frequent.select(F.xxhash64("f_host", "f_line").alias("key")), "key", FILTER_BITS)
+    maybe = lines.where(known.contains(F.xxhash64("host", "line")))
+    found = maybe.join(frequent, F.col("host").eqNullSafe(F.col("f_host")) & (F.col("line") == F.col("f_line")))
     totals = (
-        found.select("host", "text_key", "word_chars", "place", "chars").distinct()
-        .groupBy(F.col("host").alias("b_host"), F.col("text_key").alias("b_key")).agg(F.sum("chars").alias("chars"), F.max("word_chars").alias("word_chars"))
+        found.select("host", "text_key", "place", "chars").distinct()
+        .groupBy(F.col("host").alias("b_host"), F.col("text_key").alias("b_key")).agg(F.collect_list("place").alias("places"), F.sum("chars").alias("chars"))
     )
-    depleted = 100 * F.col("chars") > DEPLETED_PERCENT * F.col("word_chars")
-    return stored(totals.select("b_host", "b_key", "chars", depleted.alias("depleted")), "boilerplate")
+    return stored(totals, "boilerplate"), known
+
+
+def _cut_boilerplate(rows: DataFrame, boilerplate: tuple[DataFrame, BloomFilter], text: str) -> DataFrame:
+    """``row, found, cut, chars, depleted`` from ``row, found, host, text_key``: ``cut`` is the text without its host's boilerplate lines.
+
+    Only documents that the filter may find such a line in are joined.
+    """
+    places, known = boilerplate
+    old = F.col(f"row.`{text}`")
+    maybe = F.coalesce(F.exists(_line_keys(old), lambda line: known.contains(F.xxhash64(F.col("host"), line["line"]))), F.lit(False))
+    joined = rows.where(maybe).join(places, F.col("host").eqNullSafe(F.col("b_host")) & (F.col("text_key") == F.col("b_key")), "left")
+    left = F.array_join(F.filter(F.split(old, "\n"), lambda line, place: ~F.array_contains("places", place)), "\n")
+    depleted = F.coalesce(100 * F.col("chars") > DEPLETED_PERCENT * F.col("found.word_chars"), F.lit(False))
+    cut = joined.select("row", "found", F.when(F.col("places").isNull(), old).otherwise(left).alias("cut"), F.coalesce("chars", F.lit(0)).alias("chars"), depleted.alias("depleted"))
+    return cut.union(rows.where(~maybe).select("row", "found", old, F.lit(0).cast("long"), F.lit(False)))
 
 
 def _fails(measured: Column) -> Column:
     return (measured["n_words"] < LEAST_WORDS) | (100 * measured["n_repeat_words"] > MOST_REPEATED_PERCENT * measured["n_words"])
 
 
+def _measured(docs: DataFrame, rest: DataFrame, text: str, host: str) -> DataFrame:
+    """``row`` (the columns of ``rest``), ``found`` (the measures), ``host`` and ``text_key`` of every document."""
+    row = F.struct(*[rest[f"`{c}`"] for c in rest.columns]).alias("row")
+    return docs.select(row, measure(F.col(text)).alias("found"), *_host_and_text(text, host))
+
+
+def _with_cut_text(names: list[str], text: str) -> list[Column]:
+    return [F.col("cut").alias(c) if c == text else F.col(f"row.`{c}`") for c in names]
+
+
 def judge_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """The documents with the ``MEASURES``, ``boilerplate_chars``, ``base_failed`` and ``kept`` added or replaced.
+    """The documents without their hosts' boilerplate lines, with the ``MEASURES``, ``boilerplate_chars``, ``base_failed`` and ``kept`` added or replaced.
 
+    The measures are those of the whole text, before lines are cut.
     ``base_failed``: fewer than ``LEAST_WORDS`` words, or more than
     ``MOST_REPEATED_PERCENT`` per cent of them in repeated windows. ``kept``: not
     ``base_failed`` and not depleted by its host's boilerplate lines. NULL text
-    is empty; documents without a host form one host.
+    stays NULL and has no words; documents without a host form one host.
     """
-    boilerplate = boilerplate_in_documents(docs, text, host)
     rest = without(docs, [*MEASURES, "boilerplate_chars", "base_failed", "kept"])
-    row = F.struct(*[rest[f"`{c}`"] for c in rest.columns]).alias("row")
-    rows = docs.select(row, *_host_and_text(text, host), measure(F.col(text)).alias("found"))
-    joined = rows.join(boilerplate, F.col("host").eqNullSafe(F.col("b_host")) & (F.col("text_key") == F.col("b_key")), "left")
+    cut = _cut_boilerplate(_measured(docs, rest, text, host), boilerplate_in_documents(docs, text, host), text)
     failed = _fails(F.col("found"))
-    return joined.select(
-        "row.*", "found.*", F.coalesce("chars", F.lit(0)).alias("boilerplate_chars"), failed.alias("base_failed"), (~failed & ~F.coalesce("depleted", F.lit(False))).alias("kept")
+    return cut.select(
+        *_with_cut_text(rest.columns, text), "found.*", F.col("chars").alias("boilerplate_chars"), failed.alias("base_failed"), (~failed & ~F.col("depleted")).alias("kept")
     )
 
 
 def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """The documents that ``judge_documents`` keeps, as they are. Only the few depleted ones are looked up by a join."""
-    depleted = stored(boilerplate_in_documents(docs, text, host).where("depleted").select("b_host", "b_key"), "depleted")
-    same = docs[host].cast("string").eqNullSafe(depleted["b_host"]) & (F.xxhash64(docs[text]) == depleted["b_key"])
-    return docs.where(~let(measure(F.col(text)), _fails)).join(depleted, same, "left_anti")
+    """The documents that ``judge_documents`` keeps, without their hosts' boilerplate lines."""
+    good = _measured(docs, docs, text, host).where(~_fails(F.col("found")))
+    return _cut_boilerplate(good, boilerplate_in_documents(docs, text, host), text).where(~F.col("depleted")).select(*_with_cut_text(docs.columns, text))

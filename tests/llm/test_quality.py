@@ -42,5 +42,17 @@ def test_a_document_of_boilerplate_lines_is_rejected(spark):
     assert all(kept.values())
 
 
+def test_boilerplate_lines_are_cut_out_of_the_texts(spark):
+    head, foot = "Home About Contact Imprint Privacy", "Subscribe to our weekly letter"
+    name = lambda i: "abcdefghij"[i % 10] * (i // 10 + 1)
+    own = lambda i: f"Text {name(i)} tells of its matter in its own words, and of more.\n\n  So ends {name(i)}."
+    docs = documents(spark, [(i, f"{head}\n{own(i)}\n  {foot} ", "a") for i in range(40)] + [(100, f"{head}\n{own(1)}", "b"), (101, None, "a")])
+    want = {**{i: own(i) for i in range(40)}, 100: f"{head}\n{own(1)}"}
+    assert {r["doc_id"]: r["text"] for r in keep_good_documents(docs).select("doc_id", "text").collect()} == want
+    judged = {r["doc_id"]: r for r in judge_documents(docs).select("doc_id", "text", "boilerplate_chars").collect()}
+    assert {i: r["text"] for i, r in judged.items()} == {**want, 101: None}
+    assert judged[0]["boilerplate_chars"] == len(head + foot) and judged[100]["boilerplate_chars"] == 0
+
+
 def test_an_empty_table(spark):
     assert judge_documents(documents(spark, [])).count() == 0
