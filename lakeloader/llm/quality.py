@@ -1,6 +1,6 @@
 """Quality rules for documents: measures of a text alone, and lines that a host repeats across its documents.
 
-A short line that stands in many different documents of one host is boilerplate.
+A line that stands in many different documents of one host is boilerplate.
 Such lines are cut out of the texts, and a document is rejected when little else is left of it.
 Everything here is built-in column functions.
 """
@@ -19,8 +19,6 @@ WINDOW = 5
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 
-# A line longer than this is content, however often it occurs.
-LINE_CHARS = 160
 # A host's line is boilerplate when it stands in more documents than both limits.
 LEAST_DOCUMENTS = 20
 HOST_PERMILLE = 5
@@ -82,14 +80,14 @@ def measure(text: Column) -> Column:
 
 
 def _line_keys(text: Column) -> Column:
-    """The short lines of a text as ``line`` (a hash of the line in lower case, digits alike), ``chars`` and ``place``."""
+    """The lines of a text that hold a word as ``line`` (a hash of the line in lower case, digits alike), ``chars`` and ``place``."""
 
     def keyed(line: Column, place: Column) -> Column:
         key = F.xxhash64(F.translate(F.lower(line), "123456789", "000000000"))
         return F.struct(key.alias("line"), F.length(line).alias("chars"), place.alias("place"))
 
     lines = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)))
-    return F.filter(F.transform(lines, keyed), lambda line: line["chars"].between(1, LINE_CHARS))
+    return F.filter(F.transform(lines, keyed), lambda line: line["chars"] > 0)
 
 
 def frequent_lines(lines: DataFrame, texts_per_host: DataFrame) -> DataFrame:

@@ -54,5 +54,17 @@ def test_boilerplate_lines_are_cut_out_of_the_texts(spark):
     assert judged[0]["boilerplate_chars"] == len(head + foot) and judged[100]["boilerplate_chars"] == 0
 
 
+def test_a_long_notice_is_boilerplate_too(spark):
+    notice = (
+        "We and our partners store and read small files on this device to make pages work, to count visits, and to choose what is shown next; "
+        "by going on you agree with it, which can be taken back at any time under the link named settings that stands below every article."
+    )
+    name = lambda i: "abcdefghij"[i % 10] * (i // 10 + 1)
+    docs = documents(spark, [(i, f"{notice}\nMatter of {name(i)}.", "a") for i in range(40)] + [(100, f"{notice}\nAnd what {' '.join(map(name, range(30)))} have to say of it.", "a")])
+    judged = {r["doc_id"]: r for r in judge_documents(docs).select("doc_id", "text", "kept", "base_failed").collect()}
+    assert judged[0]["text"] == "Matter of a." and not judged[0]["kept"] and not judged[0]["base_failed"]
+    assert judged[100]["text"].startswith("And what") and judged[100]["kept"]
+
+
 def test_an_empty_table(spark):
     assert judge_documents(documents(spark, [])).count() == 0
