@@ -25,8 +25,8 @@ from lakeloader.llm.words import Places, Words, place_words, slices
 KINDS = ["email", "ip", "card", "phone", "term"]
 # Words this close to an entity, on either side, may reveal it.
 NEAR_WORDS = 8
-# Different neighbourhoods in which a word must have been seen with an entity.
-LEAST_CONTEXTS = 3
+# Different texts in which a word must have been seen with an entity; copies of a text count once.
+LEAST_TEXTS = 3
 GENERALISE = 0.85
 REMOVE = 0.95
 FILTER_BITS = 2**22
@@ -74,44 +74,41 @@ def entities(text: str) -> list[tuple[int, int, int]]:
 
 
 def _terms_near(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """The words near each entity: ``entity``, ``term`` and ``around``, a hash of the word's neighbours; each pair once."""
+    """The words near each entity: ``entity`` and ``term``, each pair once; and each entity with no term."""
     words, places = place_words([text], apart=NOT_IN_TERMS)
     values = place_words([text[start:end].replace(" ", "") for start, end, _ in spans])[0]
     edges = [(len(text[:start].encode()), len(text[:end].encode())) for start, end, _ in spans]
     free = np.ones(len(words.hashes), bool)
     for start, end in edges:
         free[np.searchsorted(places.ends, start, side="right") : np.searchsorted(places.starts, end)] = False
-    hashes = np.concatenate([words.hashes[free], np.zeros(1, np.uint64)])
+    hashes = words.hashes[free].view(np.int64).tolist()
     starts = places.starts[free]
-    found = {}
+    found = set()
     for i, (start, _) in enumerate(edges):
         entity = values.hashes[values.first[i]].view(np.int64).item()
         middle = np.searchsorted(starts, start)
-        for at in range(max(0, middle - NEAR_WORDS), min(len(starts), middle + NEAR_WORDS)):
-            around = (hashes[at - 1] * np.uint64(3) + hashes[at + 1]).view(np.int64).item()
-            found.setdefault((entity, hashes[at].view(np.int64).item()), around)
-        found.setdefault((entity, None), None)
-    return [{"entity": e, "term": t, "around": a} for (e, t), a in found.items()]
+        found.update((entity, term) for term in hashes[max(0, middle - NEAR_WORDS) : middle + NEAR_WORDS])
+        found.add((entity, None))
+    return [{"entity": entity, "term": term} for entity, term in found]
 
 
 def _find_entities(docs: DataFrame) -> DataFrame:
     """``doc_id, text_key, spans, near`` for every document."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        near_type = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("around", pa.int64())]))
+        near_type = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64())]))
         span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32())]))
         for batch in batches:
             spans, near = [], []
-            with np.errstate(over="ignore"):
-                for text in batch.column(2).to_pylist():
-                    found = entities(text or "")
-                    spans.append([{"start": s, "end": e, "kind": k} for s, e, k in found])
-                    near.append(_terms_near(text, found) if found else [])
+            for text in batch.column(2).to_pylist():
+                found = entities(text or "")
+                spans.append([{"start": s, "end": e, "kind": k} for s, e, k in found])
+                near.append(_terms_near(text, found) if found else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(spans, span_type), pa.array(near, near_type)], ["doc_id", "text_key", "spans", "near"]
             )
 
-    return docs.mapInArrow(find, f"doc_id long, text_key long, spans {SPAN}, near array<struct<entity:bigint,term:bigint,around:bigint>>")
+    return docs.mapInArrow(find, f"doc_id long, text_key long, spans {SPAN}, near array<struct<entity:bigint,term:bigint>>")
 
 
 def _filter_of(terms: DataFrame) -> np.ndarray:
@@ -173,12 +170,12 @@ def _find_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``term, disclosure`` of every word that reveals an entity by at least ``GENERALISE``."""
-    near = found.select(F.inline("near"))
+    near = found.select("text_key", F.inline("near"))
     total = found.count()
     own = near.where("term is null").groupBy("entity").agg(F.count("*").alias("with_entity"))
-    contexts = near.where("term is not null").groupBy("entity", "term", "around").agg(F.count("*").alias("documents"))
-    pairs = contexts.groupBy("entity", "term").agg(F.sum("documents").alias("together"), F.count("*").alias("contexts"))
-    pairs = stored(pairs.where(F.col("contexts") >= LEAST_CONTEXTS).join(own, "entity"), "terms-near-entities")
+    texts = near.where("term is not null").groupBy("entity", "term", "text_key").agg(F.count("*").alias("documents"))
+    pairs = texts.groupBy("entity", "term").agg(F.sum("documents").alias("together"), F.count("*").alias("texts"))
+    pairs = stored(pairs.where(F.col("texts") >= LEAST_TEXTS).join(own, "entity"), "terms-near-entities")
     counts = _count_terms(docs, pairs.select("term"))
     information = F.log2(F.lit(float(max(total, 1))) / F.col("with_entity"))
     mutual = F.log2(F.col("together") * float(max(total, 1)) / F.col("with_entity") / F.col("with_term"))

@@ -54,5 +54,16 @@ def test_words_seen_only_with_an_entity_are_masked(spark, odd_rows):
     assert "[email]" in masked[100] and "zanzibarist" not in masked[100] + masked[500] and masked[200] == text[200]
 
 
+def test_a_name_inside_a_signature_is_found_and_copies_of_a_text_count_once(spark):
+    rng = random.Random(6)
+    common = [f"{a}{b}ly" for a in "abcdefgh" for b in "aeiou"]
+    words = lambda n: " ".join(rng.choice(common) for _ in range(n))
+    rows = [(100 + i, f"{words(20)} firmly zanzibarist boldly jo.doe@example.org {words(20)}") for i in range(8)]
+    rows += [(300 + i, "badly quixotrian early ann.roe@example.org") for i in range(8)] + [(500 + i, f"{words(30)} firmly boldly") for i in range(150)]
+    text = dict(rows)
+    found = find_private_spans(documents(spark, rows)).collect()
+    assert {text[r["doc_id"]][t["start"] : t["end"]] for r in found for t in r["terms"]} == {"zanzibarist"}
+
+
 def test_an_empty_table(spark):
     assert find_private_spans(documents(spark, [])).count() == 0
