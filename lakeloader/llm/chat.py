@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeloader.llm.frames import stored
+
 # Speakers that set the scene and never take part.
 CONTEXT_ROLES = ["system"]
 TURNS_PER_PART = 512
@@ -37,18 +39,23 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     are ordered by number, then speaker and text; identical repeats of a turn
     count once. A part covers ``turns_per_part`` turn numbers, so no dialogue is
     gathered beyond that however long it is; ordinary ones have part 0 alone.
+    Every participant of the conversation has a row for each part, with an empty
+    mask where they are silent, and each part begins with the context turns of the
+    parts before it, which ``n_turns`` counts too.
     ``mask`` lists the spans (code points, end exclusive) of the participant's own
     words, each with its end marker. A NULL role is the speaker 'unknown', NULL text is empty and
-    NULL turn numbers come first. A part without participants has no row, since
-    nothing in it can be learned.
+    NULL turn numbers come first. A conversation without participants has no row,
+    since nothing in it can be learned.
     """
     said = F.struct(F.col("turn"), _plain(F.coalesce("role", F.lit("unknown"))).alias("speaker"), _plain(F.col("text")).alias("text"))
-    parts = (
-        turns.groupBy("conv_id", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).cast("long").alias("part"))
-        .agg(F.sort_array(F.collect_set(said)).alias("said"))
-    )
-    speakers = F.array_distinct(F.filter(F.col("said.speaker"), lambda s: ~s.isin(CONTEXT_ROLES)))
-    views = parts.withColumn("perspective", F.explode(speakers))
+    rows = turns.select("conv_id", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).cast("long").alias("part"), said.alias("said"))
+    parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("said")).alias("own"))
+    is_context = F.col("said.speaker").isin(CONTEXT_ROLES)
+    context = F.collect_set(F.when(is_context, F.struct("part", "said")))
+    whole = rows.groupBy(F.col("conv_id").alias("of_conv")).agg(F.collect_set(F.when(~is_context, F.col("said.speaker"))).alias("speakers"), context.alias("context"))
+    joined = parts.join(stored(whole, "participants"), F.col("conv_id").eqNullSafe(F.col("of_conv")))
+    earlier = F.transform(F.filter("context", lambda c: c["part"] < F.col("part")), lambda c: c["said"])
+    views = joined.select("conv_id", "part", F.concat(F.sort_array(earlier), "own").alias("said"), F.explode("speakers").alias("perspective"))
     view = F.col("perspective")
 
     def add(state: Column, turn: Column) -> Column:

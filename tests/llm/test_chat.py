@@ -34,3 +34,12 @@ def test_odd_turns_and_long_dialogues(spark):
     parts = [found[4, part, who] for part in range(3) for who in "ab"]
     assert sum(len(p["mask"]) for p in parts) == 25 and [p["n_turns"] for p in parts] == [10, 10, 10, 10, 5, 5]
     assert views(spark, []) == {}
+
+
+def test_silent_participants_and_context_reach_every_part(spark):
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yes"), (1, 11, "ann", "Still here"), (1, 25, "cleo", "Late")]
+    found = views(spark, turns, turns_per_part=10)
+    assert set(found) == {(1, part, who) for part in range(3) for who in ("ann", "bob", "cleo")}
+    assert found[1, 1, "bob"]["text"] == "<|system|>\nBe kind.<|end|>\n<|user name=ann|>\nStill here<|end|>\n" and found[1, 1, "bob"]["mask"] == []
+    assert learned(found[1, 1, "ann"]) == [f"Still here{END}"] and learned(found[1, 2, "cleo"]) == [f"Late{END}"]
+    assert all(row["text"].count("Be kind.") == 1 for row in found.values())
