@@ -16,6 +16,7 @@ from lakeloader.llm.quality import judge_documents
 from lakeloader.llm.repeated_spans import remove_repeated_spans
 from lakeloader.llm.tokens import encode_documents
 from lakeloader.llm.url_filter import build_cascade, judge_urls, unwanted_hosts, url_host
+from lakeloader.llm.whitening import fit_whitening, identity_error, whiten
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -85,3 +86,19 @@ def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every conversation rendered once per participant, with the spans to learn."""
     return rotate_perspectives(_table(spark, sf_dir, "conversations"))
+
+
+WHITENED_SCHEMA = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every usable embedding in whitened coordinates, one row a component, with the component's share of the variance."""
+    rows = _table(spark, sf_dir, "embeddings")
+    model = fit_whitening(rows)
+    if model is None:
+        return spark.createDataFrame([], WHITENED_SCHEMA)
+    explained = F.element_at(F.array(*[F.lit(float(share)) for share in model.explained]), F.col("component"))
+    found = whiten(rows.select("vec_id", "embedding"), model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return found.withColumn("component", F.col("at") + 1).select(
+        "vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"), F.lit(identity_error(rows, model)).alias("identity_error")
+    )
