@@ -11,6 +11,7 @@ from lakeloader.llm.chat import rotate_perspectives
 from lakeloader.llm.decontaminate import find_leaks
 from lakeloader.llm.line_dedup import remove_repeated_lines
 from lakeloader.llm.near_duplicates import near_duplicates
+from lakeloader.llm.neighbours import build_graph, nearest
 from lakeloader.llm.private_terms import KINDS, find_private_spans, listed
 from lakeloader.llm.quality import judge_documents
 from lakeloader.llm.repeated_spans import remove_repeated_spans
@@ -102,3 +103,12 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.withColumn("component", F.col("at") + 1).select(
         "vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"), F.lit(identity_error(rows, model)).alias("identity_error")
     )
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    rows = _table(spark, sf_dir, "embeddings")
+    graph = build_graph(rows)
+    if graph is None:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return nearest(graph, rows.where("vec_id % 20 = 0"))

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def finite_vectors(rows: DataFrame, vector: str) -> DataFrame:
-    """The rows whose vector has entries, all of them finite numbers, and the table's usual length.
+def finite_vectors(rows: DataFrame, vector: str, length: int | None = None) -> DataFrame:
+    """The rows whose vector has entries, all of them finite numbers, and the given length or the table's usual one.
 
     The usual length is the most frequent one among such vectors, and the larger of two equally frequent ones.
     """
     entry_is_number = lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
     finite = rows.where(F.col(vector).isNotNull() & (F.size(vector) > 0)).where(F.forall(vector, lambda c: F.coalesce(entry_is_number(c), F.lit(False))))
-    usual = finite.groupBy(F.size(vector).alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
-    return finite.where(F.size(vector) == (usual["length"] if usual else 0))
+    if length is None:
+        usual = finite.groupBy(F.size(vector).alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+        length = usual["length"] if usual else 0
+    return finite.where(F.size(vector) == length)
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
