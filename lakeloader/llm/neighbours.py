@@ -37,6 +37,8 @@ LINKS_BACK = 12
 ROW_LINKS = 64
 # Larger cells are dealt into blocks of this many nodes; the descent links nodes across blocks.
 BLOCK_ROWS = 16_384
+# Rows whose neighbours a task compares at once.
+PIECE_ROWS = 1000
 # A query keeps this many nodes and expands so many of them in a round.
 BEAM = 64
 EXPANDED = 24
@@ -54,6 +56,13 @@ class Graph(NamedTuple):
     length: int
 
 
+def _pieces(batches: Iterator[pa.RecordBatch], rows: int = PIECE_ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows, fewer at a time, where each row holds the codes of many neighbours."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _codes(codes: pa.Array) -> np.ndarray:
     """Half-precision codes as the rows of a matrix."""
     return np.frombuffer(b"".join(codes.to_pylist()), np.float16).reshape(len(codes), -1).astype(np.float32) if len(codes) else np.zeros((0, 1), np.float32)
@@ -144,8 +153,8 @@ def _first_lists(nodes: DataFrame, pivots: list[tuple[int, bytes]], links: int)
     def compare(table: pa.Table) -> pa.Table:
         node, codes = table["node"].to_numpy(), _codes(table["code"].combine_chunks())
         most, found = min(links, len(node) - 1), []
-        for at in range(0, len(node) if most else 0, 1024):
-            scores = codes[at : at + 1024] @ codes.T
+        for at in range(0, len(node) if most else 0, 256):
+            scores = codes[at : at + 256] @ codes.T
             rows = np.arange(len(scores))
             scores[rows, at + rows] = -np.inf
             best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
@@ -173,7 +182,7 @@ def _introduced(links: DataFrame) -> DataFrame:
     """Links between the neighbours of one node, where they are closer than what the two have."""
 
     def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             lists = batch.column(0)
             ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
             other, fresh, least, codes = lists.flatten().flatten()
@@ -221,7 +230,7 @@ def build_graph(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embeddin
     wanted = wanted if wanted > CELLS_PER_NODE else 1
     pivots = [(row["node"], bytes(row["code"])) for row in nodes.select("node", "code").orderBy(F.xxhash64("node"), "node").limit(wanted).collect()]
     lists = stored(_first_lists(nodes, pivots, links), "neighbours")
-    for _ in range(DESCENTS if wanted > 1 else 0):
+    for _ in range(DESCENTS):
         known = lists.withColumn("fresh", F.transform("fresh", lambda _: F.lit(False)))
         lists = stored(_merged(known.union(_introduced(_with_codes(lists, nodes, links))), links), "neighbours")
     return Graph(nodes, stored(_both_ways(lists, nodes, links), "neighbour-codes"), pivots, length)
@@ -250,7 +259,7 @@ def _visited(frontier: DataFrame, queries: DataFrame, links: DataFrame) -> DataF
     """The neighbours of the nodes each query expands, where they are closer than the worst it keeps."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             query, least, codes, lists = batch.column(0).to_numpy(), batch.column(1).to_numpy(), _codes(batch.column(2)), batch.column(3)
             row = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
             other, theirs = lists.flatten().flatten()
