@@ -67,17 +67,30 @@ def train_failure_model(past: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(past)
 
 
+def with_failure_chance(model: PipelineModel, runs: DataFrame) -> DataFrame:
+    """The runs with ``p_fail`` from the model's coefficients.
+
+    Column functions apply them, since the fitted regression's own transformer
+    cannot be sent to tasks once a session has observed a write.
+    """
+    regression = model.stages[-1]
+    prepared = PipelineModel(model.stages[:-1]).transform(runs)
+    weights = F.array(*[F.lit(float(w)) for w in regression.coefficients])
+    weighted = F.zip_with(vector_to_array("features"), weights, lambda value, weight: value * weight)
+    logit = F.aggregate(weighted, F.lit(float(regression.intercept)), lambda total, part: total + part)
+    return prepared.withColumn("p_fail", 1 / (1 + F.exp(-logit)))
+
+
 def failure_risk(ledger: DataFrame, loads: DataFrame) -> DataFrame:
     """``run_id, job_name, started_on, state, p_fail`` for every run that waits or is starting."""
     runs = run_features(ledger, loads)
     model = train_failure_model(runs.where(F.col("failed").isNotNull()))
-    scored = model.transform(runs.where(F.col("state").isin(UPCOMING_STATES)))
-    return scored.select("run_id", "job_name", "started_on", "state", vector_to_array("probability")[1].alias("p_fail"))
+    return with_failure_chance(model, runs.where(F.col("state").isin(UPCOMING_STATES))).select("run_id", "job_name", "started_on", "state", "p_fail")
 
 
 def held_out_auc(ledger: DataFrame, loads: DataFrame, fraction: float = 0.2) -> float:
     """How well a model trained on the earlier runs ranks the latest ``fraction`` of them: 0.5 is chance, 1 is perfect."""
     past = run_features(ledger, loads).where(F.col("failed").isNotNull()).withColumn("_at", micros_since_epoch("started_on"))
     split_at = past.approxQuantile("_at", [1.0 - fraction], 0.001)[0]
-    scored = train_failure_model(past.where(F.col("_at") < split_at)).transform(past.where(F.col("_at") >= split_at))
-    return BinaryClassificationEvaluator(labelCol="failed").evaluate(scored)
+    scored = with_failure_chance(train_failure_model(past.where(F.col("_at") < split_at)), past.where(F.col("_at") >= split_at))
+    return BinaryClassificationEvaluator(labelCol="failed", rawPredictionCol="p_fail").evaluate(scored)

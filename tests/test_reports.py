@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeloader.jobs import operations, quality
 from lakeloader.reports.prediction import failure_risk, held_out_auc
 from lakeloader.reports.runs import duration_profile, exact_quantiles, volume_anomalies
+from lakeloader.sinks.writes import write_counted
 
 
 def nearest_rank(values, q):
@@ -111,7 +112,8 @@ def test_volume_anomalies_flag_planted_outliers(spark):
     assert flagged == {50, 150, 250}
 
 
-def test_upcoming_runs_are_scored_from_past_runs_and_loads(spark):
+def test_upcoming_runs_are_scored_from_past_runs_and_loads(spark, tmp_path):
+    write_counted(spark.range(3), str(tmp_path / "load"))  # a session that scores runs has often observed loads before
     rnd = random.Random(11)
     runs, loads, bad_days = [], [], set()
     for i in range(1500):
