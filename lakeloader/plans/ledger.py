@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeloader.functions.names import manifest_of_job_col
 from lakeloader.functions.time import to_datetime
+from lakeloader.sinks.lake import read_target
 from lakeloader.sinks.writes import append_load
 
 LEDGER_SCHEMA = (
@@ -57,7 +58,7 @@ def record_run(spark: SparkSession, ledger_path: str, run: RunRecord) -> None:
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    return spark.read.parquet(ledger_path)
+    return read_target(spark, ledger_path)
 
 
 def manifests_of_jobs(ledger: DataFrame, specs: DataFrame) -> DataFrame:

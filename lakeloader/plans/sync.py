@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeloader.functions.time import NO_OVERRIDE, to_datetime, wall_clock_now
 from lakeloader.operators.extract import add_load_timestamp, filter_since
-from lakeloader.plans.ledger import RunRecord, record_run
+from lakeloader.plans.ledger import RunRecord, read_ledger, record_run
 from lakeloader.plans.specs import (
     LoadPlan,
     TableSpec,
@@ -27,7 +27,7 @@ from lakeloader.plans.specs import (
     plan_load,
 )
 from lakeloader.plans.watermarks import begin_time_for
-from lakeloader.sinks.lake import Lake, new_run_id, path_exists
+from lakeloader.sinks.lake import Lake, new_run_id, target_exists
 from lakeloader.sinks.writes import WriteResult, append_load, truncate_load, upsert_load
 
 AUDIT_SCHEMA = (
@@ -142,8 +142,8 @@ def run_sync_job(
     ordered = sorted(specs, key=lambda s: (s.position, s.spec_id))
     check_runnable(ordered, run.force_full)
     if ledger is None and ledger_path is not None:
-        if path_exists(spark, ledger_path):
-            ledger = spark.read.parquet(ledger_path)
+        if target_exists(spark, ledger_path):
+            ledger = read_ledger(spark, ledger_path)
     begin_time, _ = begin_time_for(ledger, run.job_name, run.override)
     result = SyncResult(run, begin_time)
     for spec in ordered:

@@ -1,27 +1,26 @@
-"""File targets: where a table lives and how its content is replaced.
-
-A lake maps 'db.schema.table' to a Parquet directory under a root. Writes never
-go to a directory that the same plan reads: new content is written next to the
-target under a run-unique name and then swapped in by renames through the
-Hadoop FileSystem. A rename is cheap on local disks and HDFS; an object store
-copies the data, so there a swap costs as much as the files it replaces.
-The replaced content is kept under ``_replaced`` beside the target, for rollback;
-its retention is left to the operator. Only staging directories that a run made
-itself are deleted by that run.
+"""File targets: where a table lives, and which of its files are current.
+
+A lake maps 'db.schema.table' to a folder under a root. Every load writes its rows
+to a folder of its own in there (``_load_id=<id>/``, and below it the partition
+folders). A small file beside them, ``_current.json``, names for each partition the loads
+whose rows count now, and the table's columns and types. Replacing that one file
+is what changes a table: readers see the state before a load or after it. Folders
+that are no longer named stay, so running reads go on undisturbed and an earlier state can be
+restored; their retention is left to the operator. Only folders that a run made itself are deleted by that run.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 STAGING_DIR = "_staging"
-REPLACED_DIR = "_replaced"
-LAYOUT_FILE = "_layout.json"
+POINTER_FILE = "_current.json"
+LOAD_COLUMN = "_load_id"
 
 
 def new_run_id() -> str:
@@ -92,38 +91,83 @@ def staging_path(target_path: str, run_id: str, role: str) -> str:
     return f"{parent}/{STAGING_DIR}/{name}.{run_id}.{role}"
 
 
-def replaced_path(target_path: str, run_id: str) -> str:
-    parent, _, name = target_path.rstrip("/").rpartition("/")
-    return f"{parent}/{REPLACED_DIR}/{name}.{run_id}"
+def read_text(spark: SparkSession, path: str) -> str:
+    stream = hadoop_fs(spark, path).open(hadoop_path(spark, path))
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
 
 
-def read_target(spark: SparkSession, target_path: str) -> DataFrame:
-    """The target's rows, with the columns and types stored beside them, or as Spark infers them where none are stored."""
-    layout = stored_layout(spark, target_path)
-    if layout is None:
-        return spark.read.parquet(target_path)
-    return spark.read.schema(layout.schema).parquet(target_path).select(*[f"`{name}`" for name in layout.schema.names])
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in place of the one there may be; readers see the old text or the new one, never a part."""
+    fs = hadoop_fs(spark, path)
+    final, draft = fs.makeQualified(hadoop_path(spark, path)), fs.makeQualified(hadoop_path(spark, f"{path}.{new_run_id()}.tmp"))
+    fs.mkdirs(final.getParent())
+    out = fs.create(draft, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    rename = getattr(spark._jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    spark._jvm.org.apache.hadoop.fs.FileContext.getFileContext(final.toUri(), spark._jsc.hadoopConfiguration()).rename(draft, final, options)
 
 
 @dataclass(frozen=True)
-class Layout:
-    """A target's columns and types, and the columns its folders are named by, outermost first."""
+class Content:
+    """What a target holds: its columns, the columns its partition folders are named by, and the current loads of each partition.
+
+    An unpartitioned target is one partition with an empty name. ``streams`` holds the last
+    micro-batch that each streaming load has applied.
+    """
 
     schema: T.StructType
-    partition_by: tuple[str, ...]
+    partition_by: tuple[str, ...] = ()
+    loads: dict[str, list[str]] = field(default_factory=dict)
+    streams: dict[str, int] = field(default_factory=dict)
 
     def to_json(self) -> str:
-        return json.dumps({"schema": self.schema.jsonValue(), "partition_by": list(self.partition_by)})
+        return json.dumps({"schema": self.schema.jsonValue(), "partition_by": list(self.partition_by), "loads": self.loads, "streams": self.streams})
 
 
-def stored_layout(spark: SparkSession, target_path: str) -> Layout | None:
-    """The layout kept in the target's folder. Folder names are text: without it ``0042`` would be read as a number."""
-    path = f"{target_path.rstrip('/')}/{LAYOUT_FILE}"
+def load_folder(target_path: str, load_id: str) -> str:
+    return f"{target_path.rstrip('/')}/{LOAD_COLUMN}={load_id}"
+
+
+def current_content(spark: SparkSession, target_path: str) -> Content | None:
+    """What the target's pointer names; None for a target that this library never wrote."""
+    path = f"{target_path.rstrip('/')}/{POINTER_FILE}"
     if not path_exists(spark, path):
         return None
-    stream = hadoop_fs(spark, path).open(hadoop_path(spark, path))
-    try:
-        found = json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
-    finally:
-        stream.close()
-    return Layout(T.StructType.fromJson(found["schema"]), tuple(found["partition_by"]))
+    found = json.loads(read_text(spark, path))
+    return Content(T.StructType.fromJson(found["schema"]), tuple(found["partition_by"]), found["loads"], found["streams"])
+
+
+def switch_content(spark: SparkSession, target_path: str, content: Content) -> None:
+    """Make ``content`` what the target holds, in one step."""
+    replace_text(spark, f"{target_path.rstrip('/')}/{POINTER_FILE}", content.to_json())
+
+
+def scan_content(spark: SparkSession, target_path: str, content: Content) -> DataFrame:
+    """The rows of the named loads, with the scan's own columns."""
+    paths = [f"{load_folder(target_path, load)}/{partition}".rstrip("/") for partition, loads in content.loads.items() for load in loads]
+    schema = T.StructType([*content.schema.fields, T.StructField(LOAD_COLUMN, T.StringType())])
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", target_path).parquet(*paths)
+
+
+def read_target(spark: SparkSession, target_path: str) -> DataFrame:
+    """The target's current rows. Loads that end later don't change what this frame reads."""
+    content = current_content(spark, target_path)
+    if content is None:
+        return spark.read.parquet(target_path)
+    return scan_content(spark, target_path, content).select(*[f"`{name}`" for name in content.schema.names])
+
+
+def target_exists(spark: SparkSession, target_path: str) -> bool:
+    """Whether there is a table: one with a pointer, or data files made elsewhere. Folders of loads that never finished are none."""
+    names = list_dir_names(spark, target_path)
+    return POINTER_FILE in names or any(not name.startswith(("_", ".")) for name in names)

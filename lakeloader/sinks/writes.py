@@ -2,20 +2,19 @@
 
 Each writer counts the rows it stores with ``DataFrame.observe`` on the write
 itself, so the audit count and the stored rows come from one action and cannot
-disagree. A load first writes its new files in full under a run-unique name; only
-then do journalled renames put them in place. A load that fails before that leaves
-the target as it was, and one whose process dies during the renames is completed
-by the next writer. A target is written by one load at a time.
-
-A target keeps its layout beside its data: column types, and the columns its
-folders are named by. Partition values are text in folder names, so their types
-cannot be told from the files.
+disagree. One Spark job writes a load's rows to a new folder; then the target's
+pointer is switched to it. A load that fails or dies before that leaves the target
+as it was. A target is written by one load at a time.
+
+A keyed load writes whole partitions anew: those that hold a key of the batch.
+An unpartitioned target is one partition, so partition the large ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,21 +23,25 @@ from pyspark.sql import types as T
 
 from lakeloader.functions.keys import all_present
 from lakeloader.operators.merge import align_batch_schema, delete_by_key, normalise_keys
-from lakeloader.sinks.journal import apply_moves, recover, write_text
 from lakeloader.sinks.lake import (
-    LAYOUT_FILE,
-    Layout,
+    LOAD_COLUMN,
+    Content,
+    current_content,
     delete_own,
     hadoop_fs,
     hadoop_path,
     list_dir_names,
+    load_folder,
     new_run_id,
-    path_exists,
-    replaced_path,
+    replace_text,
+    scan_content,
     staging_path,
-    stored_layout,
+    switch_content,
+    target_exists,
 )
 
+BATCHES_DIR = "_batches"
+
 
 @dataclass(frozen=True)
 class WriteResult:
@@ -51,18 +54,12 @@ class WriteResult:
 
 
 @dataclass(frozen=True)
-class PendingWrite:
-    """A load whose new files are complete on disk, and the renames that put them in place.
+class MicroBatch:
+    """The micro-batch of a stream that a load applies; it is applied once, however often it is tried."""
 
-    ``cleanup`` holds the staging folders this load made.
-    """
-
-    path: str
-    row_count: int
-    mode: str
-    moves: tuple[tuple[str, str], ...]
-    cleanup: tuple[str, ...]
-    created: bool
+    stream: str
+    epoch: int
+    load_time: str
 
 
 def write_counted(frame: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> int:
@@ -76,18 +73,10 @@ def write_counted(frame: DataFrame, path: str, mode: str = "errorifexists", part
     return int(observation.get.get("rows", 0))
 
 
-def finish_write(spark: SparkSession, pending: PendingWrite, record_id: str | None = None, notes: dict | None = None) -> WriteResult:
-    """Put a pending write in place through the target's journal, then drop its staging folders."""
-    apply_moves(spark, pending.path, record_id or new_run_id(), pending.moves, {"rows": pending.row_count, **(notes or {})})
-    for folder in pending.cleanup:
-        delete_own(spark, folder)
-    return WriteResult(pending.path, pending.row_count, pending.mode, pending.created)
-
-
-def partition_columns(spark: SparkSession, target_path: str) -> list[str]:
-    """The columns that name a target's ``column=value`` folders, outermost first."""
+def partition_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The columns that name a folder's ``column=value`` subfolders, outermost first."""
     columns: list[str] = []
-    current = target_path.rstrip("/")
+    current = folder.rstrip("/")
     while True:
         folders = [n for n in list_dir_names(spark, current) if "=" in n and not n.startswith(("_", "."))]
         if not folders:
@@ -96,21 +85,19 @@ def partition_columns(spark: SparkSession, target_path: str) -> list[str]:
         current = f"{current}/{folders[0]}"
 
 
-def target_layout(spark: SparkSession, target_path: str, batch_schema: T.StructType) -> Layout:
-    """The target's stored layout; for a target made elsewhere, what its files say.
+def _made_elsewhere(spark: SparkSession, target_path: str, batch_schema: T.StructType) -> tuple[DataFrame, Content]:
+    """The rows and layout of a target without a pointer.
 
-    There the partition columns take the batch's types, because folder names alone do not tell them.
+    Its partition columns take the batch's types, because folder names alone do not tell them.
     """
-    layout = stored_layout(spark, target_path)
-    if layout is None:
-        names = partition_columns(spark, target_path)
-        given = {field.name.lower(): field.dataType for field in batch_schema.fields}
-        fields = [
-            T.StructField(f.name, given.get(f.name.lower(), f.dataType), True) if f.name in names else f
-            for f in spark.read.parquet(target_path).schema.fields
-        ]
-        layout = Layout(T.StructType(fields), tuple(names))
-    return layout
+    names = partition_columns(spark, target_path)
+    given = {field.name.lower(): field.dataType for field in batch_schema.fields}
+    fields = [
+        T.StructField(f.name, given.get(f.name.lower(), f.dataType), True) if f.name in names else f
+        for f in spark.read.parquet(target_path).schema.fields
+    ]
+    schema = T.StructType(fields)
+    return spark.read.schema(schema).parquet(target_path).select(*[f"`{n}`" for n in schema.names]), Content(schema, tuple(names))
 
 
 def _checked_partitions(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -122,101 +109,106 @@ def _checked_partitions(frame: DataFrame, partition_by: Sequence[str]) -> DataFr
     return frame
 
 
-def _write_new(frame: DataFrame, folder: str, layout: Layout) -> int:
-    """Write a load's new files in the target's layout; the count is observed on the write."""
-    checked = _checked_partitions(frame.select(*[f"`{n}`" for n in layout.schema.names]), layout.partition_by)
-    if layout.partition_by:
-        checked = checked.hint("rebalance", *layout.partition_by)
-    return write_counted(checked, folder, partition_by=layout.partition_by)
+def _partition_folders(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The partition folders that a load wrote, relative to its own folder."""
+    if not depth:
+        return [""]
+    root = hadoop_fs(spark, folder).makeQualified(hadoop_path(spark, folder)).toUri().getPath().rstrip("/")
+    found = hadoop_fs(spark, folder).globStatus(hadoop_path(spark, folder + "/*=*" * depth))
+    return sorted(status.getPath().toUri().getPath()[len(root) + 1 :] for status in found)
+
+
+def _store(frame: DataFrame, target_path: str, load_id: str, content: Content) -> tuple[int, list[str]]:
+    """Write a load's rows to its own folder, in the target's layout; gives their number and the partitions they are in."""
+    spark, folder = frame.sparkSession, load_folder(target_path, load_id)
+    if LOAD_COLUMN in (name.lower() for name in content.schema.names):
+        raise ValueError(f"{LOAD_COLUMN} is a reserved column name")
+    checked = _checked_partitions(frame.select(*[f"`{n}`" for n in content.schema.names]), content.partition_by)
+    if content.partition_by:
+        checked = checked.hint("rebalance", *content.partition_by)
+    count = write_counted(checked, folder, partition_by=content.partition_by)
+    return count, _partition_folders(spark, folder, len(content.partition_by))
 
 
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    """The data files below a folder, relative to it."""
-    root = hadoop_path(spark, folder)
-    start = len(hadoop_fs(spark, folder).makeQualified(root).toUri().getPath().rstrip("/")) + 1
-    listing = hadoop_fs(spark, folder).listFiles(root, True)
-    found = []
-    while listing.hasNext():
-        relative = listing.next().getPath().toUri().getPath()[start:]
-        if relative.endswith(".parquet") and not any(part.startswith(("_", ".")) for part in relative.split("/")):
-            found.append(relative)
-    return sorted(found)
+def _added(content: Content, partitions: Sequence[str], load_id: str) -> Content:
+    loads = dict(content.loads)
+    for partition in partitions:
+        loads[partition] = [*loads.get(partition, []), load_id]
+    return replace(content, loads=loads)
 
 
-def _moves_in(spark: SparkSession, folder: str, target_path: str) -> tuple[tuple[str, str], ...]:
-    return tuple((f"{folder}/{file}", f"{target_path.rstrip('/')}/{file}") for file in _data_files(spark, folder))
+def _finish(spark: SparkSession, target_path: str, content: Content, batch: MicroBatch | None, rows: int) -> None:
+    """Switch the target to its new content, noting the micro-batch that it includes."""
+    if batch:
+        record = {"stream": batch.stream, "epoch": batch.epoch, "rows": rows, "load_time": batch.load_time}
+        replace_text(spark, f"{target_path.rstrip('/')}/{BATCHES_DIR}/{batch.stream}-{batch.epoch:012d}.json", json.dumps(record))
+        content = replace(content, streams={**content.streams, batch.stream: batch.epoch})
+    switch_content(spark, target_path, content)
 
 
-def _prepare_new_target(frame: DataFrame, target_path: str, mode: str, run_id: str, partition_by: Sequence[str] = ()) -> PendingWrite:
-    """Write a whole new content, with its layout, to be moved to the target's path; old content is moved aside."""
-    spark = frame.sparkSession
-    layout = Layout(frame.schema, tuple(partition_by))
-    fresh = staging_path(target_path, run_id, "new")
+def _load(spark: SparkSession, target_path: str, load_id: str, mode: str, created: bool, run: Callable[[], tuple[int, Content]], batch: MicroBatch | None = None) -> WriteResult:
+    """Run a load up to the switch; if it fails before, its folder is removed and the target is as it was."""
     try:
-        count = _write_new(frame, fresh, layout)
-        write_text(spark, f"{fresh}/{LAYOUT_FILE}", layout.to_json())
+        count, content = run()
+        _finish(spark, target_path, content, batch, count)
     except Exception:
-        delete_own(spark, fresh)
+        delete_own(spark, load_folder(target_path, load_id))
         raise
-    existed = path_exists(spark, target_path)
-    aside = ((target_path, replaced_path(target_path, run_id)),) if existed else ()
-    return PendingWrite(target_path, count, mode, (*aside, (fresh, target_path)), (), not existed)
+    return WriteResult(target_path, count, mode, created)
+
+
+def _taken_over(spark: SparkSession, target_path: str, batch_schema: T.StructType) -> Content:
+    """The target's content. One made elsewhere is first copied into a load of its own; its old files stay but are no longer read."""
+    content = current_content(spark, target_path)
+    if content is None:
+        rows, layout = _made_elsewhere(spark, target_path, batch_schema)
+        load_id = new_run_id()
+        _load(spark, target_path, load_id, "take over", False, lambda: _whole(rows, target_path, load_id, layout))
+        content = current_content(spark, target_path)
+    return content
 
 
-def create_target(frame: DataFrame, target_path: str, run_id: str | None = None, partition_by: Sequence[str] = ()) -> WriteResult:
+def _whole(frame: DataFrame, target_path: str, load_id: str, content: Content) -> tuple[int, Content]:
+    """Write the whole new content of a target."""
+    count, partitions = _store(frame, target_path, load_id, content)
+    return count, _added(replace(content, loads={}), partitions, load_id)
+
+
+def create_target(frame: DataFrame, target_path: str, run_id: str | None = None, partition_by: Sequence[str] = (), mode: str = "create", batch: MicroBatch | None = None) -> WriteResult:
     """Create an absent target from a frame, with the frame's names and types."""
-    spark = frame.sparkSession
-    recover(spark, target_path)
-    if path_exists(spark, target_path):
+    spark, load_id = frame.sparkSession, run_id or new_run_id()
+    if target_exists(spark, target_path):
         raise FileExistsError(target_path)
-    return finish_write(spark, _prepare_new_target(frame, target_path, "create", run_id or new_run_id(), partition_by))
+    content = Content(frame.schema, tuple(partition_by))
+    return _load(spark, target_path, load_id, mode, True, lambda: _whole(frame, target_path, load_id, content), batch)
 
 
 def truncate_load(frame: DataFrame, target_path: str, run_id: str | None = None) -> WriteResult:
     """Replace a target's whole content with ``frame``, keeping the target's column types and folders.
 
-    The new content is complete on disk before the old is moved aside, so a
-    failed write leaves the old content in place. An empty frame empties the
-    target. An absent target is created.
+    An empty frame empties the target. An absent target is created.
     """
-    spark = frame.sparkSession
-    recover(spark, target_path)
-    partition_by: Sequence[str] = ()
-    if path_exists(spark, target_path):
-        layout = target_layout(spark, target_path, frame.schema)
-        frame, partition_by = align_batch_schema(frame, layout.schema), layout.partition_by
-    return finish_write(spark, _prepare_new_target(frame, target_path, "truncate", run_id or new_run_id(), partition_by))
+    spark, load_id = frame.sparkSession, run_id or new_run_id()
+    if not target_exists(spark, target_path):
+        return create_target(frame, target_path, load_id, mode="truncate")
+    content = current_content(spark, target_path) or _made_elsewhere(spark, target_path, frame.schema)[1]
+    aligned = align_batch_schema(frame, content.schema)
+    return _load(spark, target_path, load_id, "truncate", False, lambda: _whole(aligned, target_path, load_id, content))
 
 
-def append_load(batch: DataFrame, target_path: str, run_id: str | None = None) -> WriteResult:
+def append_load(batch: DataFrame, target_path: str, run_id: str | None = None, micro_batch: MicroBatch | None = None) -> WriteResult:
     """Add every batch row to a target, keeping all earlier rows. An absent target is created."""
-    return finish_write(batch.sparkSession, prepare_append(batch, target_path, run_id))
-
-
-def prepare_append(batch: DataFrame, target_path: str, run_id: str | None = None) -> PendingWrite:
-    """Everything of an append except moving the new files into the target."""
-    spark = batch.sparkSession
-    run_id = run_id or new_run_id()
-    recover(spark, target_path)
-    if not path_exists(spark, target_path):
-        return _prepare_new_target(batch, target_path, "append", run_id)
-    layout = target_layout(spark, target_path, batch.schema)
-    staged = staging_path(target_path, run_id, "append")
-    try:
-        count = _write_new(align_batch_schema(batch, layout.schema), staged, layout)
-        moves = _moves_in(spark, staged, target_path) + _layout_move(spark, staged, target_path, layout)
-    except Exception:
-        delete_own(spark, staged)
-        raise
-    return PendingWrite(target_path, count, "append", moves, (staged,), False)
+    spark, load_id = batch.sparkSession, run_id or new_run_id()
+    if not target_exists(spark, target_path):
+        return create_target(batch, target_path, load_id, mode="append", batch=micro_batch)
+    content = _taken_over(spark, target_path, batch.schema)
+    aligned = align_batch_schema(batch, content.schema)
 
+    def run() -> tuple[int, Content]:
+        count, partitions = _store(aligned, target_path, load_id, content)
+        return count, _added(content, partitions, load_id)
 
-def _layout_move(spark: SparkSession, folder: str, target_path: str, layout: Layout) -> tuple[tuple[str, str], ...]:
-    """For a target without a stored layout: write it, to be moved in with the new files."""
-    if stored_layout(spark, target_path) is not None:
-        return ()
-    write_text(spark, f"{folder}/{LAYOUT_FILE}", layout.to_json())
-    return ((f"{folder}/{LAYOUT_FILE}", f"{target_path.rstrip('/')}/{LAYOUT_FILE}"),)
+    return _load(spark, target_path, load_id, "append", False, run, micro_batch)
 
 
 def upsert_load(
@@ -224,61 +216,48 @@ def upsert_load(
     target_path: str,
     primary_key: str | Sequence[str],
     run_id: str | None = None,
+    partition_by: Sequence[str] = (),
+    micro_batch: MicroBatch | None = None,
 ) -> WriteResult:
-    """Replace target rows by key with the batch, as one unit. An absent target is created from the batch."""
-    return finish_write(batch.sparkSession, prepare_upsert(batch, target_path, primary_key, run_id))
+    """Replace target rows by key with the batch, as one unit. An absent target is created from the batch, with the folders of ``partition_by``.
 
-
-def prepare_upsert(
-    batch: DataFrame,
-    target_path: str,
-    primary_key: str | Sequence[str],
-    run_id: str | None = None,
-    partition_by: Sequence[str] = (),
-) -> PendingWrite:
-    """Everything of an upsert except putting the new files in place.
-
-    Copy-on-write by file, whatever the target's size and folders. The batch is
-    staged once, and its observed count is the extracted row count. Only the
-    target's key columns are scanned to find the files that hold a key of the
-    batch; those files' other rows are written again together with the batch.
-    The names of the touched files come to the driver, one per file and not per
-    row. ``partition_by`` names the folders of a target that is created.
+    The batch is staged once, and its observed count is the extracted row count.
+    The target's key columns are scanned for the partitions that hold a key of the batch. Those are written
+    anew; other partitions only gain the batch's rows, if any fall there.
     """
-    spark = batch.sparkSession
-    run_id = run_id or new_run_id()
+    spark, load_id = batch.sparkSession, run_id or new_run_id()
     keys = normalise_keys(primary_key)
-    recover(spark, target_path)
-    if not path_exists(spark, target_path):
-        return _prepare_new_target(batch, target_path, "upsert", run_id, partition_by)
-    layout = target_layout(spark, target_path, batch.schema)
-    staged, fresh = staging_path(target_path, run_id, "batch"), staging_path(target_path, run_id, "new")
-    try:
-        count = write_counted(_checked_partitions(align_batch_schema(batch, layout.schema), layout.partition_by), staged)
-        content = staged_batch = spark.read.schema(layout.schema).parquet(staged)
-        touched = _touched_files(spark, target_path, layout, staged_batch, keys)
+    if not target_exists(spark, target_path):
+        return create_target(batch, target_path, load_id, partition_by, "upsert", micro_batch)
+    content = _taken_over(spark, target_path, batch.schema)
+    staged = staging_path(target_path, load_id, "batch")
+
+    def run() -> tuple[int, Content]:
+        count = write_counted(_checked_partitions(align_batch_schema(batch, content.schema), content.partition_by), staged)
+        rows = staged_batch = spark.read.schema(content.schema).parquet(staged)
+        touched = _touched_partitions(spark, target_path, content, staged_batch, keys)
         if touched:
-            reader = spark.read.schema(layout.schema).option("basePath", target_path)
-            old_rows = reader.parquet(*[f"{target_path.rstrip('/')}/{file}" for file in touched])
-            content = delete_by_key(old_rows, staged_batch, keys).unionByName(staged_batch)
-        _write_new(content, fresh, layout)
-        moves_in = _moves_in(spark, fresh, target_path) + _layout_move(spark, fresh, target_path, layout)
-    except Exception:
+            old = scan_content(spark, target_path, replace(content, loads={p: content.loads[p] for p in touched}))
+            rows = delete_by_key(old.drop(LOAD_COLUMN), staged_batch, keys).unionByName(staged_batch)
+        partitions = _store(rows, target_path, load_id, content)[1]
+        kept = replace(content, loads={p: loads for p, loads in content.loads.items() if p not in touched})
+        return count, _added(kept, partitions, load_id)
+
+    try:
+        return _load(spark, target_path, load_id, "upsert", False, run, micro_batch)
+    finally:
         delete_own(spark, staged)
-        delete_own(spark, fresh)
-        raise
-    backup = replaced_path(target_path, run_id)
-    moves_out = tuple((f"{target_path.rstrip('/')}/{file}", f"{backup}/{file}") for file in touched)
-    return PendingWrite(target_path, count, "upsert", moves_out + moves_in, (staged, fresh), False)
 
 
-def _touched_files(spark: SparkSession, target_path: str, layout: Layout, batch: DataFrame, keys: list[str]) -> list[str]:
-    """The target's files, relative to it, that hold a key of the batch."""
+def _touched_partitions(spark: SparkSession, target_path: str, content: Content, batch: DataFrame, keys: list[str]) -> set[str]:
+    """The partitions that hold a key of the batch."""
     batch_keys = batch.select(*keys).where(all_present(keys)).dropDuplicates(keys)
-    target = spark.read.schema(layout.schema).parquet(target_path)
-    located = target.select(*keys, F.col("_metadata.file_path").alias("_file")).join(batch_keys, keys, "left_semi")
-    root = hadoop_fs(spark, target_path).makeQualified(hadoop_path(spark, target_path)).toUri().getPath().rstrip("/")
-    return sorted(unquote(urlparse(row["_file"]).path)[len(root) + 1 :] for row in located.select("_file").distinct().collect())
+    folder = F.regexp_extract(F.col("_metadata.file_path"), f"/{LOAD_COLUMN}=[^/]*/(.*)$", 1)
+    if not any(content.loads.values()):
+        return set()
+    located = scan_content(spark, target_path, content).select(*keys, F.regexp_replace(folder, "/?[^/]*$", "").alias("_partition"))
+    found = located.join(batch_keys, keys, "left_semi").select("_partition").distinct().collect()
+    return {unquote(urlparse(row["_partition"]).path) for row in found}
 
 
 def partitioned_upsert(
@@ -290,6 +269,25 @@ def partitioned_upsert(
 ) -> WriteResult:
     """Upsert into a target stored in folders by ``partition_column``; an absent one is created so.
 
-    Files without a key of the batch stay as they are, and a key that moves to another partition leaves its old one.
+    Partitions without a key of the batch keep their files, and a key that moves to another partition leaves its old one.
+    """
+    return upsert_load(batch, target_path, primary_key, run_id, [partition_column])
+
+
+def compact_target(spark: SparkSession, target_path: str, most_loads: int = 1) -> int:
+    """Write the partitions whose rows come from more than ``most_loads`` loads anew, in fewer and larger files.
+
+    Gives the number of partitions written. No row changes, and a failure leaves the target as it was.
     """
-    return finish_write(batch.sparkSession, prepare_upsert(batch, target_path, primary_key, run_id, [partition_column]))
+    content, load_id = current_content(spark, target_path), new_run_id()
+    many = {p: loads for p, loads in (content.loads if content else {}).items() if len(loads) > most_loads}
+    if not many:
+        return 0
+    rows = scan_content(spark, target_path, replace(content, loads=many)).hint("rebalance")
+
+    def run() -> tuple[int, Content]:
+        count, partitions = _store(rows, target_path, load_id, content)
+        return count, _added(replace(content, loads={p: loads for p, loads in content.loads.items() if p not in many}), partitions, load_id)
+
+    _load(spark, target_path, load_id, "compact", False, run)
+    return len(many)

@@ -4,15 +4,12 @@ Files landed in a folder are read with ``readStream`` and the source's declared
 schema; the stream's checkpoint records which files each micro-batch took, so a
 restarted query reads only files it has not applied. Each micro-batch is
 stamped with one load time and appended or upserted through the same writers
-as batch loads (``foreachBatch``), and a commit record with its row count and
-load time is written beside the target; a micro-batch replayed after a restart
-finds its record and is not applied again. The records double as the stream's
-load audit.
+as batch loads (``foreachBatch``).
 
-Micro-batches are exactly once. A micro-batch's new files are completed first;
-then its record is written to the target's journal with the renames that put
-them in place, and the renames are run. After a crash the next writer completes
-them, and a replay that finds the finished record writes nothing again.
+Micro-batches are exactly once. The target's pointer names the last micro-batch
+of each stream, and is switched in one step with the rows it brought. A
+micro-batch replayed after a restart is either in the target, and skipped, or not at all.
+A record with its row count and load time is kept for the stream's load audit.
 """
 
 from __future__ import annotations
@@ -20,19 +17,22 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloader.functions.time import wall_clock_now
 from lakeloader.operators.extract import LOAD_TIMESTAMP, add_load_timestamp
-from lakeloader.sinks.journal import FINISHED, is_finished, journal_dir, recover
-from lakeloader.sinks.writes import finish_write, prepare_append, prepare_upsert
+from lakeloader.sinks.lake import current_content
+from lakeloader.sinks.writes import BATCHES_DIR, MicroBatch, append_load, upsert_load
 
 
-def micro_batch_id(checkpoint_path: str, epoch: int) -> str:
-    """The journal's name for one micro-batch of the stream with this checkpoint."""
-    return f"stream-{hashlib.sha1(checkpoint_path.encode('utf-8')).hexdigest()[:12]}-{epoch:012d}"
+def stream_name(checkpoint_path: str) -> str:
+    """How a target calls the stream with this checkpoint."""
+    return hashlib.sha1(checkpoint_path.encode("utf-8")).hexdigest()[:12]
 
 
 def stream_load(
@@ -55,20 +55,19 @@ def stream_load(
     reader = spark.readStream.schema(schema).format(file_format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(landing_path)
+    stream, name = reader.load(landing_path), stream_name(checkpoint_path)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        record_id = micro_batch_id(checkpoint_path, epoch)
-        recover(spark, target_path)
-        if is_finished(spark, target_path, record_id):
+        content = current_content(spark, target_path)
+        if content and content.streams.get(name, -1) >= epoch:
             return
         load_time = load_clock()
         stamped = add_load_timestamp(batch, load_time)
+        micro_batch = MicroBatch(name, epoch, load_time.isoformat(sep=" "))
         if primary_key is None:
-            pending = prepare_append(stamped, target_path)
+            append_load(stamped, target_path, micro_batch=micro_batch)
         else:
-            pending = prepare_upsert(stamped, target_path, primary_key)
-        finish_write(spark, pending, record_id, {"epoch": epoch, "load_time": load_time.isoformat(sep=" ")})
+            upsert_load(stamped, target_path, primary_key, micro_batch=micro_batch)
 
     query = (
         stream.writeStream.foreachBatch(apply)
@@ -81,6 +80,11 @@ def stream_load(
 
 def stream_audit(spark: SparkSession, target_path: str) -> DataFrame:
     """The rows each applied micro-batch wrote and its load time: epoch, rows, load_time."""
-    schema = "epoch bigint, rows bigint, load_time string"
-    audit = spark.read.schema(schema).option("pathGlobFilter", "stream-*.json").json(journal_dir(target_path, FINISHED))
-    return audit.selectExpr("epoch", "rows", f"cast(load_time as timestamp_ntz) as {LOAD_TIMESTAMP}")
+    schema = "stream string, epoch bigint, rows bigint, load_time string"
+    content = current_content(spark, target_path)
+    applied = [(F.col("stream") == name) & (F.col("epoch") <= last) for name, last in (content.streams if content else {}).items()]
+    if not applied:
+        records = spark.createDataFrame([], schema)
+    else:
+        records = spark.read.schema(schema).option("pathGlobFilter", "*.json").json(f"{target_path.rstrip('/')}/{BATCHES_DIR}").where(reduce(or_, applied))
+    return records.selectExpr("epoch", "rows", f"cast(load_time as timestamp_ntz) as {LOAD_TIMESTAMP}")

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeloader.operators.merge import SchemaMismatch, align_batch_schema, upsert_frames
-from lakeloader.sinks import journal
-from lakeloader.sinks.lake import new_run_id, read_target
-from lakeloader.sinks.writes import append_load, create_target, partitioned_upsert, truncate_load, upsert_load
+from lakeloader.sinks import writes
+from lakeloader.sinks.lake import current_content, new_run_id, read_target
+from lakeloader.sinks.writes import append_load, compact_target, create_target, partitioned_upsert, truncate_load, upsert_load
 
 SCHEMA = "k int, store string, v string, n int"
 
 
 def content(spark, path):
-    return sorted((tuple(r) for r in spark.read.parquet(path).collect()), key=repr)
+    return sorted((tuple(r) for r in read_target(spark, path).collect()), key=repr)
 
 
 @pytest.fixture
@@ -32,12 +31,12 @@ def test_truncate_replaces_content_and_keeps_target_types(spark, target):
     result = truncate_load(frame, target)
     assert result.row_count == 1
     assert content(spark, target) == [(7, "C", "new", 3)]
-    assert spark.read.parquet(target).schema.simpleString() == "struct<k:int,store:string,v:string,n:int>"
+    assert read_target(spark, target).schema.simpleString() == "struct<k:int,store:string,v:string,n:int>"
 
 
 def test_truncate_with_an_empty_frame_empties_the_target(spark, target):
     truncate_load(spark.createDataFrame([], SCHEMA), target)
-    assert spark.read.parquet(target).count() == 0
+    assert read_target(spark, target).count() == 0
 
 
 def test_failed_write_leaves_the_old_content(spark, target):
@@ -79,32 +78,19 @@ def test_append_twice_doubles_the_batch(spark, target):
     assert len(content(spark, target)) == 4
 
 
-def _files(path):
-    found = {}
-    for root, _, names in os.walk(path):
-        for name in names:
-            if name.endswith(".parquet"):
-                full = os.path.join(root, name)
-                found[os.path.relpath(full, path)] = os.stat(full).st_mtime_ns
-    return found
-
-
 def test_partitioned_upsert_rewrites_only_touched_partitions(spark, tmp_path):
     path = str(tmp_path / "db" / "s" / "p")
     rows = [(1, "A", "a1", 1), (2, "B", "b1", 1), (3, "C", "c1", 1), (None, "D", "d1", 1)]
     old = spark.createDataFrame(rows, SCHEMA)
-    old.repartition("store").write.partitionBy("store").parquet(path)
-    before = _files(path)
+    create_target(old, path, "first", ["store"])
     # Key 2 moves from partition B to partition C, so B loses its only row.
     batch = spark.createDataFrame([(2, "C", "b2", 2), (None, "A", "n2", 2)], SCHEMA)
-    partitioned_upsert(batch, path, "k", "store")
-    after = _files(path)
-    got = sorted((tuple(r) for r in spark.read.schema(old.schema).parquet(path).select(*old.columns).collect()), key=repr)
-    want = sorted((tuple(r) for r in upsert_frames(old, batch, "k").collect()), key=repr)
-    assert got == want
-    untouched = {f: t for f, t in before.items() if f.startswith("store=D")}
-    assert untouched and all(after.get(f) == t for f, t in untouched.items())
-    assert not any(f.startswith("store=B") for f in after)
+    reading = read_target(spark, path)
+    partitioned_upsert(batch, path, "k", "store", "second")
+    assert rows_of(read_target(spark, path)) == rows_of(upsert_frames(old, batch, "k"))
+    loads = current_content(spark, path).loads
+    assert loads == {"store=A": ["first", "second"], "store=C": ["first", "second"], "store=D": ["first"]}
+    assert rows_of(reading) == rows_of(old)  # a reader that began before the load is not disturbed
 
 
 def test_upsert_creates_an_absent_target(spark, tmp_path):
@@ -114,61 +100,46 @@ def test_upsert_creates_an_absent_target(spark, tmp_path):
     )
     result = upsert_load(batch, path, "k")
     assert result.created and result.row_count == 2
-    assert spark.read.parquet(path).schema.simpleString() == batch.schema.simpleString()
+    assert read_target(spark, path).schema.simpleString() == batch.schema.simpleString()
 
 
-def test_writers_keep_a_partitioned_layout(spark, tmp_path):
+def test_writers_keep_the_layout_of_a_target_made_elsewhere(spark, tmp_path):
     path = str(tmp_path / "db" / "s" / "parts")
-    old = spark.createDataFrame([(1, "A", "a", 1), (2, "B", "b", 1)], SCHEMA)
-    old.write.partitionBy("store").parquet(path)
+    spark.createDataFrame([(1, "A", "a", 1), (2, "B", "b", 1)], SCHEMA).write.partitionBy("store").parquet(path)
     append_load(spark.createDataFrame([(3, "C", "c", 1)], SCHEMA), path)
-    assert sorted(n for n in os.listdir(path) if n.startswith("store=")) == ["store=A", "store=B", "store=C"]
-    assert not [n for n in os.listdir(path) if n.endswith(".parquet")]
-    before = _files(path)
+    before = current_content(spark, path)
+    assert before.partition_by == ("store",) and sorted(before.loads) == ["store=A", "store=B", "store=C"]
     upsert_load(spark.createDataFrame([(1, "A", "a2", 2)], SCHEMA), path, "k")
-    after = _files(path)
-    assert all(after.get(f) == t for f, t in before.items() if not f.startswith("store=A"))
-    got = sorted((r["k"], r["v"]) for r in spark.read.parquet(path).collect())
-    assert got == [(1, "a2"), (2, "b"), (3, "c")]
+    after = current_content(spark, path).loads
+    assert [p for p in after if after[p] != before.loads[p]] == ["store=A"]
+    assert sorted((r["k"], r["v"]) for r in read_target(spark, path).collect()) == [(1, "a2"), (2, "b"), (3, "c")]
     truncate_load(spark.createDataFrame([(9, "Z", "z", 1)], SCHEMA), path)
-    assert sorted(n for n in os.listdir(path) if n.startswith("store=")) == ["store=Z"]
-
-
-def test_upsert_rewrites_only_files_holding_batch_keys(spark, tmp_path):
-    path = str(tmp_path / "db" / "s" / "files")
-    for i in range(8):
-        rows = [(i * 10 + j, "S", f"v{i}", 1) for j in range(10)]
-        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(path)
-    before = _files(path)
-    batch = spark.createDataFrame([(12, "S", "new", 2), (12, "S", "new2", 2), (99, "S", "ins", 2), (None, "S", "n", 2)], SCHEMA)
-    old = spark.read.parquet(path)
-    want = sorted((tuple(r) for r in upsert_frames(old, batch, "k").collect()), key=repr)
-    upsert_load(batch, path, "k")
-    after = _files(path)
-    kept = set(before) & set(after)
-    assert len(kept) == 7
-    got = sorted((tuple(r) for r in spark.read.parquet(path).collect()), key=repr)
-    assert got == want
+    assert list(current_content(spark, path).loads) == ["store=Z"]
 
 
-class Killed(BaseException):
-    """Stands for the death of the process: no clean-up code for errors runs."""
+def test_compaction_changes_files_but_no_rows(spark, tmp_path):
+    path = str(tmp_path / "db" / "s" / "small")
+    assert compact_target(spark, path) == 0
+    create_target(spark.createDataFrame([(1, "A", " a ", 1), (2, "B", "", 1)], SCHEMA), path, "first", ["store"])
+    for i in range(3):
+        append_load(spark.createDataFrame([(i, "A", None, i)] * 2, SCHEMA), path)
+    before = rows_of(read_target(spark, path))
+    assert compact_target(spark, path) == 1 and compact_target(spark, path) == 0
+    loads = current_content(spark, path).loads
+    assert rows_of(read_target(spark, path)) == before and len(loads["store=A"]) == 1 and loads["store=B"] == ["first"]
 
 
-def die_after(patch, renames):
-    """Let the process die after so many renames of the next load."""
-    run = journal.run_moves
+class Killed(BaseException):
+    """Stands for the death of the process: no clean-up code for errors runs."""
 
-    def some(spark, target_path, moves):
-        run(spark, target_path, moves[:renames])
-        raise Killed
 
-    patch.setattr(journal, "run_moves", some)
+def die(*_, **__):
+    raise Killed
 
 
-@pytest.mark.parametrize("renames", [0, 1, 2, 3])
+@pytest.mark.parametrize("moment", ["write_counted", "_partition_folders", "switch_content"])
 @pytest.mark.parametrize("partition_by", [(), ("store",), ("store", "n")])
-def test_a_load_that_died_is_completed_before_the_next(spark, tmp_path, monkeypatch, renames, partition_by):
+def test_a_load_that_died_changes_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch, moment, partition_by):
     rows = [(i, "A" if i % 2 else "B", "old", 1) for i in range(20)]
     batch = spark.createDataFrame([(1, "A", "new", 1), (2, "A", "moved", 1), (50, "C", "added", 2)], SCHEMA)
     for load in (lambda p: upsert_load(batch, p, "k"), lambda p: truncate_load(batch, p)):
@@ -176,14 +147,24 @@ def test_a_load_that_died_is_completed_before_the_next(spark, tmp_path, monkeypa
         old = spark.createDataFrame(rows, SCHEMA)
         create_target(old, path, partition_by=partition_by)
         with monkeypatch.context() as patch:
-            die_after(patch, renames)
+            patch.setattr(writes, moment, die)
             with pytest.raises(Killed):
                 load(path)
+        assert rows_of(read_target(spark, path)) == rows_of(old)
         result = load(path)
         want = upsert_frames(old, batch, "k") if result.mode == "upsert" else batch
         assert rows_of(read_target(spark, path)) == rows_of(want)
 
 
+def test_a_first_load_that_died_leaves_no_target(spark, tmp_path, monkeypatch):
+    path, batch = str(tmp_path / "db" / "s" / "t"), spark.createDataFrame([(1, "A", "new", 1)], SCHEMA)
+    with monkeypatch.context() as patch:
+        patch.setattr(writes, "switch_content", die)
+        with pytest.raises(Killed):
+            upsert_load(batch, path, "k")
+    assert upsert_load(batch, path, "k").created and rows_of(read_target(spark, path)) == rows_of(batch)
+
+
 def rows_of(frame):
     return sorted((tuple(r) for r in frame.collect()), key=repr)
 
@@ -200,7 +181,7 @@ def test_partition_values_keep_their_text(spark, tmp_path):
     assert rows_of(read_target(spark, path)) == []
     append_load(spark.createDataFrame([(5, "007", "e", 1)], SCHEMA), path)
     assert rows_of(read_target(spark, path).select(*old.columns)) == [(5, "007", "e", 1)]
-    assert [n for n in os.listdir(path) if n.startswith("store=")] == ["store=007"]
+    assert list(current_content(spark, path).loads) == ["store=007"]
 
 
 def test_an_empty_partition_value_is_refused(spark, tmp_path):

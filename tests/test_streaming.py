@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import os
-import shutil
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeloader.operators.merge import upsert_frames
-from lakeloader.sinks import journal
+from lakeloader.sinks import writes
 from lakeloader.sinks.lake import read_target
-from lakeloader.sinks.writes import finish_write, prepare_append, prepare_upsert
 from lakeloader.streaming.arrivals import arrival_status, track_arrivals
-from lakeloader.streaming.loads import micro_batch_id, stream_audit, stream_load
+from lakeloader.streaming.loads import stream_audit, stream_load
 
 SCHEMA = "k int, v string, changed timestamp_ntz"
 
@@ -47,7 +45,7 @@ def test_keyless_stream_appends_each_file_once_across_a_restart(spark, tmp_path)
     stream_load(spark, landing, SCHEMA, target, checkpoint, load_clock=clock)
     land(spark, [(2, "b", datetime(2024, 3, 3))], landing)
     stream_load(spark, landing, SCHEMA, target, checkpoint, load_clock=clock)
-    rows = spark.read.parquet(target)
+    rows = read_target(spark, target)
     assert rows.count() == 1 + 3 + 1
     audit = stream_audit(spark, target).orderBy("epoch").collect()
     assert [r["rows"] for r in audit] == [3, 1]
@@ -68,7 +66,7 @@ def test_keyed_stream_equals_batch_upserts_in_order(spark, tmp_path):
     for drop in drops:
         land(spark, drop, landing)
         stream_load(spark, landing, SCHEMA, target, checkpoint, primary_key="k", load_clock=clock)
-    got = sorted(((r["k"], r["v"]) for r in spark.read.parquet(target).collect()), key=repr)
+    got = sorted(((r["k"], r["v"]) for r in read_target(spark, target).collect()), key=repr)
     expected = base
     for drop in drops:
         expected = upsert_frames(expected, spark.createDataFrame(drop, SCHEMA).withColumn("_LOAD_TIMESTAMP", F.lit(None).cast("timestamp_ntz")), "k")
@@ -94,43 +92,29 @@ def test_arrivals_complete_when_every_expected_path_is_seen(spark, tmp_path):
     assert status == {"f1": (2, 2, datetime(2024, 3, 5)), "f2": (1, 0, None)}
 
 
-class Killed(BaseException):
-    """Stands for the death of the process: no clean-up code for errors runs."""
-
-
-def test_a_replayed_micro_batch_is_finished_once_wherever_its_process_died(spark, tmp_path, monkeypatch):
-    rows = [(1, "a", datetime(2024, 3, 1)), (None, "n", datetime(2024, 3, 1))]
-    for key in (None, "k"):
-        target = str(tmp_path / f"lake-{key}" / "db" / "s" / "t")
-        landing, checkpoint = str(tmp_path / f"landing-{key}"), str(tmp_path / f"ckpt-{key}")
-        land(spark, [(0, "old", datetime(2024, 1, 1))], landing)
-        stream_load(spark, landing, SCHEMA, target, checkpoint, primary_key=key, load_clock=Clock())
-        # The process died after recording micro-batch 1, before any file was moved.
-        stamped = spark.createDataFrame(rows, SCHEMA).withColumn("_LOAD_TIMESTAMP", F.lit("2024-03-20 02:16:00").cast("timestamp_ntz"))
-        pending = prepare_append(stamped, target) if key is None else prepare_upsert(stamped, target, key)
-        with monkeypatch.context() as patch:
-            patch.setattr(journal, "run_moves", kill)
-            with pytest.raises(Killed):
-                finish_write(spark, pending, micro_batch_id(checkpoint, 1), {"epoch": 1, "load_time": "2024-03-20 02:16:00"})
-        land(spark, rows, landing)
-        stream_load(spark, landing, SCHEMA, target, checkpoint, primary_key=key, load_clock=Clock())
-        stream_load(spark, landing, SCHEMA, target, checkpoint, primary_key=key, load_clock=Clock())
-        assert sorted(r["v"] for r in read_target(spark, target).collect()) == ["a", "n", "old"]
-        assert sorted(r["rows"] for r in stream_audit(spark, target).collect()) == [1, 2]
+@pytest.mark.parametrize("key", [None, "k"])
+def test_a_replayed_micro_batch_is_applied_once_wherever_its_process_died(spark, tmp_path, monkeypatch, key):
+    target, landing, checkpoint = str(tmp_path / "db" / "s" / "t"), str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    load = lambda: stream_load(spark, landing, SCHEMA, target, checkpoint, primary_key=key, load_clock=Clock())
+    land(spark, [(0, "old", datetime(2024, 1, 1))], landing)
+    load()
+    land(spark, [(1, "a", datetime(2024, 3, 1)), (None, "n", datetime(2024, 3, 1))], landing)
+    with monkeypatch.context() as patch:
+        patch.setattr(writes, "switch_content", kill)
+        with pytest.raises(Exception):
+            load()
+    assert [r["v"] for r in read_target(spark, target).collect()] == ["old"] and stream_audit(spark, target).count() == 1
+    load()
+    # The process died after the micro-batch was in the target, before the checkpoint said so.
+    for name in (f"{checkpoint}/commits/1", f"{checkpoint}/commits/.1.crc"):
+        os.remove(name)
+    load()
+    assert sorted(r["v"] for r in read_target(spark, target).collect()) == ["a", "n", "old"]
+    assert sorted(r["rows"] for r in stream_audit(spark, target).collect()) == [1, 2]
 
 
 def kill(*_):
-    raise Killed
-
-
-def test_the_audit_ignores_unfinished_drafts(spark, tmp_path):
-    target, landing = str(tmp_path / "lake" / "db" / "s" / "t"), str(tmp_path / "landing")
-    land(spark, [(1, "a", datetime(2024, 3, 1))], landing)
-    stream_load(spark, landing, SCHEMA, target, str(tmp_path / "ckpt"), load_clock=Clock())
-    folder = journal.journal_dir(target, journal.FINISHED)
-    record = next(n for n in os.listdir(folder) if n.startswith("stream-"))
-    shutil.copy(f"{folder}/{record}", f"{folder}/{record}.tmp")
-    assert stream_audit(spark, target).count() == 1
+    raise RuntimeError("the process died")
 
 
 def test_arrivals_restart_when_the_last_checkpoint_commit_is_missing(spark, tmp_path):

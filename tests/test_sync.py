@@ -9,7 +9,7 @@ import pytest
 from lakeloader.plans.specs import InvalidSpecs, TableSpec, check_runnable, plan_load, spec_problem
 from lakeloader.plans.sync import SyncRun, dry_run, run_sync_job
 from lakeloader.reports.runs import duration_profile
-from lakeloader.sinks.lake import Lake
+from lakeloader.sinks.lake import Lake, read_target
 
 SOURCE = "id int, changed_at timestamp_ntz, v string"
 ROWS = [
@@ -91,12 +91,12 @@ def test_manifest_run_loads_in_order_and_records_the_run(spark, tmp_path, source
     got = [(o.position, o.mode, o.row_count, o.status) for o in result.outcomes]
     assert got == [(1, "full", 5, "loaded"), (2, "append", 3, "loaded"), (3, "upsert", 4, "loaded"),
                    (4, "upsert", 2, "loaded"), (5, "skipped", None, "skipped")]
-    stamp = {r["_LOAD_TIMESTAMP"] for r in spark.read.parquet(lake.path("lake_prod.stage.events_full")).collect()}
+    stamp = {r["_LOAD_TIMESTAMP"] for r in read_target(spark, lake.path("lake_prod.stage.events_full")).collect()}
     assert stamp == {datetime(2024, 3, 20, 2, 15)}
-    recorded = spark.read.parquet(ledger).collect()
+    recorded = read_target(spark, ledger).collect()
     assert [(r["state"], r["started_on"]) for r in recorded] == [("SUCCEEDED", datetime(2024, 3, 20, 2, 15))]
     assert result.audit(spark).count() == 5
-    assert [(r["job_name"], r["n_runs"]) for r in duration_profile(spark.read.parquet(ledger)).collect()] == [("shop-sync-prod", 1)]
+    assert [(r["job_name"], r["n_runs"]) for r in duration_profile(read_target(spark, ledger)).collect()] == [("shop-sync-prod", 1)]
 
 
 def test_a_second_run_resumes_from_the_first_runs_start(spark, tmp_path, sources):
@@ -108,7 +108,7 @@ def test_a_second_run_resumes_from_the_first_runs_start(spark, tmp_path, sources
     second = run_sync_job(spark, manifest, sources, lake, run(start="2024-03-19 06:00:00", run_id=2), ledger_path=ledger)
     assert second.begin_time == datetime(2024, 3, 18)
     assert second.outcomes[0].row_count == 3
-    keyed = spark.read.parquet(lake.path("lake_prod.stage.keyed"))
+    keyed = read_target(spark, lake.path("lake_prod.stage.keyed"))
     assert keyed.where("id IS NULL").count() == 2
 
 
@@ -119,8 +119,8 @@ def test_a_failed_load_stops_the_job_and_keeps_earlier_targets(spark, tmp_path,
     result = run_sync_job(spark, manifest, sources, lake, run(flag="Y"), ledger_path=ledger)
     assert [(o.position, o.status) for o in result.outcomes] == [(1, "loaded"), (2, "failed")]
     assert result.outcomes[1].row_count is None
-    assert spark.read.parquet(lake.path("lake_prod.stage.first")).count() == 5
-    state = spark.read.parquet(ledger).collect()[0]
+    assert read_target(spark, lake.path("lake_prod.stage.first")).count() == 5
+    state = read_target(spark, ledger).collect()[0]
     assert state["state"] == "FAILED" and state["error_message"].startswith("KeyError")
     again = run_sync_job(spark, [spec(1, "append", target="x")], sources, lake, run(run_id=2), ledger_path=ledger)
     assert again.begin_time == datetime(2024, 1, 1)
