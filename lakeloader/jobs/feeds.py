@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeloader.plans.transfers import balance_transfers
 from lakeloader.reports.feeds import (
     attachment_clashes,
     feed_notices,
@@ -20,6 +21,15 @@ from lakeloader.sources.tables import given_table
 DELIVERY_WATERMARK = "2024-03-25 00:00:00"
 
 
+# Tasks that a bulk copy of all shares runs at once.
+COPY_TASKS = 64
+
+
+def bulk_copy_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listed file and the copy task that moves it, with about the same number of bytes a task."""
+    return balance_transfers(given_table(spark, tables_dir, "file_listing"), COPY_TASKS)
+
+
 def _feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return given_table(spark, tables_dir, "feed_expectations"), given_table(spark, tables_dir, "file_listing")
 

@@ -15,6 +15,7 @@ from lakeloader.reports.runs import (
     stale_target_report,
     volume_anomalies,
 )
+from lakeloader.reports.shifts import volume_shifts
 from lakeloader.sources.tables import given_table
 
 # When staleness is judged; targets older than the allowed age (2 days) are stale.
@@ -59,6 +60,11 @@ def load_volume_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return volume_anomalies(given_table(spark, tables_dir, "load_history"))
 
 
+def regional_volume_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which the usual row count of a country's load changed for good, and the volumes before and after."""
+    return volume_shifts(given_table(spark, tables_dir, "regional_runs"))
+
+
 def run_failure_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failure probability of every run that waits or is starting, learned from the runs that have ended."""
     return failure_risk(given_table(spark, tables_dir, "job_runs"), given_table(spark, tables_dir, "load_history"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeloader.operators.drift import (
     after_count,
@@ -19,7 +20,9 @@ from lakeloader.operators.drift import (
     reconcile_keys,
     rows_missed_before,
 )
+from lakeloader.operators.range_tree import drifted_ranges
 from lakeloader.operators.versions import current_rows, duplicate_keys, repeated_rows
+from lakeloader.reports.lookback import smallest_lookback
 from lakeloader.reports.profile import approx_distinct_keys, change_lag_quantiles, late_changes, top_values
 from lakeloader.sources.tables import given_table
 
@@ -30,6 +33,10 @@ PAST_CUTOFF = "2024-03-15 00:00:00"
 
 # The end of the period covered by the sources.
 PERIOD_END = "2024-04-01 00:00:00"
+LAST_DAY = "2024-03-31"
+
+# Change times from here on come from wrong clocks.
+CLOCKS_RIGHT_UNTIL = "2025-01-01 00:00:00"
 
 
 def _pos(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -40,6 +47,19 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def drifted_key_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges of ten transactions in which the staged target lacks source rows or holds others, so only they need repair."""
+    source, target = _pos(spark, tables_dir)
+    return drifted_ranges(source, target, "txn_id", source.columns)
+
+
+def store_lookbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store: the fewest days an extract must look back to catch 99.9 % of changes."""
+    source, _ = _pos(spark, tables_dir)
+    known = source.where((F.col("created_at") < F.lit(PERIOD_END).cast("timestamp_ntz")) & (F.col("updated_at") < F.lit(CLOCKS_RIGHT_UNTIL).cast("timestamp_ntz")))
+    return smallest_lookback(known, "store_code", "created_at", "updated_at", LAST_DAY)
+
+
 def duplicate_source_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source keys in two or more rows, with the number of distinct rows among them."""
     pos, _ = _pos(spark, tables_dir)
@@ -234,3 +254,30 @@ SELECT store_code, count(*) AS n_rows,
     AND epoch_us(updated_at - created_at) / 86400e6 > 1) AS max_delay_days
 FROM pos_lines GROUP BY store_code
 """
+
+DRIFTED_KEY_RANGES_SQL = """
+WITH copies AS (
+  SELECT COLUMNS(* EXCLUDE (_side)), sum(_side) AS n FROM (
+    SELECT *, 1 AS _side FROM pos_lines
+    UNION ALL BY NAME SELECT * EXCLUDE (_LOAD_TIMESTAMP), -1 AS _side FROM pos_lines_stage)
+  GROUP BY ALL HAVING sum(_side) <> 0
+)
+SELECT txn_id - ((txn_id % 10) + 10) % 10 AS range_start,
+  sum(greatest(n, 0))::BIGINT AS n_missing, sum(greatest(-n, 0))::BIGINT AS n_surplus
+FROM copies GROUP BY 1
+"""
+
+STORE_LOOKBACKS_SQL = """
+WITH r AS (
+  SELECT store_code, greatest(date_diff('day', created_at::DATE, updated_at::DATE), 0) AS delay,
+    date_diff('day', created_at::DATE, DATE '2024-03-31') AS seen
+  FROM pos_lines WHERE created_at < '2024-04-01' AND updated_at < '2025-01-01'
+),
+k AS (SELECT store_code, unnest(range(0, max(seen) + 1)) AS day FROM r GROUP BY store_code),
+c AS (
+  SELECT k.store_code, k.day, count(*) FILTER (WHERE delay = k.day) AS changed, count(*) AS at_risk
+  FROM k JOIN r ON r.store_code = k.store_code AND delay >= k.day AND seen >= k.day GROUP BY ALL
+),
+o AS (SELECT store_code, day, product(1 - changed / at_risk) OVER (PARTITION BY store_code ORDER BY day) AS open FROM c)
+SELECT store_code, min(day) FILTER (WHERE open <= 0.001 + 1e-12)::INT AS lookback_days FROM o GROUP BY store_code
+"""
