@@ -3,7 +3,8 @@
 Sets of columns are tried level by level, the smallest first. A set is dropped when
 its columns have too few distinct values to tell all rows apart; one pass of
 distinct-count sketches then judges all sets of a level, and only sets that come
-close to one value a row are checked exactly.
+close to one value a row are checked exactly. A check that fails gives pairs of different
+rows that agree in the set; all other columns in which such a pair agrees are ruled out with it.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 
 from lakeloader.sinks.lake import scratch_dir
 
+SKETCH_BITS = 14
 SKETCH_ERROR = 0.01
 # Sketches are this many standard errors off at most.
 MOST_ERRORS = 8
 SKETCHES_PER_PASS = 60
+MOST_WITNESSES = 500
 
 
 def _distinct_counts(rows: DataFrame, sets: list[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
@@ -27,30 +30,44 @@ def _distinct_counts(rows: DataFrame, sets: list[tuple[str, ...]]) -> dict[tuple
     counts = {}
     for at in range(0, len(sets), SKETCHES_PER_PASS):
         some = sets[at : at + SKETCHES_PER_PASS]
-        sketches = [F.approx_count_distinct(F.xxhash64(*columns), SKETCH_ERROR) for columns in some]
+        sketches = [F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS)) for columns in some]
         counts.update(zip(some, rows.agg(*sketches).first()))
     return counts
 
 
+def _agreements(rows: DataFrame, columns: tuple[str, ...]) -> list[frozenset[str]]:
+    """For pairs of different rows that share the values of ``columns``: all the columns in which they agree. Empty if there are no such pairs."""
+    names = rows.schema["digests"].dataType.names
+    pairs = rows.groupBy(*[f"row.`{c}`" for c in columns]).agg(F.min("digests").alias("one"), F.max("digests").alias("other")).where("one <> other")
+    agreed = F.array_compact(F.array(*[F.when(F.col(f"one.`{c}`") == F.col(f"other.`{c}`"), F.lit(c)) for c in names]))
+    return [frozenset(row[0]) for row in pairs.select(agreed).limit(MOST_WITNESSES).distinct().collect()]
+
+
 def identifying_columns(rows: DataFrame) -> list[list[str]]:
     """The smallest sets of columns of which no two different rows share all values; each set and the list are sorted.
 
     Identical rows count as one, and NULL equals NULL. A table with one row or none is identified by any column.
     """
-    spark, path = rows.sparkSession, scratch_dir(rows.sparkSession, "distinct-rows")
-    rows.distinct().write.parquet(path)
-    distinct = spark.read.schema(rows.schema).parquet(path)
-    count, names = distinct.count(), sorted(rows.columns)
+    spark, path, names = rows.sparkSession, scratch_dir(rows.sparkSession, "distinct-rows"), sorted(rows.columns)
+    # A digest a column, made once; a NULL gets its own.
+    digests = F.struct(*[F.xxhash64(F.col(f"`{name}`"), F.col(f"`{name}`").isNull()).alias(name) for name in names])
+    rows.distinct().select(F.struct(*[f"`{name}`" for name in names]).alias("row"), digests.alias("digests")).write.parquet(path)
+    distinct = spark.read.parquet(path)
+    count = distinct.count()
     if count < 2:
         return [[name] for name in names]
-    # A digest a column, made once; a NULL gets its own.
-    digests = distinct.select(*[F.xxhash64(F.col(f"`{name}`"), F.col(f"`{name}`").isNull()).alias(name) for name in names])
-    enough = 1 - MOST_ERRORS * SKETCH_ERROR
-    single = {columns[0]: n / enough for columns, n in _distinct_counts(digests, [(name,) for name in names]).items()}
+    enough, ruled_out = 1 - MOST_ERRORS * SKETCH_ERROR, set()
+    single = {columns[0]: n / enough for columns, n in _distinct_counts(distinct.select("digests.*"), [(name,) for name in names]).items()}
     for size in range(1, len(names) + 1):
         candidates = [columns for columns in combinations(names, size) if prod(single[c] for c in columns) >= count]
-        likely = [columns for columns, n in _distinct_counts(digests, candidates).items() if n >= enough * count]
-        found = [list(columns) for columns in likely if distinct.groupBy(*[f"`{c}`" for c in columns]).count().where("count > 1").isEmpty()]
+        candidates = [columns for columns in candidates if not any(agreed.issuperset(columns) for agreed in ruled_out)]
+        found = []
+        for columns, n in _distinct_counts(distinct.select("digests.*"), candidates).items():
+            if n >= enough * count and not any(agreed.issuperset(columns) for agreed in ruled_out):
+                agreements = _agreements(distinct, columns)
+                ruled_out.update(agreements)
+                if not agreements:
+                    found.append(list(columns))
         if found:
             return found
     return []

@@ -252,10 +252,10 @@ def upsert_load(
 def _touched_partitions(spark: SparkSession, target_path: str, content: Content, batch: DataFrame, keys: list[str]) -> set[str]:
     """The partitions that hold a key of the batch."""
     batch_keys = batch.select(*keys).where(all_present(keys)).dropDuplicates(keys)
-    folder = F.regexp_extract(F.col("_metadata.file_path"), f"/{LOAD_COLUMN}=[^/]*/(.*)$", 1)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), f"/{LOAD_COLUMN}=[^/]*/(?:(.*)/)?[^/]*$", 1)
     if not any(content.loads.values()):
         return set()
-    located = scan_content(spark, target_path, content).select(*keys, F.regexp_replace(folder, "/?[^/]*$", "").alias("_partition"))
+    located = scan_content(spark, target_path, content).select(*keys, folder.alias("_partition"))
     found = located.join(batch_keys, keys, "left_semi").select("_partition").distinct().collect()
     return {unquote(urlparse(row["_partition"]).path) for row in found}
 
@@ -274,20 +274,30 @@ def partitioned_upsert(
     return upsert_load(batch, target_path, primary_key, run_id, [partition_column])
 
 
-def compact_target(spark: SparkSession, target_path: str, most_loads: int = 1) -> int:
-    """Write the partitions whose rows come from more than ``most_loads`` loads anew, in fewer and larger files.
+def _crowded_partitions(spark: SparkSession, target_path: str, content: Content, file_bytes: int) -> set[str]:
+    """The partitions that have more files than their size calls for."""
+    file = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")
+    files = scan_content(spark, target_path, content).select(*file).distinct()
+    partition = F.regexp_extract("file", f"/{LOAD_COLUMN}=[^/]*/(?:(.*)/)?[^/]*$", 1).alias("partition")
+    sizes = files.groupBy(partition).agg(F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"))
+    return {unquote(urlparse(row["partition"]).path) for row in sizes.where(F.col("files") > F.ceil(F.col("bytes") / file_bytes)).collect()}
+
+
+def compact_target(spark: SparkSession, target_path: str, file_bytes: int = 128 * 2**20) -> int:
+    """Write the partitions that many loads have left with small files anew, in files of about ``file_bytes``.
 
     Gives the number of partitions written. No row changes, and a failure leaves the target as it was.
     """
     content, load_id = current_content(spark, target_path), new_run_id()
-    many = {p: loads for p, loads in (content.loads if content else {}).items() if len(loads) > most_loads}
-    if not many:
+    crowded = _crowded_partitions(spark, target_path, content, file_bytes) if content and content.loads else set()
+    if not crowded:
         return 0
-    rows = scan_content(spark, target_path, replace(content, loads=many)).hint("rebalance")
+    rows = scan_content(spark, target_path, replace(content, loads={p: content.loads[p] for p in crowded}))
 
     def run() -> tuple[int, Content]:
-        count, partitions = _store(rows, target_path, load_id, content)
-        return count, _added(replace(content, loads={p: loads for p, loads in content.loads.items() if p not in many}), partitions, load_id)
+        # Rebalanced rows fill whole files; partition folders are rebalanced when they are stored.
+        count, partitions = _store(rows if content.partition_by else rows.hint("rebalance"), target_path, load_id, content)
+        return count, _added(replace(content, loads={p: loads for p, loads in content.loads.items() if p not in crowded}), partitions, load_id)
 
     _load(spark, target_path, load_id, "compact", False, run)
-    return len(many)
+    return len(crowded)

@@ -120,7 +120,7 @@ def test_writers_keep_the_layout_of_a_target_made_elsewhere(spark, tmp_path):
 def test_compaction_changes_files_but_no_rows(spark, tmp_path):
     path = str(tmp_path / "db" / "s" / "small")
     assert compact_target(spark, path) == 0
-    create_target(spark.createDataFrame([(1, "A", " a ", 1), (2, "B", "", 1)], SCHEMA), path, "first", ["store"])
+    create_target(spark.createDataFrame([(1, "A", " a ", 1), (2, "B", "", 1)], SCHEMA).coalesce(1), path, "first", ["store"])
     for i in range(3):
         append_load(spark.createDataFrame([(i, "A", None, i)] * 2, SCHEMA), path)
     before = rows_of(read_target(spark, path))
