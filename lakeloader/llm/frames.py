@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloader.sinks.lake import scratch_dir
+from lakeloader.sinks.lake import delete_own, scratch_dir
+
+
+_made: list[str] = []
 
 
 def stored(frame: DataFrame, label: str) -> DataFrame:
@@ -20,10 +24,22 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_dir(spark, label)
+    _made.append(path)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def drop_stored(spark: SparkSession) -> None:
+    """Delete the tables that ``stored`` has written in this process, and let Spark free its shuffle files.
+
+    Only for callers whose results so far are written elsewhere: frames that read those tables fail afterwards.
+    """
+    while _made:
+        delete_own(spark, _made.pop())
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once per row however often the body uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)

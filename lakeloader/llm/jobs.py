@@ -33,9 +33,9 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: its text without the lines its host repeats, measures of the whole text, whether it fails the basic rules, and whether it stays."""
+    """Per document: measures of the whole text, whether it fails the basic rules, whether it stays, and its text without the lines its host repeats."""
     judged = judge_documents(_table(spark, sf_dir, "documents").select("doc_id", "source", "text"))
-    return judged.select("doc_id", "text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "boilerplate_chars", "base_failed", "kept")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "text", "boilerplate_chars")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -102,7 +102,8 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     rest = without(docs, added)
     row = F.struct(*[rest[f"`{c}`"] for c in rest.columns])
     rows = rest.select(row.alias("row"), F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("key"))
-    rows = rows.join(changes, F.col("id").eqNullSafe(F.col("c_id")) & (F.col("key") == F.col("c_key")), "left")
+    # A sorted join at every size: the changes grow with the texts, and small inputs then show what large ones cost.
+    rows = rows.join(changes.hint("merge"), F.col("id").eqNullSafe(F.col("c_id")) & (F.col("key") == F.col("c_key")), "left")
     old = F.col(f"row.`{text}`")
     removed = F.coalesce(F.size("gone"), F.lit(0))
     kept = F.array_join(F.filter(F.split(old, "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")

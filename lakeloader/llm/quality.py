@@ -132,7 +132,8 @@ def _cut_boilerplate(rows: DataFrame, boilerplate: tuple[DataFrame, BloomFilter]
     places, known = boilerplate
     old = F.col(f"row.`{text}`")
     maybe = F.coalesce(F.exists(_line_keys(old), lambda line: known.contains(F.xxhash64(F.col("host"), line["line"]))), F.lit(False))
-    joined = rows.where(maybe).join(places, F.col("host").eqNullSafe(F.col("b_host")) & (F.col("text_key") == F.col("b_key")), "left")
+    # A sorted join at every size: the places grow with the texts, and small inputs then show what large ones cost.
+    joined = rows.where(maybe).join(places.hint("merge"), F.col("host").eqNullSafe(F.col("b_host")) & (F.col("text_key") == F.col("b_key")), "left")
     left = F.array_join(F.filter(F.split(old, "\n"), lambda line, place: ~F.array_contains("places", place)), "\n")
     depleted = F.coalesce(100 * F.col("chars") > DEPLETED_PERCENT * F.col("found.word_chars"), F.lit(False))
     cut = joined.select("row", "found", F.when(F.col("places").isNull(), old).otherwise(left).alias("cut"), F.coalesce("chars", F.lit(0)).alias("chars"), depleted.alias("depleted"))
