@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakeloader.operators.merge import delete_by_key, insert_all, normalise_keys, upsert_frames
+from lakeloader.sinks.lake import read_target
 from lakeloader.sinks.writes import upsert_load
 from tests.conftest import normalise
 
@@ -56,9 +57,9 @@ def test_file_upsert_matches_frame_upsert_and_replays(spark, tmp_path):
     batch = spark.createDataFrame(BATCH, SCHEMA)
     result = upsert_load(batch, path, ["k1", "k2"])
     assert result.row_count == len(BATCH)
-    assert spark.read.parquet(path).count() == 8
+    assert read_target(spark, path).count() == 8
     upsert_load(batch, path, "k1, k2")
-    assert spark.read.parquet(path).count() == 9
+    assert read_target(spark, path).count() == 9
     assert not (tmp_path / "db" / "schema" / "_staging").exists() or not any((tmp_path / "db" / "schema" / "_staging").iterdir())
 
 
