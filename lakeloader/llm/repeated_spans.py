@@ -1,16 +1,20 @@
 """Removing sentences that repeat text of an earlier document.
 
-Every run of ``RUN`` consecutive sentences is hashed and compared over all
-documents. Sentences covered by a run that stands somewhere earlier too are
-removed; the first occurrence, by document id and position, stays. Sentences of
-more than ``SENTENCE_WORDS`` words are cut into stretches of that length, so a
-repeated passage of over 50 words that begins with a sentence always holds a
-full run, however its sentences are made.
+Every run of consecutive sentences is hashed and compared over all documents.
+Sentences covered by a run that stands somewhere earlier too are removed; the
+first occurrence, by document id and position, stays.
+
+Sentences of more than ``PIECE_WORDS`` words are cut into pieces, at places that only the
+words nearby decide. Equal passages are therefore cut alike wherever they
+stand, also within a sentence or in text without punctuation. A run ends after
+``RUN`` whole sentences or once it holds ``RUN_WORDS`` words, so every passage of over 50
+words holds a full run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,32 +22,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloader.llm.frames import stored, without
-from lakeloader.llm.words import Places, Words, join_words, place_words, shingles, slices
+from lakeloader.llm.words import Places, join_words, mix, place_words, slices
 
 RUN = 3
-SENTENCE_WORDS = 16
+# In an equal passage, the first and last cut lie at most PIECE_WORDS words from its edges, and a run has fewer than
+# RUN_WORDS + PIECE_WORDS words. Together these must stay below the shortest passage to find: 3 * 12 + 16 = 52 words less one.
+PIECE_WORDS = 12
+RUN_WORDS = 16
 # Size of the filter that keeps most runs that occur once out of the shuffle; a full filter only costs time.
 FILTER_BITS = 2**25
 
 
-def sentences(texts: list[str]) -> tuple[Words, np.ndarray, Places]:
-    """The sentences of each text, hashed; the number of the word each begins with; and where words stand.
+class Pieces(NamedTuple):
+    """Sentences and pieces of long ones of several texts in a row; text ``i`` has ``first[i]`` up to ``first[i + 1]``.
+
+    Piece ``j`` begins with word ``starts[j]``. The run that begins there ends before
+    piece ``ends[j]`` and has the hash ``runs[j]``; ``ends[j]`` is 0 where the text ends too soon for a run.
+    """
+
+    first: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    runs: np.ndarray
+    places: Places
+
+
+def _cuts(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Where a piece begins: at each sentence, and at the least pair of words of every ``PIECE_WORDS`` places without one."""
+    order = mix(hashes + np.roll(hashes, 1) * np.uint64(3)) | np.uint64(1)
+    order[begins] = 0
+    cut = begins.copy()
+    if len(order) >= PIECE_WORDS:
+        least = np.lib.stride_tricks.sliding_window_view(order, PIECE_WORDS).argmin(axis=1)
+        cut[np.arange(len(least)) + least] = True
+    return np.flatnonzero(cut)
+
+
+def find_pieces(texts: list[str]) -> Pieces:
+    """The pieces and runs of each text.
 
     A sentence ends after a word that ends in ``.``, ``!`` or ``?``, and at the end of a line.
     """
     words, places = place_words(texts)
     total = len(words.hashes)
     if not total:
-        return Words(words.hashes, words.first), np.empty(0, np.int64), places
+        none = np.empty(0, np.int64)
+        return Pieces(words.first, none, none, np.empty(0, np.uint64), places)
     lines = np.concatenate([[0], np.cumsum(places.codes == 10)])
     after = np.isin(places.codes[places.ends - 1], [46, 33, 63])
     after[:-1] |= lines[places.starts[1:]] > lines[places.ends[:-1]]
-    begin = np.concatenate([[True], after[:-1]])
-    begin[words.first[:-1][np.diff(words.first) > 0]] = True
-    opened = np.flatnonzero(begin)
-    number = np.arange(total) - np.repeat(opened, np.diff(np.concatenate([opened, [total]])))
-    starts = np.flatnonzero(number % SENTENCE_WORDS == 0)
-    return Words(join_words(words, starts), np.searchsorted(starts, words.first)), starts, places
+    begins = np.concatenate([[True], after[:-1]])
+    begins[words.first[:-1][np.diff(words.first) > 0]] = True
+    starts = _cuts(words.hashes, begins)
+    first = np.searchsorted(starts, words.first)
+    edges = np.concatenate([starts, [total]])
+    ends = np.searchsorted(edges, starts + RUN_WORDS)
+    opened = np.flatnonzero(begins[starts])
+    closed = np.concatenate([opened, [len(starts)], np.full(RUN, len(edges))])[RUN : RUN + len(opened)]
+    ends[opened] = np.minimum(ends[opened], closed)
+    ends[ends > np.repeat(first[1:], np.diff(first))] = 0
+    return Pieces(first, starts, ends, join_words(words, starts, edges[np.maximum(ends, np.arange(len(starts)))]), places)
 
 
 def _runs(docs: DataFrame, filter_words: list[int] | None = None) -> DataFrame:
@@ -55,18 +93,17 @@ def _runs(docs: DataFrame, filter_words: list[int] | None = None) -> DataFrame:
         for batch in batches:
             at = 0
             for texts in slices(batch.column(2).to_pylist()):
-                found = sentences(texts)[0]
-                runs = shingles(found, RUN)
-                counts = np.diff(runs.first)
+                found = find_pieces(texts)
+                counts = np.diff(found.first)
                 row = np.repeat(np.arange(len(texts)), counts)
-                position = np.arange(len(runs.hashes)) - np.repeat(runs.first[:-1], counts)
-                keep = np.diff(found.first)[row] >= RUN
+                position = np.arange(len(found.runs)) - np.repeat(found.first[:-1], counts)
+                keep = found.ends > 0
                 if known is not None:
-                    bit = runs.hashes >> shift
+                    bit = found.runs >> shift
                     keep &= (known.value[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)).astype(np.int64)) & 1 == 1
                 rows = pa.array(row[keep] + at)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(position[keep].astype(np.int32)), pa.array(runs.hashes[keep].view(np.int64))],
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(position[keep].astype(np.int32)), pa.array(found.runs[keep].view(np.int64))],
                     ["doc_id", "text_key", "position", "run"],
                 )
                 at += len(texts)
@@ -91,8 +128,9 @@ def remove_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     A later copy of a whole document loses all its runs. Documents are ordered by
     id, NULL first, then by a hash of their text; rows equal in both count as one
-    document and keep the same sentences. A text of fewer than ``RUN`` sentences is
-    never changed. NULL text stays NULL and has no sentences.
+    document and keep the same sentences. A text of fewer than ``RUN``
+    sentences and ``RUN_WORDS`` words is never changed. ``n_sentences`` counts every piece
+    of a long sentence. NULL text stays NULL and has no sentences.
     """
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     runs = stored(_runs(plain, _repeated_filter(plain)), "repeated-runs")
@@ -113,18 +151,18 @@ def remove_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         for batch in batches:
             at = 0
             for texts in slices(batch.column(1).to_pylist()):
-                found, starts, places = sentences(texts)
+                found = find_pieces(texts)
                 kept, counts = [], []
                 for i, positions in enumerate(batch.column(2).slice(at, len(texts)).to_pylist()):
-                    own = starts[found.first[i] : found.first[i + 1]]
+                    low, high = found.first[i : i + 2]
                     kept.append(texts[i])
                     counts.append(0)
                     if positions:
-                        gone = np.zeros(len(own), bool)
-                        for step in range(RUN):
-                            gone[np.array(positions) + step] = True
-                        raw, begin = texts[i].encode(), places.begins[i]
-                        edges = np.concatenate([places.starts[own] - begin, [len(raw)]])
+                        gone = np.zeros(high - low, bool)
+                        for position in positions:
+                            gone[position : found.ends[low + position] - low] = True
+                        raw, begin = texts[i].encode(), found.places.begins[i]
+                        edges = np.concatenate([found.places.starts[found.starts[low:high]] - begin, [len(raw)]])
                         edges[0] = 0
                         kept[-1] = b"".join(raw[a:b] for a, b, out in zip(edges[:-1], edges[1:], gone) if not out).decode()
                         counts[-1] = int(gone.sum())

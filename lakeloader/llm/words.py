@@ -79,11 +79,10 @@ def place_words(texts: list[str], lower: bool = True, apart: bytes = b"") -> tup
     return Words(hashes, np.searchsorted(starts, begins)), Places(codes, starts, ends, begins)
 
 
-def join_words(words: Words, starts: np.ndarray) -> np.ndarray:
-    """The hash of each stretch of words, from one of the word positions ``starts`` up to the next or the end."""
+def join_words(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each stretch of words, from the word positions ``starts`` up to ``ends``."""
     power, inverse = _powers(len(words.hashes) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes * power[:-1], dtype=np.uint64)])
-    ends = np.concatenate([starts[1:], [len(words.hashes)]])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
