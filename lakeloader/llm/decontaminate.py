@@ -32,7 +32,7 @@ LEAST_COSINE = 0.65
 # A passage must also reach this share of the item's own length along the item's direction.
 LEAST_REACH = 0.6
 # Words in more than this share of the blocks say little about a passage and have no weight,
-# unless they are among the rarest words of an item's first or last block.
+# unless they are among the rarest words of one of an item's blocks.
 MOST_FREQUENT = 0.005
 RAREST_WORDS = 6
 # Share of an item's words, and of its answer's, that must occur in order.
@@ -125,6 +125,12 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.
             yield batch.column(0).slice(start, end - start), np.frombuffer(b"".join(some), np.uint16), np.cumsum([0, *(len(p) // 2 for p in some)])
 
 
+def item_blocks(words: np.ndarray) -> list[np.ndarray]:
+    """Stretches of ``BLOCK`` words that cover the item, each half in the one before."""
+    last = max(0, len(words) - BLOCK)
+    return [words[start : start + BLOCK] for start in [*range(0, last, BLOCK // 2), last]]
+
+
 def feature_weights(encoded: DataFrame, items: Items) -> np.ndarray:
     """Inverse passage frequency over all blocks of the features that tell the items apart; 0 for all others."""
 
@@ -143,7 +149,7 @@ def feature_weights(encoded: DataFrame, items: Items) -> np.ndarray:
     total = encoded.agg(F.sum(F.ceil(F.length("words") / (2 * BLOCK)))).first()[0] or 0
     telling = passages <= MOST_FREQUENT * total
     for words in items.words:
-        for block in (np.unique(words[:BLOCK]), np.unique(words[-BLOCK:])):
+        for block in map(np.unique, item_blocks(words)):
             telling[block[np.argsort(passages[block], kind="stable")[:RAREST_WORDS]]] = True
     weights = np.where(telling & items.used, np.log1p(total / np.maximum(passages, 1)), 0).astype(np.float32)
     weights[0] = 0
@@ -190,11 +196,11 @@ def latent_basis(encoded: DataFrame, items: Items, weights: np.ndarray, rank: in
 
 
 def _queries(items: Items, projection: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unit vectors of the first and last block of every item, their lengths before that, and the item each belongs to."""
+    """Unit vectors of every item's blocks, their lengths before that, and the item each belongs to."""
     vectors, owner = [], []
     for i, words in enumerate(items.words):
-        for part in {(0, min(BLOCK, len(words))), (max(0, len(words) - BLOCK), len(words))}:
-            vectors.append(projection[words[slice(*part)]].sum(axis=0))
+        for block in item_blocks(words):
+            vectors.append(projection[block].sum(axis=0))
             owner.append(i)
     vectors = np.array(vectors, np.float32).reshape(-1, projection.shape[1])
     lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)

@@ -43,6 +43,25 @@ def test_leaks_are_found_also_when_reworded(spark, odd_rows):
     assert found == want
 
 
+def test_most_items_of_a_large_benchmark_are_found_with_a_quarter_reworded_or_only_the_middle_intact(spark):
+    rng = random.Random(9)
+    vocabulary = [f"{a}{b}{c}{d}" for a in "bdfgklmnprst" for b in "aeiou" for c in "lmnrst" for d in "aeiou"]
+    words = lambda n: [rng.choice(vocabulary) for _ in range(n)]
+    items = [words(rng.randrange(40, 90)) for _ in range(1500)]
+    rows = []
+    for i, item in enumerate(items):
+        text, size = words(rng.randrange(50, 200)), len(item)
+        changed = rng.sample(range(size), size // 4) if i % 2 else [*range(size // 5), *range(size - size // 9, size)]
+        copy = [rng.choice(vocabulary) if place in changed else word for place, word in enumerate(item)]
+        at = rng.randrange(len(text))
+        rows += [(i, " ".join(text[:at] + copy + text[at:])), (i + 10_000, " ".join(words(100)))]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = [(r["doc_id"], r["item_id"]) for r in find_leaks(documents(spark, rows), benchmark).collect()]
+    assert all(doc == item for doc, item in found)
+    for kind in range(2):
+        assert len({doc for doc, _ in found if doc % 2 == kind}) >= 0.9 * 750
+
+
 def test_empty_tables(spark, odd_rows):
     benchmark = spark.createDataFrame([(1, "some words of an item that nobody has")], "item_id long, text string")
     assert find_leaks(documents(spark, []), benchmark).count() == 0
