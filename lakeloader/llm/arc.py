@@ -5,6 +5,12 @@ headers; each record is one header line and as many bytes as the line declares.
 The WARC records made from them carry synthesised identifiers, timestamps, types
 and payload digests. Records whose payload another record holds already become
 revisits of it.
+
+Damaged archives give what can be read. A record cut short is kept and marked
+as truncated, and lines that are no record header are passed over up to the next
+one. Nothing is read behind damaged compression, and a file that does not open with a version
+block has no records. Versions other than 1 and 2 are read like version 1: what
+stands between date and length counts as the content type.
 """
 
 from __future__ import annotations
@@ -14,6 +20,7 @@ import hashlib
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -28,6 +35,10 @@ ARC_FIELDS = {
     b"1": ["url", "ip", "date", "mime", "length"],
     b"2": ["url", "ip", "date", "mime", "status", "checksum", "location", "offset", "file", "length"],
 }
+# The header fields up to the content type. Addresses and content types may hold spaces, so the date tells them apart.
+HEADER_START = re.compile(r"(\S.*?)\s+(\S+)\s+([0-9]{8,17})\s+(\S.*)")
+# WARC records must have a date; those whose date is no point in time get this one.
+UNKNOWN_DATE = "1970-01-01T00:00:00"
 # Payloads below this size are cheaper to repeat than to refer to.
 LEAST_REVISIT_BYTES = 100
 RECORD_END = "\r\n\r\n"
@@ -35,26 +46,51 @@ RECORDS_PER_FILE = 20_000
 
 RECORD_SCHEMA = (
     "archive string, position long, url string, ip string, date string, mime string, "
-    "http string, key long, payload binary, payload_bytes long, digest string"
+    "http string, key long, payload binary, payload_bytes long, digest string, truncated boolean"
 )
 
 
+class _Unpacked(io.RawIOBase):
+    """Gzipped content as a stream that ends where the compression is damaged."""
+
+    def __init__(self, content: bytes):
+        self.source = gzip.GzipFile(fileobj=io.BytesIO(content))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            data = self.source.read1(len(buffer))
+        except (EOFError, OSError, zlib.error):
+            return 0
+        buffer[: len(data)] = data
+        return len(data)
+
+
+def header_fields(line: str, names: list[str]) -> dict[str, str] | None:
+    """The fields of a record header, read from both ends of the line; None for any other line."""
+    tail = len(names) - names.index("mime") - 1
+    start, *last = line.rsplit(maxsplit=tail) or [""]
+    found = HEADER_START.fullmatch(start)
+    if not found or len(last) != tail or not re.fullmatch("[0-9]+", last[-1]):
+        return None
+    return dict(zip(names, [*found.groups(), *last]))
+
+
 def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """Position, header fields and content of each record after the version block; plain or gzipped."""
-    stream = io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content))) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
+    stream = io.BufferedReader(_Unpacked(content)) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
     first = stream.readline().split()
-    if not first:
+    if not first or not first[-1].isdigit():
         return
-    block = stream.read(int(first[-1]))
-    names = ARC_FIELDS[block.split(None, 1)[0]]
+    version = stream.read(int(first[-1])).split(None, 1)[:1]
+    names = ARC_FIELDS.get(version[0] if version else b"", ARC_FIELDS[b"1"])
     position = 0
     while line := stream.readline():
-        if not line.strip():
-            continue
-        values = line.decode("utf-8", errors="replace").split()
-        fields = dict(zip(names, values, strict=True))
-        yield position, fields, stream.read(int(fields["length"]))
-        position += 1
+        if fields := header_fields(line.decode("utf-8", errors="replace"), names):
+            yield position, fields, stream.read(int(fields["length"]))
+            position += 1
 
 
 def split_http(content: bytes) -> tuple[str, bytes]:
@@ -78,8 +114,8 @@ def read_arc(archives: DataFrame, key_header: str) -> DataFrame:
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["archive", "position", "url", "ip", "date", "mime", "http", "key", "payload", "payload_bytes", "digest"]
-        schema = pa.schema(list(zip(names, [pa.string(), pa.int64(), *[pa.string()] * 5, pa.int64(), pa.binary(), pa.int64(), pa.string()])))
+        names = ["archive", "position", "url", "ip", "date", "mime", "http", "key", "payload", "payload_bytes", "digest", "truncated"]
+        schema = pa.schema(list(zip(names, [pa.string(), pa.int64(), *[pa.string()] * 5, pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.bool_()])))
         for batch in batches:
             for path, content in zip(batch.column(0), batch.column(1)):
                 rows, size = [], 0
@@ -88,7 +124,7 @@ def read_arc(archives: DataFrame, key_header: str) -> DataFrame:
                     key = header_value(http, key_header)
                     rows.append(
                         (path.as_py(), position, fields["url"], fields["ip"], fields["date"], fields["mime"], http,
-                         int(key) if key else None, payload, len(payload), hashlib.sha256(payload).hexdigest())
+                         int(key) if key else None, payload, len(payload), hashlib.sha256(payload).hexdigest(), len(body) < int(fields["length"]))
                     )
                     size += len(payload)
                     if size > 4_000_000:
@@ -105,6 +141,14 @@ def record_id(archive: str, position: int) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{position}')}>"
 
 
+def warc_date(date: str) -> str:
+    """An ARC date, which may leave out the time of day, as a WARC date."""
+    try:
+        return datetime.strptime(date[:14].ljust(14, "0"), "%Y%m%d%H%M%S").isoformat() + "Z"
+    except ValueError:
+        return UNKNOWN_DATE + "Z"
+
+
 def warc_record(row: dict) -> bytes:
     """One WARC record without its closing blank lines."""
     revisit = row["first_position"] is not None
@@ -116,7 +160,7 @@ def warc_record(row: dict) -> bytes:
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response' if http else 'resource'}",
         f"WARC-Record-ID: {record_id(row['archive'], row['position'])}",
-        f"WARC-Date: {datetime.strptime(row['date'][:14].ljust(14, '0'), '%Y%m%d%H%M%S').isoformat()}Z",
+        f"WARC-Date: {warc_date(row['date'])}",
         f"WARC-Target-URI: {row['url']}",
         f"WARC-IP-Address: {row['ip']}",
         f"WARC-Payload-Digest: sha256:{row['digest']}",
@@ -124,6 +168,8 @@ def warc_record(row: dict) -> bytes:
     ]
     if row["key"] is not None:
         fields.append(f"X-Collector-Key: {row['key']}")
+    if row["truncated"]:
+        fields.append("WARC-Truncated: unspecified")
     if revisit:
         fields += [
             "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from lakeloader.llm.arc import arc_records, convert_archives, read_warc
+from lakeloader.llm.arc import arc_records, convert_archives, read_warc, warc_date, warc_records
 
 FIELDS = {
     1: "URL IP-address Archive-date Content-type Archive-length",
@@ -16,15 +16,15 @@ FIELDS = {
 }
 
 
-def archive(version, pages):
+def archive(version, pages, mime="text/html"):
     """A made-up archive of (url, key, payload); a NULL key leaves its header out."""
-    block = f"{version} 0 Example\n{FIELDS[version]}\n".encode()
+    block = f"{version} 0 Example\n{FIELDS.get(version, '')}\n".encode()
     parts = [f"filedesc://x.arc 0.0.0.0 20240301000000 text/plain {len(block)}\n".encode() + block]
     for url, key, payload in pages:
         name = f"X-Key: {key}\r\n" if key is not None else ""
         body = f"HTTP/1.1 200 OK\r\n{name}\r\n".encode() + payload
         more = " 200 - - 0 x.arc" if version == 2 else ""
-        parts.append(f"{url} 192.0.2.7 20240302112233 text/html{more} {len(body)}\n".encode() + body + b"\n")
+        parts.append(f"{url} 192.0.2.7 20240302112233 {mime}{more} {len(body)}\n".encode() + body + b"\n")
     return b"".join(parts)
 
 
@@ -38,6 +38,35 @@ def test_records_are_read_by_their_declared_length(version, packed):
     assert found[0][2].endswith(b"\r\n\r\n" + tricky)
 
 
+@pytest.mark.parametrize("version", [1, 2, 3])
+def test_fields_may_hold_spaces(version):
+    content = archive(version, [("http://a/my page 7", 1, b"abc"), ("http://b/", 2, b"")], mime="text/html; charset=utf-8")
+    found = [fields for _, fields, _ in arc_records(content)]
+    assert [(f["url"], f["ip"], f["date"], f["mime"]) for f in found] == [
+        (url, "192.0.2.7", "20240302112233", "text/html; charset=utf-8") for url in ("http://a/my page 7", "http://b/")
+    ]
+
+
+def test_damaged_archives_give_what_can_be_read(spark, tmp_path):
+    noise = "".join(chr(33 + i * i % 89) for i in range(5000)).encode()
+    whole = archive(1, [("http://a/", 1, b"abc"), ("http://b/", 2, noise)])
+    assert [len(body) for _, _, body in arc_records(whole[:-100])] == [len(body) - cut for (_, _, body), cut in zip(arc_records(whole), (0, 99))]
+    packed = gzip.compress(whole)
+    cut_short = list(arc_records(packed[:-20]))
+    assert len(cut_short) == 2 and cut_short[0][2].endswith(b"abc") and noise.startswith(cut_short[1][2].partition(b"\r\n\r\n")[2])
+    lost_header = whole.replace(b"http://a/ 192.0.2.7", b"")
+    assert [fields["url"] for _, fields, _ in arc_records(lost_header)] == ["http://b/"]
+    assert [list(arc_records(content)) for content in (b"", b"\n", b"no archive at all", b"\x1f\x8bno gzip")] == [[]] * 4
+
+    convert_archives(spark.createDataFrame([("cut.arc", bytearray(whole[:-100]))], "path string, content binary"), str(tmp_path / "warc"), "X-Key")
+    fields = [f for path in (tmp_path / "warc").glob("*.gz") for f, _ in warc_records(path.read_bytes())]
+    assert {f["WARC-Target-URI"]: f.get("WARC-Truncated") for f in fields} == {"http://a/": None, "http://b/": "unspecified"}
+
+
+def test_dates_without_a_time_or_out_of_range():
+    assert [warc_date(d) for d in ("20240302", "20240302112233", "20249999999999")] == ["2024-03-02T00:00:00Z", "2024-03-02T11:22:33Z", "1970-01-01T00:00:00Z"]
+
+
 def test_conversion_keeps_payloads_and_marks_repeats(spark, tmp_path):
     long, other, short = b"<p>" + b"long payload " * 20 + b"\r\n\r\n</p>", "é".encode() * 80, b"short"
     first = [("http://a/", 5, long), ("http://b/", 3, long), ("http://c/", 1, short), ("http://d/", None, b"")]
