@@ -44,16 +44,21 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     parts before it, which ``n_turns`` counts too.
     ``mask`` lists the spans (code points, end exclusive) of the participant's own
     words, each with its end marker. A NULL role is the speaker 'unknown', NULL text is empty and
-    NULL turn numbers come first. A conversation without participants has no row,
+    NULL turn numbers come first. Every turn without a ``conv_id`` is a dialogue of its own,
+    so such turns are never gathered; equal ones count once. A conversation without participants has no row,
     since nothing in it can be learned.
     """
     said = F.struct(F.col("turn"), _plain(F.coalesce("role", F.lit("unknown"))).alias("speaker"), _plain(F.col("text")).alias("text"))
-    rows = turns.select("conv_id", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).cast("long").alias("part"), said.alias("said"))
-    parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("said")).alias("own"))
+    part = F.when(F.col("conv_id").isNotNull(), F.floor(F.col("turn") / turns_per_part))
+    alone = F.when(F.col("conv_id").isNull(), F.sha2(F.to_json(said), 256))
+    rows = turns.select("conv_id", alone.alias("alone"), F.coalesce(part, F.lit(0)).cast("long").alias("part"), said.alias("said"))
+    parts = rows.groupBy("conv_id", "alone", "part").agg(F.sort_array(F.collect_set("said")).alias("own"))
     is_context = F.col("said.speaker").isin(CONTEXT_ROLES)
     context = F.collect_set(F.when(is_context, F.struct("part", "said")))
-    whole = rows.groupBy(F.col("conv_id").alias("of_conv")).agg(F.collect_set(F.when(~is_context, F.col("said.speaker"))).alias("speakers"), context.alias("context"))
-    joined = parts.join(stored(whole, "participants"), F.col("conv_id").eqNullSafe(F.col("of_conv")))
+    whole = rows.groupBy(F.col("conv_id").alias("of_conv"), F.col("alone").alias("of_alone")).agg(
+        F.collect_set(F.when(~is_context, F.col("said.speaker"))).alias("speakers"), context.alias("context")
+    )
+    joined = parts.join(stored(whole, "participants"), F.col("conv_id").eqNullSafe(F.col("of_conv")) & F.col("alone").eqNullSafe(F.col("of_alone")))
     earlier = F.transform(F.filter("context", lambda c: c["part"] < F.col("part")), lambda c: c["said"])
     views = joined.select("conv_id", "part", F.concat(F.sort_array(earlier), "own").alias("said"), F.explode("speakers").alias("perspective"))
     view = F.col("perspective")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from lakeloader.llm.chat import END, rotate_perspectives
 
 SCHEMA = "conv_id long, turn long, role string, text string, part string, mask string"
@@ -43,3 +45,28 @@ def test_silent_participants_and_context_reach_every_part(spark):
     assert found[1, 1, "bob"]["text"] == "<|system|>\nBe kind.<|end|>\n<|user name=ann|>\nStill here<|end|>\n" and found[1, 1, "bob"]["mask"] == []
     assert learned(found[1, 1, "ann"]) == [f"Still here{END}"] and learned(found[1, 2, "cleo"]) == [f"Late{END}"]
     assert all(row["text"].count("Be kind.") == 1 for row in found.values())
+
+
+def test_turns_without_a_conversation_stand_alone(spark):
+    turns = [(None, i, "ab"[i % 2], f"turn {i}") for i in range(3000)] + [(None, 7, "b", "turn 7"), (None, 1, "system", "Be kind.")]
+    frame = spark.createDataFrame([(*turn, "x", "y") for turn in turns], SCHEMA)
+    rows = rotate_perspectives(frame).collect()
+    assert len(rows) == 3000 and {(r["conv_id"], r["part"], r["n_turns"]) for r in rows} == {(None, 0, 1)}
+    assert {learned(r)[0] for r in rows} == {f"turn {i}{END}" for i in range(3000)}
+
+
+def test_views_equal_those_of_a_plain_rendering(spark):
+    rng = random.Random(2)
+    turns = [(conv, rng.randrange(8), rng.choice(["system", "ann", "bob", "cleo"]), rng.choice(["yes", "no é", ""])) for conv in range(40) for _ in range(rng.randrange(12))]
+    want = {}
+    for conv in {turn[0] for turn in turns}:
+        said = sorted({turn[1:] for turn in turns if turn[0] == conv})
+        for view in {speaker for _, speaker, _ in said} - {"system"}:
+            text, mask = "", []
+            for _, speaker, words in said:
+                text += "<|system|>\n" if speaker == "system" else "<|assistant|>\n" if speaker == view else f"<|user name={speaker}|>\n"
+                if speaker == view:
+                    mask.append((len(text), len(text + words + END)))
+                text += words + END
+            want[conv, 0, view] = (text, mask, len(said))
+    assert {key: (r["text"], [tuple(span) for span in r["mask"]], r["n_turns"]) for key, r in views(spark, turns).items()} == want
