@@ -45,13 +45,14 @@ SPAN = "array<struct<start:int,end:int,kind:int>>"
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Addresses from the left: all that may precede an ``@`` since the last one, and a domain with a dot."""
-    done, at = 0, text.find("@")
+    low, at = 0, text.find("@")
     while at >= 0:
-        start = done + len(text[done:at].rstrip(LOCAL_PART))
+        start = low + len(text[low:at].rstrip(LOCAL_PART))
+        low = at + 1
         if start < at and (domain := DOMAIN.match(text, at)):
             yield start, domain.end()
-            done = domain.end()
-        at = text.find("@", max(at + 1, done))
+            low = domain.end()
+        at = text.find("@", low)
 
 
 def passes_luhn(digits: str) -> bool:

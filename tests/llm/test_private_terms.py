@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from lakeloader.llm.private_terms import KINDS, entities, find_private_spans, passes_luhn, sanitise
+from lakeloader.llm.private_terms import KINDS, emails, entities, find_private_spans, passes_luhn, sanitise
 from tests.llm.conftest import documents
 
 PATTERNS = [
@@ -67,3 +67,15 @@ def test_a_name_inside_a_signature_is_found_and_copies_of_a_text_count_once(spar
 
 def test_an_empty_table(spark):
     assert find_private_spans(documents(spark, [])).count() == 0
+
+
+def test_addresses_equal_those_of_the_plain_pattern():
+    rng = random.Random(12)
+    pattern = re.compile(PATTERNS[0])
+    for _ in range(5000):
+        text = "".join(rng.choice("ab.@@- é") for _ in range(rng.randrange(40)))
+        assert list(emails(text)) == [match.span() for match in pattern.finditer(text)]
+
+
+def test_a_text_of_a_million_signs_is_searched_once():
+    assert list(emails("@" * 1_000_000 + "a@b.c")) == [(1_000_000, 1_000_005)]
