@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 
 import pytest
@@ -93,6 +94,29 @@ def test_partitioned_upsert_rewrites_only_touched_partitions(spark, tmp_path):
     assert rows_of(reading) == rows_of(old)  # a reader that began before the load is not disturbed
 
 
+def test_a_series_of_upserts_stores_each_batch_once(spark, tmp_path, monkeypatch):
+    path, rng = str(tmp_path / "db" / "s" / "series"), random.Random(5)
+    monkeypatch.setattr(writes, "MOST_UNMERGED", 4)
+    want = spark.createDataFrame([(i, "A", "old" * 9, i) for i in range(3000)] + [(None, "A", "old", 0)], SCHEMA)
+    create_target(want, path, "0")
+    for load in range(1, 8):
+        batch = spark.createDataFrame([(rng.choice([None, *range(2990, 3010)]), rng.choice([None, "A"]), "new", load) for _ in range(12)], SCHEMA).coalesce(1)
+        key = "k" if load % 3 else "k,store"
+        assert upsert_load(batch, path, key, str(load)).row_count == 12
+        want = spark.createDataFrame(upsert_frames(want, batch, key).collect(), SCHEMA)
+        assert rows_of(read_target(spark, path)) == rows_of(want)
+        if load == 4:
+            append_load(batch, path, "appended")
+            want = want.union(batch)
+            assert current_content(spark, path).loads == {"": ["0", "1", "2", "3", "4", "appended"]}
+            assert spark.read.parquet(f"{path}/_load_id=4").count() == 12
+    assert current_content(spark, path).loads == {"": ["5", "6", "7"]}
+    assert compact_target(spark, path) == 1 and compact_target(spark, path) == 0
+    assert rows_of(read_target(spark, path)) == rows_of(want) and not current_content(spark, path).replacing
+    with pytest.raises(ValueError, match="lacks"):
+        upsert_load(batch, path, "other")
+
+
 def test_upsert_creates_an_absent_target(spark, tmp_path):
     path = str(tmp_path / "db" / "s" / "new")
     batch = spark.createDataFrame([(1, "A", "x", 1), (1, "A", "y", 1)], SCHEMA).withColumn(
