@@ -37,8 +37,8 @@ LINKS_BACK = 12
 ROW_LINKS = 64
 # Larger cells are dealt into blocks of this many nodes; the descent links nodes across blocks.
 BLOCK_ROWS = 16_384
-# Rows whose neighbours a task compares at once.
-PIECE_ROWS = 1000
+# Rows that a task gets at once. Each can hold the codes of all its neighbours, or many lists of links.
+BATCH_ROWS = 256
 # A query keeps this many nodes and expands so many of them in a round.
 BEAM = 64
 EXPANDED = 24
@@ -56,11 +56,15 @@ class Graph(NamedTuple):
     length: int
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], rows: int = PIECE_ROWS) -> Iterator[pa.RecordBatch]:
-    """The same rows, fewer at a time, where each row holds the codes of many neighbours."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+def _stored(frame: DataFrame, label: str) -> DataFrame:
+    """``stored``, with batches of ``BATCH_ROWS`` rows, which bound what a task holds outside Spark's own memory."""
+    conf, name = frame.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = conf.get(name)
+    conf.set(name, str(BATCH_ROWS))
+    try:
+        return stored(frame, label)
+    finally:
+        conf.set(name, usual)
 
 
 def _codes(codes: pa.Array) -> np.ndarray:
@@ -182,7 +186,7 @@ def _introduced(links: DataFrame) -> DataFrame:
     """Links between the neighbours of one node, where they are closer than what the two have."""
 
     def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pieces(batches):
+        for batch in batches:
             lists = batch.column(0)
             ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
             other, fresh, least, codes = lists.flatten().flatten()
@@ -220,20 +224,20 @@ def build_graph(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embeddin
     usable = finite_vectors(rows.where(F.col(vec_id).isNotNull()), vector).where(F.exists(vector, lambda c: c != 0))
     given = usable.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector")).distinct()
     first = given.withColumn("copy", F.row_number().over(Window.partitionBy("vector").orderBy("id"))).where(F.col("copy") <= copies)
-    classes = stored(first.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("members")).withColumn("node", F.monotonically_increasing_id()), "vector-classes")
+    classes = _stored(first.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("members")).withColumn("node", F.monotonically_increasing_id()), "vector-classes")
     square = F.aggregate("vector", F.lit(0.0), lambda total, c: total + c.cast("double") * c.cast("double"))
     count, longest, length = classes.agg(F.count("*"), F.max(F.sqrt(square)), F.max(F.size("vector"))).first()
     if not count:
         return None
-    nodes = stored(classes.withColumn("code", _coded(F.col("vector"), longest)), "vector-nodes")
+    nodes = _stored(classes.withColumn("code", _coded(F.col("vector"), longest)), "vector-nodes")
     wanted = min(count // cell_rows, MOST_PIVOTS)
     wanted = wanted if wanted > CELLS_PER_NODE else 1
     pivots = [(row["node"], bytes(row["code"])) for row in nodes.select("node", "code").orderBy(F.xxhash64("node"), "node").limit(wanted).collect()]
-    lists = stored(_first_lists(nodes, pivots, links), "neighbours")
+    lists = _stored(_first_lists(nodes, pivots, links), "neighbours")
     for _ in range(DESCENTS):
         known = lists.withColumn("fresh", F.transform("fresh", lambda _: F.lit(False)))
-        lists = stored(_merged(known.union(_introduced(_with_codes(lists, nodes, links))), links), "neighbours")
-    return Graph(nodes, stored(_both_ways(lists, nodes, links), "neighbour-codes"), pivots, length)
+        lists = _stored(_merged(known.union(_introduced(_with_codes(lists, nodes, links))), links), "neighbours")
+    return Graph(nodes, _stored(_both_ways(lists, nodes, links), "neighbour-codes"), pivots, length)
 
 
 def _entries(queries: DataFrame, pivots: list[tuple[int, bytes]]) -> DataFrame:
@@ -259,7 +263,7 @@ def _visited(frontier: DataFrame, queries: DataFrame, links: DataFrame) -> DataF
     """The neighbours of the nodes each query expands, where they are closer than the worst it keeps."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pieces(batches):
+        for batch in batches:
             query, least, codes, lists = batch.column(0).to_numpy(), batch.column(1).to_numpy(), _codes(batch.column(2)), batch.column(3)
             row = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
             other, theirs = lists.flatten().flatten()
@@ -267,22 +271,22 @@ def _visited(frontier: DataFrame, queries: DataFrame, links: DataFrame) -> DataF
             near = score > least[row]
             yield _lists(*strongest(query[row][near], other.to_numpy()[near], score[near], np.ones(near.sum(), bool), BEAM))
 
-    asked = stored(frontier.join(queries.select("query", "code"), "query"), "search-frontier")
+    asked = _stored(frontier.join(queries.select("query", "code"), "query"), "search-frontier")
     return asked.join(links, "node").select("query", "least", "code", "others").mapInArrow(visit, LISTS)
 
 
 def _search(graph: Graph, queries: DataFrame) -> DataFrame:
     """Per query (``node``) the list of nodes its walk through the graph ends with."""
-    beam = stored(_entries(queries, graph.pivots), "search-beam")
+    beam = _stored(_entries(queries, graph.pivots), "search-beam")
     while True:
         least = F.when(F.size("others") >= BEAM, F.array_min("scores")).otherwise(F.lit(-2.0)).cast("float").alias("least")
         new = F.slice(F.filter(F.arrays_zip("others", "scores", "fresh"), lambda link: link["fresh"]), 1, EXPANDED)
-        frontier = stored(beam.select(F.col("node").alias("query"), least, F.inline(new).alias("node", "score", "fresh")), "search-steps")
+        frontier = _stored(beam.select(F.col("node").alias("query"), least, F.inline(new).alias("node", "score", "fresh")), "search-steps")
         if frontier.isEmpty():
             return beam
         expanded = frontier.select(F.col("query").alias("node"), F.array("node").alias("others"), F.array("score").alias("scores"), F.array(F.lit(False)).alias("fresh"))
         visited = _visited(frontier.select("query", "least", "node"), queries, graph.links)
-        beam = stored(_merged(beam.union(expanded).union(visited), BEAM), "search-beam")
+        beam = _stored(_merged(beam.union(expanded).union(visited), BEAM), "search-beam")
 
 
 @F.arrow_udf(T.DoubleType())
@@ -299,16 +303,16 @@ def nearest(graph: Graph, rows: DataFrame, top: int = 20, vec_id: str = "vec_id"
     the ``copies`` that the graph was built with.
     """
     asked = finite_vectors(rows.where(F.col(vec_id).isNotNull()), vector, graph.length).where(F.exists(vector, lambda c: c != 0))
-    asked = stored(asked.select(F.col(vec_id).cast("long").alias("query_id"), F.col(vector).alias("asked")).distinct(), "search-rows")
+    asked = _stored(asked.select(F.col(vec_id).cast("long").alias("query_id"), F.col(vector).alias("asked")).distinct(), "search-rows")
     own = graph.nodes.select(F.col("vector").alias("asked"), F.col("node").alias("own"))
     distinct = asked.select("asked").distinct().join(own, "asked", "left").withColumn("query", F.monotonically_increasing_id())
-    queries = stored(distinct.withColumn("code", _coded(F.col("asked"), None)), "search-queries")
+    queries = _stored(distinct.withColumn("code", _coded(F.col("asked"), None)), "search-queries")
     found = _search(graph, queries).select(F.col("node").alias("query"), F.explode("others").alias("node"))
     scored = found.join(queries.select("query", "asked"), "query").join(graph.nodes.select("node", "vector", "members"), "node")
     scored = scored.select("query", "members", inner_product(F.col("asked"), F.col("vector")).alias("score"))
     hits = F.struct((-F.col("score")).alias("last"), F.col("member").alias("vec_id"), F.col("score"))
     best = scored.select("query", "score", F.explode("members").alias("member")).groupBy("query").agg(F.slice(F.sort_array(F.collect_list(hits)), 1, top + 1).alias("hits"))
-    answers = stored(best.join(queries.select("query", "asked"), "query").select("asked", "hits"), "search-answers")
+    answers = _stored(best.join(queries.select("query", "asked"), "query").select("asked", "hits"), "search-answers")
     others = F.slice(F.filter("hits", lambda hit: hit["vec_id"] != F.col("query_id")), 1, top)
     ranked = asked.join(answers, "asked").select("query_id", F.posexplode(others).alias("at", "hit"))
     return ranked.select("query_id", (F.col("at") + 1).alias("rank"), "hit.vec_id", "hit.score")

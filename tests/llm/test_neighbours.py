@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from lakeloader.llm import neighbours
 from lakeloader.llm.neighbours import build_graph, nearest
 
 SCHEMA = "vec_id long, embedding array<float>, node string, query string, code string"
@@ -51,3 +52,12 @@ def test_copies_ties_and_unusable_rows(spark):
     assert build_graph(table(spark, odd[:3])) is None
     outside = found(build_graph(few), table(spark, [(7, [1.0, 2.0])]))
     assert dict(outside) == {7: [(1, 2, 2.0), (2, 1, 1.0)]}
+
+
+def test_tasks_get_few_rows_at_once(spark, monkeypatch):
+    name, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    usual, stored = spark.conf.get(name), neighbours.stored
+    monkeypatch.setattr(neighbours, "stored", lambda frame, label: seen.append(spark.conf.get(name)) or stored(frame, label))
+    rows = table(spark, [(i, [float(i % 7), 1.0 + i]) for i in range(50)])
+    assert len(found(build_graph(rows), rows)) == 50
+    assert set(seen) == {str(neighbours.BATCH_ROWS)} and spark.conf.get(name) == usual
